@@ -95,6 +95,16 @@ def score_pairs(pairs: DataFrame, model: ALSModel) -> DataFrame:
             .withColumn("prediction", dot(F.col("_u"), F.col("_i"))).drop("_u", "_i"))
 
 
+def actual_vs_predicted(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Pair each observed rating with the prediction for the same member and goods.
+
+    ``predictions`` must hold one row per pair, so every observation, repeated
+    ones included, is counted exactly once.
+    """
+    return ratings.join(predictions, [USER_COL, ITEM_COL]).select(
+        USER_COL, ITEM_COL, F.col("rating").alias("actual"), F.col("prediction").alias("predicted"))
+
+
 def regression_error(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """One row: number of pairs, mean squared error and its root.  The figures are logged."""
     err = pairs.agg(
