@@ -47,15 +47,26 @@ def fit_als(encoded: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSMod
     regulariser is scaled by each id's rating count, and repeated pairs stay
     separate observations.
     """
-    als = ALS(
-        rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
-        alpha=settings.alpha, implicitPrefs=settings.implicit, nonnegative=False,
-        userCol=USER_COL, itemCol=ITEM_COL, ratingCol="rating",
-        numUserBlocks=settings.user_blocks, numItemBlocks=settings.item_blocks,
-        checkpointInterval=settings.checkpoint_interval, seed=settings.seed,
-        coldStartStrategy="drop",
-    )
-    return als.fit(encoded)
+    def build(nonnegative: bool) -> ALS:
+        return ALS(
+            rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
+            alpha=settings.alpha, implicitPrefs=settings.implicit, nonnegative=nonnegative,
+            userCol=USER_COL, itemCol=ITEM_COL, ratingCol="rating",
+            numUserBlocks=settings.user_blocks, numItemBlocks=settings.item_blocks,
+            checkpointInterval=settings.checkpoint_interval, seed=settings.seed,
+            coldStartStrategy="drop",
+        )
+
+    try:
+        return build(False).fit(encoded)
+    except Exception as err:
+        # Ratings spanning many orders of magnitude (a corrupt counter) can make
+        # the explicit normal equations numerically indefinite for Cholesky;
+        # the non-negative least-squares solver still converges on them.
+        if settings.implicit or "SingularMatrixException" not in str(err):
+            raise
+        log.warning("explicit ALS: Cholesky solve failed, refitting with the NNLS solver")
+        return build(True).fit(encoded)
 
 
 def load_or_fit(encoded: DataFrame, path: str, settings: AlsSettings = AlsSettings()) -> ALSModel:
