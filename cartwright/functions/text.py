@@ -43,9 +43,21 @@ def is_blank(value: Column) -> Column:
     return value.isNull() | value.rlike(BLANK_PATTERN)
 
 
+def replace_all(value: Column, pattern: str, replacement: str) -> Column:
+    """Replace every match of ``pattern``; a blank pattern (even a single space) replaces nothing."""
+    if pattern.strip() == "":
+        return value
+    return F.regexp_replace(value, pattern, replacement)
+
+
+# Every maximal run of ASCII digits, and its bracketed replacement.
+NUMBER_PATTERN = "([0-9]+)"
+NUMBER_REPLACEMENT = "<$1>"
+
+
 def bracket_numbers(value: Column) -> Column:
     """Wrap every maximal run of ASCII digits in angle brackets: 'x500mg' -> 'x<500>mg'."""
-    return F.regexp_replace(value, "([0-9]+)", "<$1>")
+    return replace_all(value, NUMBER_PATTERN, NUMBER_REPLACEMENT)
 
 
 def truncate_code_points(value: Column, length: int) -> Column:

@@ -7,7 +7,7 @@ session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The one accepted event-time text layout, 'yyyy-MM-dd HH:mm:ss', as a regex with
@@ -27,14 +27,28 @@ def parse_event_time(text: Column) -> Column:
     Impossible dates (31 September, month 13), other layouts, surrounding text,
     empty strings and nulls all give null.
     """
+    well_formed = text.rlike(EVENT_TIME_PATTERN)
+    if _session_is_utc():
+        # Parsing in a UTC session and casting back to wall time is exact.
+        parsed = F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)).cast("timestamp_ntz")
+        return F.when(well_formed, parsed)
+
     def part(i: int) -> Column:
         return F.regexp_extract(text, EVENT_TIME_PATTERN, i).cast("int")
 
-    well_formed = text.rlike(EVENT_TIME_PATTERN)
+    # Elsewhere build the wall time field by field, so daylight-saving gaps of
+    # the session zone cannot shift it.
     made = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
     return F.when(well_formed, made)
 
 
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    return spark.conf.get("spark.sql.session.timeZone") in ("UTC", "GMT", "Etc/UTC", "Z", "+00:00")
+
+
 def parse_day(text: Column) -> Column:
     """Read text strictly as 'yyyy-MM-dd' into a ``date``; anything else gives null."""
     return F.when(text.rlike(DAY_PATTERN), F.try_to_date(text, DAY_FORMAT))
@@ -61,6 +75,17 @@ def format_seconds(ts_ntz: Column) -> Column:
     return F.date_format(ts_ntz, EVENT_TIME_FORMAT)
 
 
+def epoch_millis_to_text(ms: Column, pattern: str = EVENT_TIME_FORMAT) -> Column:
+    """Render epoch milliseconds as UTC wall-clock text in a datetime pattern."""
+    wall = F.timestamp_add("MILLISECOND", ms, F.expr(EPOCH_NTZ))
+    return F.date_format(wall, pattern)
+
+
+def text_to_epoch_millis(text: Column) -> Column:
+    """Epoch milliseconds of 'yyyy-MM-dd HH:mm:ss' text read strictly as UTC; null if it does not parse."""
+    return epoch_millis(parse_event_time(text))
+
+
 def normalized_action(action: Column) -> Column:
     """Action text trimmed of white space and lower-cased."""
     return F.lower(F.trim(action))

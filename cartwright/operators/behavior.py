@@ -135,24 +135,27 @@ def validate_behavior(behavior: DataFrame, quarantine_path: str | None = None) -
     """Rows breaking each data rule, one row per rule (zero included).
 
     Rows are first grouped by all columns, which both finds exact copies and
-    shrinks the data before any rule is evaluated; one more small aggregation
-    gives the counts.  Failing rows go to ``quarantine_path`` with the rules
-    they break and how many copies of them there are.
+    shrinks the data before any rule is evaluated.  With ``quarantine_path``
+    the failing groups (their columns, ``copies`` and the rules they break)
+    are written there once and the counts are read back from that table, so
+    the behaviour table is scanned and shuffled a single time.
     """
     grouped = behavior.select(*BEHAVIOR_COLUMNS).groupBy(*BEHAVIOR_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"))
     flags = behavior_rule_flags(grouped)
-    weights = {name: (F.col("copies") - 1 if name == "exact_copy" else F.col("copies"))
-               for name in BEHAVIOR_CHECKS}
-    totals = grouped.agg(*[
-        F.coalesce(F.sum(F.when(flags[name], weights[name])), F.lit(0)).cast("long").alias(name)
-        for name in BEHAVIOR_CHECKS])
     if quarantine_path is not None:
         failed = F.filter(F.array(*[F.when(flags[n], F.lit(n)) for n in BEHAVIOR_CHECKS]),
                           lambda x: x.isNotNull())
         (grouped.withColumn("failed_checks", failed)
          .where(F.size("failed_checks") > 0)
          .write.mode("overwrite").parquet(quarantine_path))
+        grouped = behavior.sparkSession.read.parquet(quarantine_path)
+        flags = {n: F.array_contains("failed_checks", n) for n in BEHAVIOR_CHECKS}
+    weights = {name: (F.col("copies") - 1 if name == "exact_copy" else F.col("copies"))
+               for name in BEHAVIOR_CHECKS}
+    totals = grouped.agg(*[
+        F.coalesce(F.sum(F.when(flags[name], weights[name])), F.lit(0)).cast("long").alias(name)
+        for name in BEHAVIOR_CHECKS])
     stacked = ", ".join(f"'{n}', {n}" for n in BEHAVIOR_CHECKS)
     return totals.selectExpr(f"stack({len(BEHAVIOR_CHECKS)}, {stacked}) as (check_name, bad_rows)")
 

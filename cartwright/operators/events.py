@@ -65,8 +65,8 @@ def events_to_behavior(events: DataFrame) -> DataFrame:
 
 def write_behavior_days(daily: DataFrame, path: str) -> None:
     """Write daily counts partitioned by ``dt``, replacing only the days being rewritten."""
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(path))
+    (daily.sortWithinPartitions("dt").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path))
 
 
 # Data rules checked on the raw event log, in report order.
@@ -94,27 +94,39 @@ def event_rule_flags() -> dict[str, Column]:
 def validate_events(events: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Rows breaking each event rule, one row per rule.
 
-    Row rules are summed per event id and the copies counted in the same
-    aggregation, so the whole check is one shuffle by event id with map-side
-    combining, then one tiny global sum.
+    Without a quarantine, row rules are summed per event id and the copies
+    counted in the same aggregation: one shuffle by event id with map-side
+    combining, then one tiny global sum.  With ``quarantine_path``, failing
+    rows (with their rule names) and redelivered event ids (with their extra
+    copies) are written there and the counts are read back from those tables,
+    so each rule is evaluated once per row.
     """
     ev = with_event_time(events)
     flags = event_rule_flags()
     row_checks = [c for c in EVENT_CHECKS if c != "redelivered"]
-    per_event = ev.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(flags[c]).alias(c) for c in row_checks])
-    totals = per_event.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in row_checks],
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("redelivered"))
-    if quarantine_path is not None:
-        failed = F.filter(F.array(*[F.when(flags[c], F.lit(c)) for c in row_checks]),
-                          lambda x: x.isNotNull())
-        (ev.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
-         .write.mode("overwrite").parquet(f"{quarantine_path}/rows"))
-        (per_event.where(F.col("_n") > 1).select("event_id", (F.col("_n") - 1).alias("extra_copies"))
-         .write.mode("overwrite").parquet(f"{quarantine_path}/redelivered"))
     stacked = ", ".join(f"'{c}', {c}" for c in EVENT_CHECKS)
+    if quarantine_path is None:
+        per_event = ev.groupBy("event_id").agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(flags[c]).alias(c) for c in row_checks])
+        totals = per_event.agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in row_checks],
+            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("redelivered"))
+        return totals.selectExpr(f"stack({len(EVENT_CHECKS)}, {stacked}) as (check_name, bad_rows)")
+
+    spark = events.sparkSession
+    failed = F.filter(F.array(*[F.when(flags[c], F.lit(c)) for c in row_checks]),
+                      lambda x: x.isNotNull())
+    (ev.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
+     .write.mode("overwrite").parquet(f"{quarantine_path}/rows"))
+    (events.groupBy("event_id").agg((F.count(F.lit(1)) - 1).alias("extra_copies"))
+     .where(F.col("extra_copies") > 0)
+     .write.mode("overwrite").parquet(f"{quarantine_path}/redelivered"))
+    rows = spark.read.parquet(f"{quarantine_path}/rows")
+    extra = spark.read.parquet(f"{quarantine_path}/redelivered")
+    totals = rows.agg(
+        *[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in row_checks],
+        extra.agg(F.coalesce(F.sum("extra_copies"), F.lit(0))).scalar().cast("long").alias("redelivered"))
     return totals.selectExpr(f"stack({len(EVENT_CHECKS)}, {stacked}) as (check_name, bad_rows)")
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import (
-    NUM_BUCKETS, bracket_numbers, is_blank, term_bucket, tokenize, truncate_code_points)
+    NUM_BUCKETS, NUMBER_PATTERN, NUMBER_REPLACEMENT, is_blank, replace_all, term_bucket, tokenize,
+    truncate_code_points)
 
 
 def tokenize_corpus(texts: DataFrame, id_col: str = "text_id", text_col: str = "segment") -> DataFrame:
@@ -111,14 +112,18 @@ def dedupe_texts(texts: DataFrame, id_col: str = "text_id", text_col: str = "seg
 
 
 def clean_text(texts: DataFrame, max_length: int = 200, id_col: str = "text_id",
-               text_col: str = "segment") -> DataFrame:
-    """Blank flag and cleaned text: numbers bracketed, cut to ``max_length`` code points.
+               text_col: str = "segment", pattern: str = NUMBER_PATTERN,
+               replacement: str = NUMBER_REPLACEMENT) -> DataFrame:
+    """Blank flag and cleaned text: every ``pattern`` match replaced (numbers bracketed by
+    default), then cut to ``max_length`` code points.
 
-    Blank values (null, or only characters up to U+0020) pass through unchanged.
+    Blank values (null, or only characters up to U+0020) pass through unchanged,
+    and a blank pattern replaces nothing.
     """
     seg = F.col(text_col)
     blank = is_blank(seg)
-    cleaned = F.when(blank, seg).otherwise(truncate_code_points(bracket_numbers(seg), max_length))
+    cleaned = F.when(blank, seg).otherwise(
+        truncate_code_points(replace_all(seg, pattern, replacement), max_length))
     return texts.select(id_col, blank.alias("is_blank"), cleaned.alias("cleaned"))
 
 
@@ -134,9 +139,16 @@ def tfidf_vectors(docs: DataFrame, num_features: int = NUM_BUCKETS) -> DataFrame
 
 
 def cluster_texts(docs: DataFrame, k: int = 28, max_iter: int = 20, tol: float = 1e-4,
-                  seed: int = 28, id_col: str = "text_id") -> DataFrame:
-    """``(text_id, cluster)`` from k-means on TF-IDF vectors; texts with no tokens are left out."""
+                  seed: int = 28, id_col: str = "text_id", docs_per_partition: int = 200_000) -> DataFrame:
+    """``(text_id, cluster)`` from k-means on TF-IDF vectors; texts with no tokens are left out.
+
+    Every Lloyd round sends ``k`` dense partial sums as wide as the hash space
+    from each partition, so the vectors are repartitioned by document count:
+    the per-round shuffle grows with the corpus, not with the input's file layout.
+    """
     vectors = tfidf_vectors(docs).where(F.size("words") > 0)
+    parts = max(1, -(-vectors.count() // docs_per_partition))
+    vectors = vectors.repartition(parts)
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select(id_col, F.col("cluster").cast("int"))
