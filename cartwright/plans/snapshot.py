@@ -1,16 +1,19 @@
 """Incremental upsert of daily behaviour loads into a kept snapshot table.
 
-The kept table lives in numbered versions under ``kept_dir``; a version counts
-only once its commit row (version number and the greatest ``load_ts`` merged)
-is written.  Each run merges the loads newer than the last commit's high-water
-mark into the latest version and commits the result as the next version:
+The kept table is partitioned by snapshot day ``dt``.  Each run takes the loads
+newer than the last commit's high-water mark, finds the days they touch, merges
+them with those days' kept rows (keeping the greatest ``load_ts`` per member,
+goods and day) and replaces only those day partitions.  A commit row with the
+new high-water mark is written last:
 
-* a later load replaces an earlier one for the same (member, goods, day), even
-  when it arrives days late, because the merge keeps the greatest ``load_ts``;
+* a later load replaces an earlier one for the same key, even when it arrives
+  days late, because the merge keeps the greatest ``load_ts``;
 * re-applying a load already merged changes nothing: it is filtered out by the
   high-water mark, and keeping the latest row per key is idempotent anyway;
-* a run stopped before its commit leaves the previous version current, so the
-  next run resumes from the last merged load.
+* a run stopped before its commit is simply redone by the next run, which
+  recomputes the same days from the same inputs.
+
+Work per run grows with the days a load touches, not with the whole table.
 """
 
 from __future__ import annotations
@@ -32,28 +35,39 @@ def _last_commit(spark: SparkSession, kept_dir: str):
     return commits.orderBy(F.col("version").desc()).first()
 
 
+def _kept_days(spark: SparkSession, kept_dir: str, days: list[str]) -> DataFrame | None:
+    try:
+        table = spark.read.parquet(f"{kept_dir}/table")
+    except AnalysisException:
+        return None
+    return table.where(F.col("dt").isin(days))
+
+
 def incremental_latest_snapshot(loads: DataFrame, kept_dir: str, key: list[str] = SNAPSHOT_KEY,
                                 order_col: str = "load_ts") -> DataFrame:
-    """Merge pending loads into the kept table and return its current version."""
+    """Merge pending loads into the kept table and return the table."""
     spark = loads.sparkSession
+    columns = loads.columns
     last = _last_commit(spark, kept_dir)
-    if last is None:
-        version, pending, kept = 0, loads, None
-    else:
-        version = int(last["version"])
-        kept = spark.read.parquet(f"{kept_dir}/v={version}")
-        pending = loads.where(F.col(order_col) > F.lit(last["high_water"]))
-
-    high_water = pending.agg(F.max(order_col)).first()[0]
-    if high_water is None:
-        if kept is None:
-            return loads.limit(0)
-        return kept
-
-    merged_input = pending if kept is None else kept.unionByName(pending)
-    merged = latest_per_key(merged_input, key, order_col)
-    nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{kept_dir}/v={nxt}")
-    spark.createDataFrame([(nxt, high_water)], f"version int, high_water {loads.schema[order_col].dataType.simpleString()}") \
-        .write.mode("append").parquet(f"{kept_dir}/_commits")
-    return spark.read.parquet(f"{kept_dir}/v={nxt}")
+    version = 0 if last is None else int(last["version"])
+    pending = loads if last is None else loads.where(F.col(order_col) > F.lit(last["high_water"]))
+
+    # The days a load touches are calendar days: a bounded list, fine to bring to the driver.
+    summary = pending.agg(F.max(order_col).alias("hw"), F.collect_set("dt").alias("days")).first()
+    high_water, days = summary["hw"], sorted(summary["days"] or [])
+    if high_water is not None:
+        kept = _kept_days(spark, kept_dir, days)
+        merged_input = pending if kept is None else kept.select(*columns).unionByName(pending)
+        merged = latest_per_key(merged_input, key, order_col).select(*columns)
+        nxt = version + 1
+        staging = f"{kept_dir}/_staging/v={nxt}"
+        merged.write.mode("overwrite").parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{kept_dir}/table"))
+        order_type = loads.schema[order_col].dataType.simpleString()
+        spark.createDataFrame([(nxt, high_water)], f"version int, high_water {order_type}") \
+            .write.mode("append").parquet(f"{kept_dir}/_commits")
+    try:
+        return spark.read.parquet(f"{kept_dir}/table").select(*columns)
+    except AnalysisException:
+        return spark.createDataFrame([], loads.schema)
