@@ -61,7 +61,8 @@ def events_to_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = ev.events_to_behavior(_events(spark, data_dir))
     out = run_dir(spark, "events_to_behavior") + "/member_behavior_daily"
     ev.write_behavior_days(daily, out)
-    return spark.read.parquet(out).select(
+    # The declared schema keeps the ``dt`` partition as text instead of an inferred date.
+    return spark.read.schema(daily.schema).parquet(out).select(
         "member_id", "internal_id", "click_cnt", "cart_cnt", "buy_cnt", "dt")
 
 

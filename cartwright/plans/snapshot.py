@@ -35,9 +35,9 @@ def _last_commit(spark: SparkSession, kept_dir: str):
     return commits.orderBy(F.col("version").desc()).first()
 
 
-def _kept_days(spark: SparkSession, kept_dir: str, days: list[str]) -> DataFrame | None:
+def _kept_days(spark: SparkSession, kept_dir: str, days: list[str], schema) -> DataFrame | None:
     try:
-        table = spark.read.parquet(f"{kept_dir}/table")
+        table = spark.read.schema(schema).parquet(f"{kept_dir}/table")
     except AnalysisException:
         return None
     return table.where(F.col("dt").isin(days))
@@ -56,7 +56,7 @@ def incremental_latest_snapshot(loads: DataFrame, kept_dir: str, key: list[str]
     summary = pending.agg(F.max(order_col).alias("hw"), F.collect_set("dt").alias("days")).first()
     high_water, days = summary["hw"], sorted(summary["days"] or [])
     if high_water is not None:
-        kept = _kept_days(spark, kept_dir, days)
+        kept = _kept_days(spark, kept_dir, days, loads.schema)
         merged_input = pending if kept is None else kept.select(*columns).unionByName(pending)
         merged = latest_per_key(merged_input, key, order_col).select(*columns)
         nxt = version + 1
@@ -68,6 +68,7 @@ def incremental_latest_snapshot(loads: DataFrame, kept_dir: str, key: list[str]
         spark.createDataFrame([(nxt, high_water)], f"version int, high_water {order_type}") \
             .write.mode("append").parquet(f"{kept_dir}/_commits")
     try:
-        return spark.read.parquet(f"{kept_dir}/table").select(*columns)
+        # The declared schema keeps ``dt`` as text instead of an inferred date.
+        return spark.read.schema(loads.schema).parquet(f"{kept_dir}/table").select(*columns)
     except AnalysisException:
         return spark.createDataFrame([], loads.schema)

@@ -54,9 +54,20 @@ def rows_of_sql(data_dir: str, sql: str):
     return names, rows
 
 
+SPARK_TO_DUCK = {"string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE",
+                 "float": "FLOAT", "boolean": "BOOLEAN", "date": "DATE", "timestamp_ntz": "TIMESTAMP",
+                 "timestamp": "TIMESTAMP"}
+
+
 def assert_same(df, data_dir: str, sql: str):
     names, expected = rows_of_sql(data_dir, sql)
     assert df.columns == names, (df.columns, names)
+    con = duck(data_dir)
+    duck_types = [str(t) for t in con.sql(sql).types]
+    for field, duck_type in zip(df.schema.fields, duck_types):
+        spark_type = SPARK_TO_DUCK.get(field.dataType.simpleString())
+        if spark_type is not None:
+            assert spark_type == duck_type, (field.name, field.dataType.simpleString(), duck_type)
     got = rows_of_spark(df)
     assert len(got) == len(expected), (len(got), len(expected))
     key = repr
