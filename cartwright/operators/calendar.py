@@ -101,8 +101,9 @@ def shift_by_workdays(facts: DataFrame, ts_col: str, calendar: DataFrame,
     pad = 2 * reach + 14 + listed
     start = bounds["lo"] - dt.timedelta(days=pad)
     end = bounds["hi"] + dt.timedelta(days=pad)
+    # One row per day of a bounded span: built once and shared by all the joins below.
     cal = workday_calendar(calendar, start, end).select(
-        "day", "workday_no", F.col("is_workday").cast("int").alias("w"))
+        "day", "workday_no", F.col("is_workday").cast("int").alias("w")).cache()
     days = (end - start).days + 1
     by_day = _bounded(cal, days)
     by_number = _bounded(cal.where(F.col("w") == 1).select(

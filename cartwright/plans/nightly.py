@@ -75,7 +75,7 @@ def recommend_for_members(model, training: TrainingSet, top_n: int = TOP_N) -> D
     return ids.decode(scored, training.members, training.goods)
 
 
-def run_nightly(ratings: DataFrame, hot_goods: DataFrame, work_dir: str, store_root: str,
+def run_nightly(ratings: DataFrame, hot_goods: DataFrame | None, work_dir: str, store_root: str,
                 settings: AlsSettings = AlsSettings(), top_n: int = TOP_N,
                 run_time: dt.datetime | None = None) -> DataFrame:
     """Train, list, publish.  Returns the published lists ``(member_id, recommend_result)``.
@@ -97,7 +97,8 @@ def run_nightly(ratings: DataFrame, hot_goods: DataFrame, work_dir: str, store_r
         lists, store.MEMBER_NAMESPACE, "member_id",
         F.create_map(F.lit("recommend_result"), F.col("recommend_result")), written_at=stamp)
     store.publish(member_records, store_root)
-    publish_hot_goods(hot_goods, store_root, stamp)
+    if hot_goods is not None:
+        publish_hot_goods(hot_goods, store_root, stamp)
     return spark.read.parquet(f"{work_dir}/lists/data")
 
 

@@ -1,0 +1,55 @@
+"""Folding members into a fitted model: the normal equations reproduce ALS's own factors."""
+
+from __future__ import annotations
+
+import tempfile
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from cartwright.operators import behavior as beh
+from cartwright.operators import recommend
+from cartwright.operators.recommend import AlsSettings
+from cartwright.plans import nightly
+from cartwright.sources.tables import read_table
+from cartwright.streaming import refresh
+
+
+def test_fold_in_reproduces_model_member_factors(spark, sf001):
+    ratings = beh.training_ratings(read_table(spark, sf001, "member_behavior"))
+    # The corrupt two-billion counter is left out so the exact solve is well conditioned.
+    ratings = ratings.where(F.abs("rating") < 1_000_000)
+    training = nightly.prepare_training(ratings, tempfile.mkdtemp(prefix="fold-"))
+    settings = AlsSettings()
+    model = recommend.fit_als(training.encoded, settings)
+    folded = refresh.fold_in(ratings, model, training.goods, settings)
+    got = {r["member_id"]: np.array(r["features"], dtype=np.float64) for r in folded.collect()}
+    index = {r["member_id"]: r["member_index"] for r in training.members.df.collect()}
+    want = {r["id"]: np.array(r["features"], dtype=np.float64) for r in model.userFactors.collect()}
+    assert set(got) == set(index)
+    worst = max(np.linalg.norm(got[m] - want[index[m]]) / max(1e-6, np.linalg.norm(want[index[m]]))
+                for m in got)
+    assert worst < 1e-3
+
+
+def test_streamed_ratings_weights(spark):
+    # Made-up events: every action spelling, an unknown action and a missing goods id.
+    rows = [("m", "g", "click"), ("m", "g", " Cart"), ("m", "g", "BUY"), ("m", "g", "favorite"), ("m", None, "buy")]
+    df = spark.createDataFrame(rows, "member_id string, internal_id string, action string")
+    assert sorted(r["rating"] for r in refresh.streamed_ratings(df).collect()) == [1.0, 2.0, 3.0]
+
+
+def test_refresh_job_overrides_lists_of_active_members(spark, data_root):
+    from cartwright.streaming import jobs
+
+    data_dir = f"{data_root}/sf0.001"
+    out = jobs.stream_recommend_refresh(spark, data_dir).collect()
+    events = read_table(spark, data_dir, "member_events")
+    active = {r["member_id"] for r in refresh.streamed_ratings(events).select("member_id").distinct().collect()}
+    members = {r["member_id"] for r in out}
+    assert active <= members
+    stamps = {r["member_id"]: r["written_at"] for r in out}
+    nightly_only = members - active
+    if nightly_only:
+        assert min(stamps[m] for m in active) > max(stamps[m] for m in nightly_only)
+    assert all(len(r["recommend_result"].split(",")) == 12 for r in out)
