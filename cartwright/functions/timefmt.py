@@ -21,6 +21,11 @@ MS_PER_DAY = 86_400_000
 EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
+def wall_clock_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_event_time(text: Column) -> Column:
     """Read text strictly as 'yyyy-MM-dd HH:mm:ss' into a ``timestamp_ntz``.
 

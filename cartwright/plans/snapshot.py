@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cartwright.functions.timefmt import wall_clock_literal
 from cartwright.operators.behavior import latest_per_key
 
 SNAPSHOT_KEY = ["member_id", "internal_id", "dt"]
@@ -50,7 +51,8 @@ def incremental_latest_snapshot(loads: DataFrame, kept_dir: str, key: list[str]
     columns = loads.columns
     last = _last_commit(spark, kept_dir)
     version = 0 if last is None else int(last["version"])
-    pending = loads if last is None else loads.where(F.col(order_col) > F.lit(last["high_water"]))
+    pending = (loads if last is None
+               else loads.where(F.col(order_col) > wall_clock_literal(last["high_water"])))
 
     # The days a load touches are calendar days: a bounded list, fine to bring to the driver.
     summary = pending.agg(F.max(order_col).alias("hw"), F.collect_set("dt").alias("days")).first()

@@ -16,6 +16,7 @@ from cartwright.operators import behavior as beh
 from cartwright.operators import ids
 from cartwright.operators.events import ACTIONS, with_event_time
 from cartwright.functions.text import trimmed_lower
+from cartwright.functions.timefmt import wall_clock_literal
 from cartwright.session import run_dir
 from cartwright.sources import store
 from cartwright.sources.behavior import load_behavior
@@ -117,7 +118,7 @@ def close_days(spark: SparkSession, state_dir: str, batch_id: int, until: dt.dat
         staged = staged.join(done, "day", "left_anti")
     if until is not None:
         day_end = F.timestamp_add("DAY", F.lit(1), F.col("day").cast("timestamp_ntz"))
-        staged = staged.where(day_end <= F.lit(until).cast("timestamp_ntz"))
+        staged = staged.where(day_end <= wall_clock_literal(until))
     out = staged.groupBy("day", "internal_id").agg(
         F.count(F.lit(1)).alias("buys"), F.countDistinct("member_id").alias("buyers"))
     (out.withColumn("closed_by", F.lit(batch_id))
