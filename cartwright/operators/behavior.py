@@ -148,7 +148,7 @@ def validate_behavior(behavior: DataFrame, quarantine_path: str | None = None) -
                           lambda x: x.isNotNull())
         (grouped.withColumn("failed_checks", failed)
          .where(F.size("failed_checks") > 0)
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode("errorifexists").parquet(quarantine_path))
         grouped = behavior.sparkSession.read.parquet(quarantine_path)
         flags = {n: F.array_contains("failed_checks", n) for n in BEHAVIOR_CHECKS}
     weights = {name: (F.col("copies") - 1 if name == "exact_copy" else F.col("copies"))

@@ -118,10 +118,10 @@ def validate_events(events: DataFrame, quarantine_path: str | None = None) -> Da
     failed = F.filter(F.array(*[F.when(flags[c], F.lit(c)) for c in row_checks]),
                       lambda x: x.isNotNull())
     (ev.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
-     .write.mode("overwrite").parquet(f"{quarantine_path}/rows"))
+     .write.mode("errorifexists").parquet(f"{quarantine_path}/rows"))
     (events.groupBy("event_id").agg((F.count(F.lit(1)) - 1).alias("extra_copies"))
      .where(F.col("extra_copies") > 0)
-     .write.mode("overwrite").parquet(f"{quarantine_path}/redelivered"))
+     .write.mode("errorifexists").parquet(f"{quarantine_path}/redelivered"))
     rows = spark.read.parquet(f"{quarantine_path}/rows")
     extra = spark.read.parquet(f"{quarantine_path}/redelivered")
     totals = rows.agg(

@@ -7,7 +7,9 @@ does not scale, so the dictionary is built in parallel:
 1. the distinct non-null ids are range-partitioned and sorted within each
    partition, and each row gets its position inside its partition;
 2. that result is written out, because range bounds are sampled and a second
-   evaluation could partition differently;
+   evaluation could partition differently (``monotonically_increasing_id`` is
+   documented to hold the partition index in its upper bits and the position
+   in its lower 33 bits);
 3. per-partition counts (one small row per partition) give each partition's
    offset, and ``index = offset + position``.
 
@@ -20,11 +22,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cartwright.functions.rating import INT_MAX
+from cartwright.sources import stages
 
 # Largest dictionary that is shipped whole to every task in a join.
 MAX_BROADCAST_IDS = 2_000_000
@@ -47,53 +49,46 @@ class IdDictionary:
         return F.broadcast(self.df) if self.size <= max_broadcast else self.df
 
 
-def _read_if_complete(spark: SparkSession, path: str) -> tuple[DataFrame, int] | None:
-    try:
-        size = spark.read.parquet(f"{path}/_complete").first()["size"]
-    except AnalysisException:
-        return None
-    return spark.read.parquet(f"{path}/dictionary"), int(size)
-
-
 def build_dictionary(values: DataFrame, id_col: str, index_col: str, path: str,
                      num_partitions: int | None = None) -> IdDictionary:
     """Number the distinct non-null values of ``id_col`` densely from 0.
 
-    The dictionary is written under ``path``; if a complete one is already
+    The dictionary is persisted under ``path``; if a committed one is already
     there (a resumed run) it is reused unchanged, so decoding always uses the
     same numbering as encoding.  Fails when there are more ids than ``int`` holds.
     """
     spark = values.sparkSession
-    existing = _read_if_complete(spark, path)
-    if existing is not None:
-        return IdDictionary(existing[0], existing[1], id_col, index_col, path)
-
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = values.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    numbered = (distinct.repartitionByRange(n, id_col)
-                .sortWithinPartitions(id_col)
-                .select(id_col, F.monotonically_increasing_id().alias("_mid")))
-    numbered.write.mode("overwrite").parquet(f"{path}/numbered")
-    stored = spark.read.parquet(f"{path}/numbered")
-
-    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
-    counts = sorted(stored.groupBy(part.alias("_part")).count().collect())
-    offsets, total = [], 0
-    for row in counts:
-        offsets.append((int(row["_part"]), total))
-        total += int(row["count"])
-    if total - 1 > INT_MAX:
-        raise OverflowError(f"{total} distinct values of {id_col} exceed the int range")
-
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
-    position = F.col("_mid") - F.shiftleft(F.col("_part"), _POSITION_BITS)
-    dictionary = (stored.withColumn("_part", part)
-                  .join(F.broadcast(offset_df), "_part")
-                  .select(id_col, (F.col("_offset") + position).cast("int").alias(index_col)))
-    dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
-    spark.createDataFrame([(total,)], "size long").write.mode("overwrite").parquet(
-        f"{path}/_complete")
-    return IdDictionary(spark.read.parquet(f"{path}/dictionary"), total, id_col, index_col, path)
+
+    def build(attempt: str) -> dict:
+        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        distinct = values.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+        numbered = (distinct.repartitionByRange(n, id_col)
+                    .sortWithinPartitions(id_col)
+                    .select(id_col, F.monotonically_increasing_id().alias("_mid")))
+        numbered.write.mode("errorifexists").parquet(f"{attempt}/numbered")
+        stored = spark.read.parquet(f"{attempt}/numbered")
+
+        part = F.shiftright(F.col("_mid"), _POSITION_BITS)
+        # One row per range partition: a bounded list, fine to bring to the driver.
+        counts = sorted(stored.groupBy(part.alias("_part")).count().collect())
+        offsets, total = [], 0
+        for row in counts:
+            offsets.append((int(row["_part"]), total))
+            total += int(row["count"])
+        if total - 1 > INT_MAX:
+            raise OverflowError(f"{total} distinct values of {id_col} exceed the int range")
+
+        offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
+        position = F.col("_mid") - F.shiftleft(F.col("_part"), _POSITION_BITS)
+        dictionary = (stored.withColumn("_part", part)
+                      .join(F.broadcast(offset_df), "_part")
+                      .select(id_col, (F.col("_offset") + position).cast("int").alias(index_col)))
+        dictionary.write.mode("errorifexists").parquet(f"{attempt}/dictionary")
+        return {"size": total}
+
+    marker = stages.reuse_or_build(spark, path, build)
+    df = spark.read.parquet(f"{marker['attempt']}/dictionary")
+    return IdDictionary(df, int(marker["size"]), id_col, index_col, path)
 
 
 def encode(ratings: DataFrame, members: IdDictionary, goods: IdDictionary,

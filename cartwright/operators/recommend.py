@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.ids import IdDictionary
+from cartwright.sources import stages
 
 log = logging.getLogger(__name__)
 
@@ -70,13 +71,14 @@ def fit_als(encoded: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSMod
 
 
 def load_or_fit(encoded: DataFrame, path: str, settings: AlsSettings = AlsSettings()) -> ALSModel:
-    """The model saved at ``path``, or a newly fitted one that is saved there first."""
-    try:
-        return ALSModel.load(path)
-    except Exception:  # no saved model yet
-        model = fit_als(encoded, settings)
-        model.write().overwrite().save(path)
-        return ALSModel.load(path)
+    """The model committed under ``path``, or a newly fitted one that is committed there first."""
+    spark = encoded.sparkSession
+
+    def build(attempt: str) -> dict:
+        fit_als(encoded, settings).save(attempt)
+        return {}
+
+    return ALSModel.load(stages.reuse_or_build(spark, path, build)["attempt"])
 
 
 def factor_table(model: ALSModel, members: IdDictionary, goods: IdDictionary) -> DataFrame:

@@ -53,9 +53,9 @@ class DocumentFrequencies:
     num_docs: int
 
     def save(self, path: str) -> None:
-        self.table.write.mode("overwrite").parquet(f"{path}/df")
+        self.table.write.mode("errorifexists").parquet(f"{path}/df")
         self.table.sparkSession.createDataFrame(
-            [(self.num_docs, self.key)], "num_docs long, key string").write.mode("overwrite").parquet(
+            [(self.num_docs, self.key)], "num_docs long, key string").write.mode("errorifexists").parquet(
             f"{path}/meta")
 
     @classmethod

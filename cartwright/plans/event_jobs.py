@@ -249,7 +249,7 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     timed = _timed_events(spark, data_dir)
     quarantine = run_dir(spark, "normalize_timestamps") + "/quarantine"
-    timed.where(F.col("event_ts").isNull()).drop("event_ts").write.mode("overwrite").parquet(quarantine)
+    timed.where(F.col("event_ts").isNull()).drop("event_ts").write.mode("errorifexists").parquet(quarantine)
     return timed.select("event_id", "ingest_ts", epoch_millis(F.col("event_ts")).alias("event_ms"),
                         format_seconds(F.col("ingest_ts")).alias("ingest_text"))
 

@@ -18,12 +18,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cartwright.operators import behavior as beh
 from cartwright.operators import ids, recommend
 from cartwright.operators.recommend import AlsSettings
-from cartwright.sources import store
+from cartwright.sources import stages, store
 
 log = logging.getLogger(__name__)
 
@@ -39,16 +38,6 @@ class TrainingSet:
     goods: ids.IdDictionary
 
 
-def _reuse_or_write(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    try:
-        spark.read.parquet(f"{path}/_complete")
-    except AnalysisException:
-        df.write.mode("overwrite").parquet(f"{path}/data")
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_complete")
-    return spark.read.parquet(f"{path}/data")
-
-
 def prepare_training(ratings: DataFrame, work_dir: str) -> TrainingSet:
     """Dictionaries and encoded ratings, persisted under ``work_dir`` and reused on resume.
 
@@ -56,7 +45,7 @@ def prepare_training(ratings: DataFrame, work_dir: str) -> TrainingSet:
     """
     members = ids.build_dictionary(ratings, "member_id", "member_index", f"{work_dir}/dict_member")
     goods = ids.build_dictionary(ratings, "internal_id", "internal_index", f"{work_dir}/dict_goods")
-    encoded = _reuse_or_write(ids.encode(ratings, members, goods), f"{work_dir}/encoded")
+    encoded = stages.reuse_or_write(ids.encode(ratings, members, goods), f"{work_dir}/encoded")
     return TrainingSet(encoded, members, goods)
 
 
@@ -90,7 +79,7 @@ def run_nightly(ratings: DataFrame, hot_goods: DataFrame | None, work_dir: str,
     training_error(model, training.encoded)
 
     lists = recommend.recommendation_lists(recommend_for_members(model, training, top_n))
-    lists = _reuse_or_write(lists, f"{work_dir}/lists")
+    lists = stages.reuse_or_write(lists, f"{work_dir}/lists")
 
     stamp = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     member_records = store.to_records(
@@ -99,7 +88,7 @@ def run_nightly(ratings: DataFrame, hot_goods: DataFrame | None, work_dir: str,
     store.publish(member_records, store_root)
     if hot_goods is not None:
         publish_hot_goods(hot_goods, store_root, stamp)
-    return spark.read.parquet(f"{work_dir}/lists/data")
+    return lists
 
 
 def publish_hot_goods(hot_goods: DataFrame, store_root: str, stamp: dt.datetime | None = None) -> None:
@@ -120,7 +109,7 @@ def nightly_from_behavior(behavior: DataFrame, hot_goods: DataFrame, work_dir: s
     from cartwright.sources.behavior import load_behavior
 
     table = load_behavior(behavior)
-    beh.untrainable_rows(table).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
+    stages.reuse_or_write(beh.untrainable_rows(table), f"{work_dir}/quarantine")
     return run_nightly(beh.training_ratings(table), hot_goods, work_dir, store_root, **kwargs)
 
 
@@ -129,5 +118,5 @@ def nightly_from_lines(lines: DataFrame, hot_goods: DataFrame, work_dir: str,
     """The nightly job fed by headerless text lines; bad lines go to quarantine with a reason."""
     from cartwright.sources.behavior import parse_behavior_lines
 
-    ratings = parse_behavior_lines(lines, quarantine_path=f"{work_dir}/quarantine")
+    ratings = parse_behavior_lines(lines, quarantine_path=stages.new_attempt(f"{work_dir}/quarantine"))
     return run_nightly(ratings, hot_goods, work_dir, store_root, **kwargs)

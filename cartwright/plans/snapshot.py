@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from cartwright.functions.timefmt import wall_clock_literal
 from cartwright.operators.behavior import latest_per_key
+from cartwright.sources import stages
 
 SNAPSHOT_KEY = ["member_id", "internal_id", "dt"]
 
@@ -62,8 +63,8 @@ def incremental_latest_snapshot(loads: DataFrame, kept_dir: str, key: list[str]
         merged_input = pending if kept is None else kept.select(*columns).unionByName(pending)
         merged = latest_per_key(merged_input, key, order_col).select(*columns)
         nxt = version + 1
-        staging = f"{kept_dir}/_staging/v={nxt}"
-        merged.write.mode("overwrite").parquet(staging)
+        staging = stages.new_attempt(f"{kept_dir}/_staging/v={nxt}")
+        merged.write.mode("errorifexists").parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{kept_dir}/table"))
         order_type = loads.schema[order_col].dataType.simpleString()

@@ -96,7 +96,7 @@ def parse_behavior_lines(lines: DataFrame, weights: dict[str, int] | None = None
     split = split_behavior_lines(lines)
     if quarantine_path is not None:
         (split.where(F.col("reason").isNotNull()).select("line", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode("errorifexists").parquet(quarantine_path))
     return split.where(F.col("reason").isNull()).select(
         "member_id", "internal_id", weighted_rating(weights).alias("rating"))
 

@@ -18,7 +18,7 @@ from cartwright.operators.events import ACTIONS, with_event_time
 from cartwright.functions.text import trimmed_lower
 from cartwright.functions.timefmt import wall_clock_literal
 from cartwright.session import run_dir
-from cartwright.sources import store
+from cartwright.sources import stages, store
 from cartwright.sources.behavior import load_behavior
 from cartwright.sources.tables import read_table
 from cartwright.streaming import incremental as inc
@@ -156,11 +156,12 @@ def stream_recommend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = beh.training_ratings(load_behavior(read_table(spark, data_dir, "member_behavior")))
     nightly.run_nightly(ratings, None, nightly_dir, store_root)
     goods = ids.build_dictionary(ratings, "internal_id", "internal_index", f"{nightly_dir}/dict_goods")
+    model_dir = stages.committed(spark, f"{nightly_dir}/model")["attempt"]
     schema = spark.read.parquet(f"{data_dir}/member_events.parquet").schema
     stream = inc.event_stream(spark, data_dir, "member_events.parquet", schema)
 
     def handler(df: DataFrame, bid: int) -> None:
-        refresh.refresh_lists(df, bid, ratings, f"{nightly_dir}/model", goods, state, store_root)
+        refresh.refresh_lists(df, bid, ratings, model_dir, goods, state, store_root)
 
     (stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{work}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())

@@ -35,7 +35,7 @@ from cartwright.functions.text import trimmed_lower
 from cartwright.operators import ids, recommend
 from cartwright.operators.events import ACTIONS
 from cartwright.operators.recommend import AlsSettings
-from cartwright.sources import store
+from cartwright.sources import stages, store
 from cartwright.streaming import incremental as inc
 
 # Rating weight of one streamed event of each action.
@@ -101,9 +101,9 @@ def fold_in(ratings: DataFrame, model: ALSModel, goods: ids.IdDictionary,
 def _model_with_members(model_dir: str, member_factors: DataFrame, out_dir: str) -> ALSModel:
     """A saved ALS model holding ``member_factors`` beside the nightly goods factors."""
     spark = member_factors.sparkSession
-    spark.read.text(f"{model_dir}/metadata").write.mode("overwrite").text(f"{out_dir}/metadata")
-    member_factors.write.mode("overwrite").parquet(f"{out_dir}/userFactors")
-    spark.read.parquet(f"{model_dir}/itemFactors").write.mode("overwrite").parquet(f"{out_dir}/itemFactors")
+    spark.read.text(f"{model_dir}/metadata").write.mode("errorifexists").text(f"{out_dir}/metadata")
+    member_factors.write.mode("errorifexists").parquet(f"{out_dir}/userFactors")
+    spark.read.parquet(f"{model_dir}/itemFactors").write.mode("errorifexists").parquet(f"{out_dir}/itemFactors")
     return ALSModel.load(out_dir)
 
 
@@ -123,13 +123,12 @@ def refresh_lists(batch: DataFrame, batch_id: int, nightly_ratings: DataFrame, m
     history = (nightly_ratings.join(active, "member_id", "left_semi")
                .unionByName(streamed.drop("batch_id").join(active, "member_id", "left_semi")))
     batch_dir = f"{state_dir}/batch={batch_id}"
-    fold_in(history, ALSModel.load(model_dir), goods, settings).write.mode("overwrite").parquet(
-        f"{batch_dir}/factors")
-    factors = spark.read.parquet(f"{batch_dir}/factors")
+    factors = stages.reuse_or_write(fold_in(history, ALSModel.load(model_dir), goods, settings),
+                                    f"{batch_dir}/factors")
     members = ids.build_dictionary(factors, "member_id", "member_index", f"{batch_dir}/members")
     keyed = factors.join(members.join_side(), "member_id").select(
         F.col("member_index").alias("id"), "features")
-    model = _model_with_members(model_dir, keyed, f"{batch_dir}/model")
+    model = _model_with_members(model_dir, keyed, stages.new_attempt(f"{batch_dir}/model"))
     flat = recommend.flatten_recommendations(recommend.top_n_arrays(model, top_n))
     decoded = ids.decode(flat.select("member_index", "internal_index", F.col("score").alias("rating")),
                          members, goods)

@@ -13,7 +13,7 @@ from cartwright.operators import behavior as beh
 from cartwright.operators import ids, recommend
 from cartwright.operators.recommend import AlsSettings
 from cartwright.plans import nightly, recommender_jobs
-from cartwright.sources import store
+from cartwright.sources import stages, store
 from cartwright.sources.tables import read_table
 
 
@@ -44,10 +44,11 @@ def test_dictionary_resumes_from_persisted_copy(spark, sf001):
     rated = beh.weighted_ratings(read_table(spark, sf001, "member_behavior"))
     path = _scratch() + "/goods"
     first = ids.build_dictionary(rated, "internal_id", "internal_index", path)
-    stamp = os.path.getmtime(path + "/dictionary")
+    marker = stages.committed(spark, path)
     again = ids.build_dictionary(rated.limit(5), "internal_id", "internal_index", path)
     assert again.size == first.size
-    assert os.path.getmtime(path + "/dictionary") == stamp
+    assert stages.committed(spark, path) == marker
+    assert [d for d in os.listdir(path) if d.startswith("attempt-")] == [marker["attempt"].rsplit("/", 1)[1]]
     assert sorted(again.df.collect()) == sorted(first.df.collect())
 
 
