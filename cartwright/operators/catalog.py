@@ -82,3 +82,22 @@ def hot_goods_entries(hot_goods: DataFrame) -> DataFrame:
         F.posexplode(kept).alias("pos", "internal_id"),
     ).select("goods_type", (F.col("pos") + 1).cast("int").alias("position"),
              "internal_id", "listed_size")
+
+
+def list_agreement(listed: DataFrame, computed: DataFrame) -> DataFrame:
+    """Per category, how far two goods lists agree.
+
+    Both inputs hold ``(goods_type, internal_id)`` rows, each id once per
+    category.  A full outer join on the pair keeps categories present on one
+    side only.  Columns: listed and computed sizes, shared ids and their
+    Jaccard index (null when both lists are empty).
+    """
+    left = listed.select("goods_type", "internal_id", F.lit(True).alias("_l"))
+    right = computed.select("goods_type", "internal_id", F.lit(True).alias("_c"))
+    both = left.join(right, ["goods_type", "internal_id"], "full")
+    counts = both.groupBy("goods_type").agg(
+        F.count_if(F.col("_l").isNotNull()).alias("listed_goods"),
+        F.count_if(F.col("_c").isNotNull()).alias("computed_goods"),
+        F.count_if(F.col("_l").isNotNull() & F.col("_c").isNotNull()).alias("shared_goods"))
+    union = F.col("listed_goods") + F.col("computed_goods") - F.col("shared_goods")
+    return counts.withColumn("jaccard", F.when(union > 0, F.col("shared_goods") / union))

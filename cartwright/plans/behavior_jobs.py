@@ -291,6 +291,42 @@ FROM k
 """
 
 
+def hot_goods_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, overlap of the upstream best-seller list with the 12 best sellers
+    computed from behaviour: a check on the table published beside the lists."""
+    listed = catalog.hot_goods_entries(read_table(spark, data_dir, "hot_goods"))
+    computed = catalog.hot_goods_by_type(_behavior(spark, data_dir), read_table(spark, data_dir, "goods"))
+    return catalog.list_agreement(listed, computed)
+
+
+HOT_GOODS_AGREEMENT_SQL = rf"""
+WITH p AS (
+  SELECT goods_type, regexp_replace(piece, '^\s+|\s+$', '', 'g') AS internal_id
+  FROM (SELECT goods_type, unnest(string_split(goods_list, ',')) AS piece
+        FROM hot_goods WHERE goods_list IS NOT NULL)),
+l AS (SELECT DISTINCT goods_type, internal_id FROM p WHERE internal_id <> ''),
+d AS (SELECT DISTINCT * FROM member_behavior),
+b AS (SELECT internal_id, CAST(sum(buy_cnt) AS BIGINT) AS buys FROM d GROUP BY internal_id),
+g AS (SELECT internal_id, {_GOODS_TYPE} AS goods_type FROM goods),
+j AS (SELECT g.goods_type, b.internal_id, b.buys FROM b JOIN g USING (internal_id)
+      WHERE g.goods_type IS NOT NULL AND g.goods_type <> '' AND b.buys > 0),
+c AS (SELECT goods_type, internal_id FROM j
+      QUALIFY row_number() OVER (PARTITION BY goods_type ORDER BY buys DESC, internal_id) <= 12),
+f AS (SELECT coalesce(l.goods_type, c.goods_type) AS goods_type,
+             l.internal_id IS NOT NULL AS in_l, c.internal_id IS NOT NULL AS in_c
+      FROM l FULL OUTER JOIN c ON l.goods_type = c.goods_type AND l.internal_id = c.internal_id),
+a AS (SELECT goods_type, count(*) FILTER (WHERE in_l) AS listed_goods,
+             count(*) FILTER (WHERE in_c) AS computed_goods,
+             count(*) FILTER (WHERE in_l AND in_c) AS shared_goods
+      FROM f GROUP BY goods_type)
+SELECT goods_type, CAST(listed_goods AS BIGINT) AS listed_goods, CAST(computed_goods AS BIGINT) AS computed_goods,
+       CAST(shared_goods AS BIGINT) AS shared_goods,
+       CASE WHEN listed_goods + computed_goods - shared_goods > 0
+            THEN shared_goods / (listed_goods + computed_goods - shared_goods) END AS jaccard
+FROM a
+"""
+
+
 def parse_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid behaviour text lines as weighted rating rows; invalid lines quarantined."""
     quarantine = run_dir(spark, "parse_behavior_lines") + "/quarantine"
