@@ -3,7 +3,7 @@
 Each job takes ``(spark, data_dir)`` and reads ``member_events`` (and
 ``work_calendar`` / ``member_behavior`` where noted).  Event times are the
 ``event_time`` text read strictly as 'yyyy-MM-dd HH:mm:ss' UTC wall time.
-Reference SQL for DuckDB stands beside the jobs whose result it states.
+A SQL statement for DuckDB stands beside each job whose result it can state.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "work_calendar")
 
 
-# Shared pieces of the reference SQL.
+# Shared pieces of the SQL statements.
 _EVENT_TS = (r"CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') "
              r"THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END")
 _ACTION = r"lower(regexp_replace(action, '^\s+|\s+$', '', 'g'))"

@@ -1,7 +1,7 @@
 """Goods-text and vector jobs: tokens, term counts, TF-IDF, copies, cleaning, clusters.
 
 Each job takes ``(spark, data_dir)`` and reads ``goods_text`` (or
-``embeddings``).  Reference SQL for DuckDB stands beside the jobs whose result
+``embeddings``).  A SQL statement for DuckDB stands beside each job whose result
 it states; hashed buckets have no SQL statement, as DuckDB has no MurmurHash3.
 """
 

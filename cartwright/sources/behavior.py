@@ -16,15 +16,20 @@ from cartwright.functions.rating import BEHAVIOR_LAYOUT, INT_MAX, INT_MIN, weigh
 def conform_schema(df: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
     """Give the first ``len(layout)`` columns of ``df`` the declared names and types.
 
-    Columns are taken by position and later ones are dropped.  Values are cast
-    under the session's ANSI rules, so a value that does not fit its declared
-    type fails the job instead of turning into null.
+    Columns are taken by position and later ones are dropped.  A value that
+    does not fit its declared type fails the job instead of turning into null,
+    whatever the session's ANSI setting.
     """
     if len(df.columns) < len(layout):
         raise ValueError(
             f"table has {len(df.columns)} columns, the layout needs {len(layout)}")
-    cols = [F.col(f"`{df.columns[i]}`").cast(dtype).alias(name)
-            for i, (name, dtype) in enumerate(layout)]
+    cols = []
+    for i, (name, dtype) in enumerate(layout):
+        source = F.col(f"`{df.columns[i]}`")
+        cast = source.try_cast(dtype)
+        message = F.lit(f"value of column {i + 1} ({name}) does not fit {dtype}")
+        cols.append(F.when(source.isNotNull() & cast.isNull(), F.raise_error(message))
+                    .otherwise(cast).alias(name))
     return df.select(*cols)
 
 

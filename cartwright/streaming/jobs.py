@@ -171,7 +171,7 @@ def stream_recommend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                        "written_at")
 
 
-# --- reference SQL for DuckDB: the final state once the whole log has streamed -------
+# --- SQL statements for DuckDB: the final state once the whole log has streamed -------
 
 _FIRST = ("(SELECT * FROM member_events QUALIFY row_number() OVER "
           "(PARTITION BY event_id ORDER BY ingest_ts, member_id NULLS FIRST, internal_id NULLS FIRST, "

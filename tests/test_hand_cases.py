@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwright.functions.timefmt import epoch_millis, parse_event_time, whole_days
@@ -74,3 +75,18 @@ def test_text_cleaning(spark):
     assert got[4] == (False, "a<1>b<22>")
     assert got[5][1] == ("x<500>mg " * 40)[:200] and len(got[5][1]) == 200
     assert got[6] == (True, "    ")
+
+
+def test_positional_read_names_columns_and_rejects_bad_values(spark):
+    from cartwright.sources.behavior import load_behavior
+
+    # Made-up table whose stored names differ from the declared ones.
+    good = spark.createDataFrame([("1", "G1", "2", "0", "1", "extra")], "a string, b string, c string, d string, e string, f string")
+    out = load_behavior(good)
+    assert out.columns == ["member_id", "internal_id", "click_cnt", "cart_cnt", "buy_cnt"]
+    assert out.first()["click_cnt"] == 2
+    bad = spark.createDataFrame([("1", "G1", "two", "0", "1")], "a string, b string, c string, d string, e string")
+    with pytest.raises(Exception):
+        load_behavior(bad).collect()
+    with pytest.raises(ValueError):
+        load_behavior(spark.createDataFrame([("1",)], "a string"))

@@ -119,6 +119,7 @@ def test_implicit_model_recovers_planted_groups(spark):
 
 
 def test_explicit_model_beats_mean_on_planted_ratings(spark):
+    # Made-up ratings planted from a rank-3 model plus an offset.
     rng = np.random.default_rng(5)
     u, v = rng.normal(size=(60, 3)), rng.normal(size=(30, 3))
     rows = [(f"m{i}", f"g{j}", float(u[i] @ v[j] + 5)) for i in range(60) for j in range(30) if rng.random() < 0.5]

@@ -27,6 +27,7 @@ def test_stepwise_loads_match_one_pass(spark, odd_dir):
 
 
 def test_late_load_replaces_earlier_counts(spark):
+    # Made-up loads of one pair: a first load, then a late reload and a new day.
     schema = ("member_id string, internal_id string, click_cnt int, cart_cnt int, buy_cnt int, "
               "dt string, load_ts timestamp_ntz")
     kept = tempfile.mkdtemp(prefix="kept-")
