@@ -89,9 +89,3 @@ def epoch_millis_to_text(ms: Column, pattern: str = EVENT_TIME_FORMAT) -> Column
 def text_to_epoch_millis(text: Column) -> Column:
     """Epoch milliseconds of 'yyyy-MM-dd HH:mm:ss' text read strictly as UTC; null if it does not parse."""
     return epoch_millis(parse_event_time(text))
-
-
-def normalized_action(action: Column) -> Column:
-    """Action text trimmed of white space and lower-cased."""
-    return F.lower(F.trim(action))
-

@@ -90,3 +90,29 @@ def test_positional_read_names_columns_and_rejects_bad_values(spark):
         load_behavior(bad).collect()
     with pytest.raises(ValueError):
         load_behavior(spark.createDataFrame([("1",)], "a string"))
+
+
+def test_epoch_text_round_trip(spark):
+    from cartwright.functions.timefmt import epoch_millis_to_text, text_to_epoch_millis
+
+    texts = ["1970-01-01 00:00:00", "2021-01-13 13:43:42", "2026-11-30 23:59:59", "1969-12-31 23:59:59"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", text_to_epoch_millis(F.col("t")).alias("ms")).select(
+        "t", "ms", epoch_millis_to_text(F.col("ms")).alias("back")).collect()
+    assert [r["back"] for r in rows] == texts
+    assert [r["ms"] for r in rows][:2] == [0, 1610545422000]
+    assert rows[3]["ms"] == -1000
+
+
+def test_fitted_document_frequencies_round_trip(spark, sf001, tmp_path):
+    texts = spark.read.parquet(f"{sf001}/goods_text.parquet")
+    docs = tx.documents(texts)
+    counts = tx.term_frequencies(docs)
+    fitted = tx.fit_document_frequencies(counts, docs, "bucket")
+    fitted.save(str(tmp_path / "df"))
+    loaded = tx.DocumentFrequencies.load(spark, str(tmp_path / "df"))
+    assert loaded.num_docs == fitted.num_docs and loaded.key == "bucket"
+    a = tx.apply_idf(counts, fitted).select("text_id", "bucket", "weight")
+    b = tx.apply_idf(counts, loaded).select("text_id", "bucket", F.col("weight").alias("w2"))
+    joined = a.join(b, ["text_id", "bucket"], "full")
+    assert joined.where(F.col("weight").isNull() | F.col("w2").isNull() | (F.col("weight") != F.col("w2"))).count() == 0
