@@ -161,3 +161,22 @@ def test_recommend_top_n_job_shape(spark, sf001):
     assert out.columns == ["member_id", "rank", "internal_id", "score"]
     per = out.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("internal_id").alias("d"))
     assert per.where("n != 12 or d != 12").count() == 0
+
+
+def test_nightly_job_from_text_lines(spark, data_root):
+    from cartwright.sources.behavior import parse_behavior_lines, split_behavior_lines
+
+    data_dir = f"{data_root}/sf0.001"
+    work, root = _scratch(), _scratch() + "/store"
+    lines = read_table(spark, data_dir, "behavior_lines")
+    out = {r["member_id"]: r["recommend_result"].split(",") for r in
+           nightly.nightly_from_lines(lines, read_table(spark, data_dir, "hot_goods"), work, root).collect()}
+    valid = parse_behavior_lines(lines)
+    goods = valid.select("internal_id").distinct().count()
+    assert set(out) == {r["member_id"] for r in valid.select("member_id").distinct().collect()}
+    assert all(len(v) == len(set(v)) == min(12, goods) and v == sorted(v) for v in out.values())
+    quarantined = [d for d in os.listdir(work + "/quarantine") if d.startswith("attempt-")]
+    assert len(quarantined) == 1
+    bad = spark.read.parquet(f"{work}/quarantine/{quarantined[0]}")
+    expected = split_behavior_lines(lines).where(F.col("reason").isNotNull()).count()
+    assert bad.count() == expected > 0
