@@ -9,8 +9,9 @@ When events stream in, each micro-batch:
 2. for every member active in the batch, re-solves that member's factor from
    all of the member's ratings (nightly rows plus streamed rows so far) with the
    goods factors held fixed: the implicit-feedback normal equations
-   ``(YtY + sum c*y*y' + reg*n*I) x = sum (1+c)*p*y`` are summed per member with
-   Spark's vector aggregator and solved in one batched NumPy call per Arrow batch;
+   ``(YtY + sum c*y*y' + reg*n*I) x = sum (1+c)*p*y`` are formed with NumPy per
+   Arrow batch, combined per member with Spark's vector aggregator and solved in
+   one batched NumPy call per Arrow batch;
    members new since the nightly run are folded in the same way;
 3. ranks all goods for the refreshed members with ALS's blocked top-N, using a
    model that holds the refreshed member factors beside the nightly goods factors;
@@ -65,22 +66,60 @@ def gram_matrix(item_factors: DataFrame, rank: int) -> np.ndarray:
     return np.asarray(total.toArray(), dtype=np.float64).reshape(rank, rank)
 
 
+def _partial_normal_equations(rank: int):
+    """Per Arrow batch, sum each member's ``c*y*y'``, ``p*y`` and positive count.
+
+    Rows arrive one per (member, goods) pair; the outer products are formed
+    with NumPy and combined per member inside the batch, so only one small row
+    per member and batch goes on to the final aggregation.
+    """
+    def combine(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            y = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            c = pdf["c"].to_numpy(dtype=np.float64)
+            p = pdf["p"].to_numpy(dtype=np.float64)
+            codes, members = pd.factorize(pdf["member_id"])
+            order = np.argsort(codes, kind="stable")
+            starts = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
+            outer = np.einsum("ki,kj->kij", y * c[:, None], y).reshape(len(pdf), rank * rank)
+            a = np.add.reduceat(outer[order], starts, axis=0)
+            b = np.add.reduceat((y * p[:, None])[order], starts, axis=0)
+            n = np.add.reduceat(pdf["n"].to_numpy(dtype=np.int64)[order], starts)
+            yield pd.DataFrame({"member_id": members[codes[order][starts]],
+                                "a": list(a), "b": list(b), "n": n})
+    return combine
+
+
 def fold_in(ratings: DataFrame, model: ALSModel, goods: ids.IdDictionary,
             settings: AlsSettings) -> DataFrame:
     """Fresh implicit factors ``(member_id, features)`` for the members in ``ratings``.
 
-    Goods without a nightly factor are ignored; members with no known goods get no row.
+    Repeated (member, goods) rows are first combined into one confidence and
+    one preference weight per pair.  Goods without a nightly factor are
+    ignored; members with no known goods get no row.
     """
     rank = model.rank
     yty = gram_matrix(model.itemFactors, rank)
     items = model.itemFactors.select(F.col("id").alias("internal_index"), "features")
-    rated = ratings.join(goods.join_side(), "internal_id").join(items, "internal_index")
     c1 = F.lit(settings.alpha) * F.abs(F.col("rating"))
-    pref = F.when(F.col("rating") > 0, F.lit(1.0) + c1).otherwise(F.lit(0.0))
-    sums = rated.groupBy("member_id").agg(
-        Summarizer.sum(_outer(F.col("features"), c1)).alias("a"),
-        Summarizer.sum(array_to_vector(F.transform("features", lambda y: y * pref))).alias("b"),
+    pairs = ratings.groupBy("member_id", "internal_id").agg(
+        F.sum(c1).alias("c"),
+        F.sum(F.when(F.col("rating") > 0, F.lit(1.0) + c1).otherwise(F.lit(0.0))).alias("p"),
         F.count_if(F.col("rating") > 0).alias("n"))
+    # After the pair reduction a member has at most one row per goods, so
+    # gathering a member's rows in one partition is bounded by the catalog size.
+    rated = (pairs.join(goods.join_side(), "internal_id").join(items, "internal_index")
+             .select("member_id", "features", "c", "p", "n")
+             .repartition("member_id").sortWithinPartitions("member_id"))
+    partial = rated.mapInPandas(
+        _partial_normal_equations(rank),
+        "member_id string, a array<double>, b array<double>, n long")
+    sums = partial.groupBy("member_id").agg(
+        Summarizer.sum(array_to_vector("a")).alias("a"),
+        Summarizer.sum(array_to_vector("b")).alias("b"),
+        F.sum("n").alias("n"))
     reg = float(settings.reg_param)
 
     @pandas_udf(ArrayType(FloatType()))
