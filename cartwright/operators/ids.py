@@ -92,16 +92,21 @@ def build_dictionary(values: DataFrame, id_col: str, index_col: str, path: str,
 
 
 def encode(ratings: DataFrame, members: IdDictionary, goods: IdDictionary,
-           value_col: str = "rating") -> DataFrame:
-    """Replace both ids by their indexes; rows with a null or unknown id drop out."""
-    return (ratings.join(members.join_side(), members.id_col)
-            .join(goods.join_side(), goods.id_col)
+           value_col: str = "rating", max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Replace both ids by their indexes; rows with a null or unknown id drop out.
+
+    A dictionary above ``max_broadcast`` ids is joined by shuffle; adaptive
+    execution then splits the partition of a hot id.
+    """
+    return (ratings.join(members.join_side(max_broadcast), members.id_col)
+            .join(goods.join_side(max_broadcast), goods.id_col)
             .select(members.index_col, goods.index_col, value_col))
 
 
-def decode(scored: DataFrame, members: IdDictionary, goods: IdDictionary) -> DataFrame:
+def decode(scored: DataFrame, members: IdDictionary, goods: IdDictionary,
+           max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Replace both indexes by the original ids, exactly as stored."""
     out_cols = [c for c in scored.columns if c not in (members.index_col, goods.index_col)]
-    return (scored.join(members.join_side(), members.index_col)
-            .join(goods.join_side(), goods.index_col)
+    return (scored.join(members.join_side(max_broadcast), members.index_col)
+            .join(goods.join_side(max_broadcast), goods.index_col)
             .select(members.id_col, goods.id_col, *out_cols))

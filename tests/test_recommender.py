@@ -180,3 +180,21 @@ def test_nightly_job_from_text_lines(spark, data_root):
     bad = spark.read.parquet(f"{work}/quarantine/{quarantined[0]}")
     expected = split_behavior_lines(lines).where(F.col("reason").isNotNull()).count()
     assert bad.count() == expected > 0
+
+
+def test_dictionary_join_broadcasts_only_below_the_limit(spark, sf001):
+    ratings = beh.training_ratings(read_table(spark, sf001, "member_behavior"))
+    base = _scratch()
+    members = ids.build_dictionary(ratings, "member_id", "member_index", base + "/m")
+    goods = ids.build_dictionary(ratings, "internal_id", "internal_index", base + "/g")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = ids.encode(ratings, members, goods)
+        large = ids.encode(ratings, members, goods, max_broadcast=0)
+        small_plan = small._jdf.queryExecution().executedPlan().toString()
+        large_plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in small_plan
+        assert "BroadcastHashJoin" not in large_plan and "SortMergeJoin" in large_plan
+        assert sorted(small.collect()) == sorted(large.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
