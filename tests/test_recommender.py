@@ -198,3 +198,13 @@ def test_dictionary_join_broadcasts_only_below_the_limit(spark, sf001):
         assert sorted(small.collect()) == sorted(large.collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_coverage_counts_fixed_by_input(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    row = recommender_jobs.recommendation_coverage(spark, data_dir).first()
+    trained = beh.training_ratings(read_table(spark, data_dir, "member_behavior"))
+    assert row["members"] == trained.select("member_id").distinct().count()
+    assert row["trained_goods"] == trained.select("internal_id").distinct().count()
+    assert 0 < row["coverage"] <= 1 and 0 < row["top_share"] <= 1
+    assert row["listed_goods"] <= row["trained_goods"]

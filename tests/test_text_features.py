@@ -93,3 +93,17 @@ def test_goods_text_clusters_keep_copies_together(spark, sf001):
     joined = out.join(texts, "text_id").groupBy("segment").agg(F.countDistinct("cluster").alias("k"))
     assert joined.where("k > 1").count() == 0
     assert out.agg(F.min("cluster"), F.max("cluster")).first()[1] < 28
+
+
+def test_embedding_clusters_follow_nearest_centre(spark, sf001):
+    emb = cluster.usable_vectors(spark.read.parquet(f"{sf001}/embeddings.parquet"), "embedding", 64)
+    out, cent = cluster.kmeans_assign(emb, "vec_id", "embedding", k=10, max_iter=20, tol=1e-4)
+    centres = {r["cluster"]: np.array(r["centre"]) for r in cent.collect()}
+    vectors = {r["vec_id"]: np.array(r["embedding"], dtype=np.float64) for r in emb.collect()}
+    got = {r["vec_id"]: (r["cluster"], r["distance"]) for r in out.collect()}
+    assert set(got) == set(vectors)
+    for vid, vec in vectors.items():
+        d = {k: np.linalg.norm(vec - c) for k, c in centres.items()}
+        best = min(d.values())
+        assert d[got[vid][0]] <= best + 1e-9
+        assert math.isclose(got[vid][1], d[got[vid][0]], rel_tol=1e-6, abs_tol=1e-9)
