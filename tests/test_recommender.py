@@ -208,3 +208,20 @@ def test_coverage_counts_fixed_by_input(spark, data_root):
     assert row["trained_goods"] == trained.select("internal_id").distinct().count()
     assert 0 < row["coverage"] <= 1 and 0 < row["top_share"] <= 1
     assert row["listed_goods"] <= row["trained_goods"]
+
+
+def test_member_segments_sit_at_nearest_centre(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    ratings = beh.training_ratings(read_table(spark, data_dir, "member_behavior"))
+    training = nightly.prepare_training(ratings, _scratch())
+    model = recommend.fit_als(training.encoded, AlsSettings(implicit=False))
+    segments, centres = recommender_jobs.segment_members(model, training.members)
+    c = {r["cluster"]: np.array(r["centre"]) for r in centres.collect()}
+    index = {r["member_id"]: r["member_index"] for r in training.members.df.collect()}
+    factors = {r["id"]: np.array(r["features"], dtype=np.float64) for r in model.userFactors.collect()}
+    rows = segments.collect()
+    assert {r["member_id"] for r in rows} == set(index)
+    for r in rows:
+        d = {k: np.linalg.norm(factors[index[r["member_id"]]] - v) for k, v in c.items()}
+        assert 0 <= r["segment"] < 8
+        assert d[r["segment"]] <= min(d.values()) + 1e-9
