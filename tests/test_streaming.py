@@ -84,3 +84,23 @@ def test_daily_buys_close_days_across_batches(spark, data_root):
     jobs.close_days(spark, state, 2, None)
     out = spark.read.parquet(f"{state}/daily_buys").select("day", "internal_id", "buys", "buyers")
     assert_same(out, data_dir, jobs.CLOSED_DAILY_BUYS_SQL)
+
+
+def test_daily_buys_send_late_events_aside(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    events = spark.read.parquet(f"{data_dir}/member_events.parquet")
+    work = tempfile.mkdtemp(prefix="stream-")
+    state = f"{work}/state"
+    jobs.merge_daily_buys(events, 0, state)
+    late = spark.read.parquet(f"{state}/late_events")
+    con = duckdb.connect()
+    src = os.path.join(data_dir, "member_events.parquet")
+    expected = con.sql(rf"""
+        WITH f AS (SELECT * FROM read_parquet('{src}') QUALIFY row_number() OVER
+                   (PARTITION BY event_id ORDER BY ingest_ts, member_id NULLS FIRST, internal_id NULLS FIRST,
+                    action NULLS FIRST, event_time NULLS FIRST, channel NULLS FIRST) = 1),
+        e AS (SELECT *, CASE WHEN regexp_full_match(event_time, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+                             THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END AS ets FROM f)
+        SELECT count(*) FROM e WHERE lower(trim(action)) = 'buy' AND internal_id IS NOT NULL
+          AND ets IS NOT NULL AND ingest_ts > ets + INTERVAL 2 DAY""").fetchall()[0][0]
+    assert late.count() == expected
