@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from cartwright.session import run_dir
 
+IS_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+TO_LOWER = np.arange(256, dtype=np.uint8)
+TO_LOWER[65:91] += 32
+
 #: A side with at most this many rows of a few fixed-width columns may be broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -51,15 +55,20 @@ def split_words(texts: pa.Array, lower: bool) -> tuple[np.ndarray, np.ndarray, p
 
     Returns a code for each word, the offsets of each text's words (one more than there
     are texts), and the distinct words that the codes point to.  ``lower`` turns A-Z to a-z.
+    Only ASCII bytes separate, so the bytes can be worked on as they are.
     """
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
-    encoded = lists.flatten().dictionary_encode()
-    codes = encoded.indices.to_numpy(zero_copy_only=False)
-    counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-    offsets = np.concatenate([[0], np.cumsum(counts)])
-    empty = pc.index(encoded.dictionary, pa.scalar("", encoded.dictionary.type)).as_py()
-    if empty >= 0:  # before a leading and after a trailing run
-        real = codes != empty
-        offsets = np.concatenate([[0], np.cumsum(real)])[offsets]
-        codes = codes[real]
-    return codes, offsets, encoded.dictionary
+    _, where, data = texts.buffers()
+    bounds = np.frombuffer(where, np.int64)[texts.offset: texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data or b"", np.uint8)[bounds[0]: bounds[-1]]
+    bounds = bounds - bounds[0]
+    inside = ~IS_BLANK[raw]
+    fresh = np.ones(len(raw) + 1, bool)  # the byte before isn't in the same word
+    np.logical_not(inside, out=fresh[1:])
+    fresh[bounds] = True
+    starts = np.flatnonzero(inside & fresh[:-1])
+    letters = (TO_LOWER[raw] if lower else raw)[inside]
+    cuts = np.append(np.cumsum(inside)[starts] - 1, len(letters)).astype(np.int64)
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(cuts), pa.py_buffer(letters))
+    encoded = words.dictionary_encode()
+    return (encoded.indices.to_numpy(zero_copy_only=False), np.searchsorted(starts, bounds),
+            encoded.dictionary)
