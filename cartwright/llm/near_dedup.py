@@ -1,15 +1,18 @@
 """Near-duplicate groups of documents through an inverted join over MinHash signatures.
 
-Every distinct shingle set gets a signature of ``n_hashes`` coordinates.  A set is posted
+Every distinct shingle set gets a signature of ``n_hashes`` coordinates.  Sets are posted
 under (coordinate, value) pairs, and two sets are a candidate pair when they agree on at
 least ``min_matches`` coordinates.  Such a pair must share one of its rarest
-``n_hashes - min_matches + 1`` pairs, so only that prefix is posted, and sets that share
+``n_hashes - min_matches + 1`` values, so only that prefix is posted, and sets that share
 fewer than ``min_matches`` values with anyone are skipped altogether.
 
-Large posting lists aren't expanded into pairs.  First each list is compared with its most
-central member only; confirmed links merge most of a group.  Then only pairs that still
-lie in different components are compared, so no link that could join two components is
-lost.  Links are confirmed on the full sets of shingles.
+A large posting list isn't expanded into pairs.  Each member is compared with the list's
+most central member, its pivot.  Two similar members that aren't both linked to the pivot
+must differ from it in the same shingles, and by more of them the further they are from it.
+So a second inverted join, over (pivot, differing shingle), finds the remaining pairs and
+keeps only those that share enough differences.  No link between components is lost, and a
+cloud of copies at the edge of the threshold stays cheap.  All links are confirmed on the
+full sets of shingles.
 
 Defined results: a text without words is linked with nothing and is its own component;
 equal texts always share a component; rows with a repeated id are judged by their own
@@ -89,38 +92,47 @@ def signatures(n_hashes: int, width: int, seed: int = 7):
     return run
 
 
-def confirm(percent: int, width: int):
-    """A mapInArrow function that keeps pairs (a, b) of texts at or above the similarity."""
-    def shingles(text: str) -> set:
-        words = text.encode().lower().split()
-        if len(words) < width:
-            return {tuple(words)}
-        return set(zip(*(words[i:] for i in range(width))))
+def compare(percent: int, width: int):
+    """A mapInArrow function that compares the full sets of pairs of texts (a, b, text_a, text_b).
 
+    ``differing`` holds the shingles that only one of the two has, a's own first.  A text that is
+    similar to a shares one of the first ``n_keys`` (see ``remaining_pairs``); if there are many
+    times more, the list ends there.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, kept = None, set()
-        for batch in batches:
-            a, b, text_a, text_b = (batch.column(i) for i in range(4))
-            keep = []
-            for i in range(batch.num_rows):
-                if (key := b[i].as_py()) != last:
-                    last, kept = key, shingles(text_b[i].as_py())
-                own = shingles(text_a[i].as_py())
-                both = len(own & kept)
-                keep.append(100 * both >= percent * (len(own) + len(kept) - both))
-            mask = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([a.filter(mask), b.filter(mask)], names=["a", "b"])
+        last, pivot = None, np.zeros(0, np.uint64)
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                b, text_b = batch.column(1).to_pylist(), batch.column(3)
+                linked, sizes, apart, keys, differing = [], [], [], [], []
+                for i, own in enumerate(shingle_hashes(text_array(batch, "text_a"), width)):
+                    if b[i] != last:
+                        last = b[i]
+                        pivot = shingle_hashes(pa.array([text_b[i].as_py()], pa.large_string()), width)[0]
+                    added = np.setdiff1d(own, pivot, assume_unique=True)
+                    both = len(own) - len(added)
+                    apart.append(len(own) + len(pivot) - 2 * both)
+                    linked.append(100 * both >= percent * (len(added) + len(pivot)))
+                    most = len(own) * (100 - percent) // percent + 1
+                    others = np.concatenate([added, np.setdiff1d(pivot, own, assume_unique=True)])
+                    differing.append(others[: most if len(others) > 4 * most else None].view(np.int64))
+                    keys.append(most)
+                    sizes.append(len(own))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int32()),
+                     pa.array(apart, pa.int32()), pa.array(keys, pa.int32()),
+                     pa.array(differing, pa.list_(pa.int64()))],
+                    names=["a", "b", "linked", "size", "apart", "n_keys", "differing"])
     return run
 
 
-def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, min_matches: int,
-                    percent: int, width: int) -> DataFrame:
-    """Pairs of set keys that agree on enough coordinates and whose full sets are similar."""
-    sides = [classes.select(F.col("set_key").alias(k), F.col("signature").alias(f"signature_{k}"))
-             for k in "ab"]
-    equal = F.expr("aggregate(zip_with(signature_a, signature_b, (x, y) -> int(x = y)), 0, (s, x) -> s + x)")
-    pairs = written(pairs.join(sides[0], "a").join(sides[1], "b").where(equal >= min_matches)
-                    .select("a", "b"), "dedup-pairs")
+COMPARED_SCHEMA = "a binary, b binary, linked boolean, size int, apart int, n_keys int, differing array<long>"
+
+
+def compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """Pairs of set keys (a, b) with whether their full sets are similar, and how a differs from b."""
+    pairs = written(pairs, "dedup-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     wanted = small_or_shuffled(written(
         wanted.join(classes, "set_key").select("set_key", "first.doc_id", "first.text_hash"), "dedup-wanted"))
@@ -131,7 +143,37 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, min_m
     joined = (pairs.join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b")), "b")
               .select("a", "b", "text_a", "text_b"))
-    return written(joined.mapInArrow(confirm(percent, width), "a binary, b binary"), "dedup-links")
+    return written(joined.mapInArrow(compare(percent, width), COMPARED_SCHEMA), "dedup-compared")
+
+
+def remaining_pairs(stars: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be similar among members of one pivot, of which one at least isn't linked to it.
+
+    Let x and y differ from the pivot in p and q shingles, and from each other in at most d.
+    They then share at least (p + q - d) / 2 of those shingles.  From the first that they share,
+    at positions i and j, there are at most min(p - i, q - j) left.
+    """
+    entry = stars.select("b", "a", "linked", F.posexplode(F.slice("differing", F.lit(1), F.col("n_keys")))
+                         .alias("at", "shingle"))
+    often = entry.groupBy("b", "shingle").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"))
+    entry = entry.drop("linked").join(often.where("n > 1 and not all_linked").select("b", "shingle"), ["b", "shingle"])
+    entry = entry.join(stars, ["b", "a"])
+    x, y = (entry.select("b", "shingle", *(F.col(c).alias(f"{side}_{c}") for c in
+                                           ("a", "linked", "size", "apart", "at", "differing"))) for side in "xy")
+    needed = f"x_apart + y_apart - {100 - percent} * (x_size + y_size) / {100 + percent}"
+    cut = "size(x_differing) < x_apart or size(y_differing) < y_apart"
+    similar = (F.expr("x_a > y_a and not (x_linked and y_linked)")
+               & F.expr(f"2 * least(x_apart - x_at, y_apart - y_at) >= {needed}")
+               & F.expr(f"{cut} or 2 * size(array_intersect(x_differing, y_differing)) >= {needed}"))
+    return (x.join(y, (x["b"] == y["b"]) & (x["shingle"] == y["shingle"]) & similar)
+            .select(F.col("x_a").alias("a"), F.col("y_a").alias("b")).distinct())
+
+
+def agreeing(pairs: DataFrame, classes: DataFrame, min_matches: int) -> DataFrame:
+    """The pairs whose signatures agree on at least ``min_matches`` coordinates."""
+    sides = [classes.select(F.col("set_key").alias(k), F.col("signature").alias(f"signature_{k}")) for k in "ab"]
+    equal = F.expr("size(filter(zip_with(signature_a, signature_b, (x, y) -> x = y), same -> same))")
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(equal >= min_matches).select("a", "b")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -190,24 +232,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = SHINGLE_WOR
                .select("posting", F.col("top.set_key").alias("b")))
     stars = (posted.join(centres, "posting").where("set_key != b")
              .select(F.col("set_key").alias("a"), "b").distinct())
-    near = (docs, min_matches, percent, width)
-    links = confirmed_links(stars, classes, near[0], *near[1:])
-
-    roots = connected(links)
-    placed = written(posted.join(roots, posted["set_key"] == roots["node"], "left")
-                     .select("posting", "set_key", F.coalesce("root", "set_key").alias("root")), "dedup-placed")
-    sizes = placed.groupBy("posting", "root").count()
-    mixed = (sizes.groupBy("posting").agg(F.max(F.struct("count", "root")).alias("top"), F.count("*").alias("parts"))
-             .where("parts > 1").select("posting", F.col("top.root").alias("main")))
-    others = (placed.join(mixed, "posting").where("root != main")
-              .select("posting", "main", F.col("set_key").alias("a"), F.col("root").alias("root_a")))
-    rest = (others.join(placed, "posting").where("root = main or root < root_a")
-            .select("a", F.col("set_key").alias("b")))
-    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    tested = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = confirmed_links(rest.join(tested, ["a", "b"], "left_anti"), classes, near[0], *near[1:])
-
-    roots = connected(links.union(more))
+    tested = compared(stars, classes, docs, percent, width)
+    rest = agreeing(remaining_pairs(tested, percent), classes, min_matches)
+    more = compared(rest, classes, docs, percent, width)
+    roots = connected(tested.union(more).where("linked").select("a", "b"))
     grouped = classes.join(roots, classes["set_key"] == roots["node"], "left").select(
         "set_key", F.col("first.doc_id").alias("doc_id"), F.coalesce("root", "set_key").alias("root"))
     lowest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
