@@ -204,10 +204,11 @@ def connected(links: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = SHINGLE_WORDS,
                     n_hashes: int = N_HASHES, min_matches: int = MIN_MATCHES) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept, text_hash.
+    """One row per document: doc_id, n_shingles, component_id, kept, text_hash, component.
 
     ``docs`` needs doc_id and text.  ``component_id`` is the smallest doc_id that can be
     reached over links of ``percent`` / 100 similarity or more; ``kept`` marks its rows.
+    ``component`` tells components apart even where ids are null or repeated.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rows = written(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -239,13 +240,33 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = SHINGLE_WOR
     grouped = classes.join(roots, classes["set_key"] == roots["node"], "left").select(
         "set_key", F.col("first.doc_id").alias("doc_id"), F.coalesce("root", "set_key").alias("root"))
     lowest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    member = grouped.join(lowest, "root").select("set_key", "component_id")
+    member = grouped.join(lowest, "root").select("set_key", "component_id", F.col("root").alias("component"))
     found = rows.join(member, "set_key", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
+                        F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash", "component")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near copies, with all columns of ``docs``.
+
+    Texts without words stay, apart from rows that repeat both id and text.
+    """
+    alone = F.struct("doc_id", "text_hash")
+    group = F.when(F.col("n_shingles") == 0, F.xxhash64(alone).cast("string").cast("binary")).otherwise(F.col("component"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    chosen = (near_duplicates(docs).groupBy(group.alias("component")).agg(first)
+              .select(F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash")))
+    chosen = small_or_shuffled(written(chosen, "dedup-chosen"))
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    same = docs["doc_id"].cast("long").eqNullSafe(chosen["id"]) & (text_hash == chosen["hash"])
+    kept = written(docs.join(chosen, same, "left_semi"), "dedup-kept")
+    often = kept.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("id"))
+    repeated = kept["doc_id"].eqNullSafe(often["id"])
+    return (kept.join(often, repeated, "left_anti")
+            .union(kept.join(often, repeated, "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies among all documents, at a similarity of 0.85 over 3-word shingles."""
-    return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash", "component")

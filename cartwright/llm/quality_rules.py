@@ -71,7 +71,7 @@ def repeated_lines(text: str) -> tuple[int, int]:
 
 
 def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of (doc_id, text) to rows of doc_id and ``MEASUREMENTS``."""
+    """Rows of (carried, text) to rows of carried and ``MEASUREMENTS``."""
     for whole in batches:
         for start in range(0, whole.num_rows, 1000):
             batch = whole.slice(start, 1000)
@@ -89,22 +89,23 @@ def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             windows = [in_repeated_windows(codes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
             columns = (sums[0], sums[1], symbols, lines[:, 0], lines[:, 1], windows, sums[2], sums[3])
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)],
-                                             names=["doc_id", *MEASUREMENTS])
+                                             names=["carried", *MEASUREMENTS])
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """One row per document with the measurements that the rules use."""
-    schema = ", ".join(f"{name} long" for name in ("doc_id", *MEASUREMENTS))
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure_batches, schema)
+def measure(docs: DataFrame, *carried: str) -> DataFrame:
+    """One row per document: the named columns in the struct ``carried``, and the measurements."""
+    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in carried)).alias("carried"), "text")
+    schema = f"carried {rows.schema['carried'].dataType.simpleString()}, " + ", ".join(f"{m} long" for m in MEASUREMENTS)
+    return rows.mapInArrow(measure_batches, schema)
 
 
-def ledger(docs: DataFrame) -> DataFrame:
-    """Measurements and ``failed_rules``, with bit i set if the i-th rule fails."""
+def ledger(docs: DataFrame, *carried: str) -> DataFrame:
+    """The named columns in the struct ``carried``, measurements and ``failed_rules``, with bit i set if the i-th rule fails."""
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
     total = bits[0]
     for bit in bits[1:]:
         total = total.bitwiseOR(bit)
-    return measure(docs).withColumn("failed_rules", total.cast("long"))
+    return measure(docs, *carried).withColumn("failed_rules", total.cast("long"))
 
 
 def mask(rules: Iterable[str]) -> int:
@@ -133,8 +134,13 @@ def ablations(kept_ledger: DataFrame, policy: int) -> DataFrame:
         F.sum(F.when(F.col("bits") == F.col("r.bit"), F.col("count")).otherwise(0)).alias("n_only_this_rule")))
 
 
+def passing_documents(docs: DataFrame, policy: int = CURRENT_POLICY) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that fail none of the policy's rules."""
+    return ledger(docs, *docs.columns).where(passes(policy)).select("carried.*")
+
+
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of all documents with the verdicts of the base policy and the current one."""
-    rows = ledger(read_table(spark, data_dir, "documents"))
+    rows = ledger(read_table(spark, data_dir, "documents"), "doc_id").select("carried.doc_id", "*").drop("carried")
     return (rows.withColumn("base_failed", ~passes(BASE_POLICY))
             .withColumn("kept", passes(BASE_POLICY) & passes(CURRENT_POLICY)))
