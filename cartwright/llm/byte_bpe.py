@@ -277,11 +277,11 @@ def decode(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(run, "doc_id long, text string")
 
 
-def round_trip(docs: DataFrame, rank_lines: bytes) -> DataFrame:
+def round_trip(docs: DataFrame, rank_lines: bytes, with_ids: bool = False) -> DataFrame:
     """Per row: doc_id, n_tokens, and SHA-256 digests of the encoded ids and of the bytes decoded from them.
 
     The digests tell whether two corpora or two versions of a tokenizer agree without
-    keeping the ids.
+    keeping the ids; ``with_ids`` adds them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -293,11 +293,13 @@ def round_trip(docs: DataFrame, rank_lines: bytes) -> DataFrame:
             of_ids = [hashlib.sha256(listed[a: max(a, b - 1)]).hexdigest() for a, b in zip(ends[:-1], ends[1:])]
             data, ends = own.decode(ids, offsets)
             of_text = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [whole.column(0), pa.array(np.diff(offsets)), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            columns = {"doc_id": whole.column(0), "n_tokens": pa.array(np.diff(offsets)),
+                       "ids_sha256": pa.array(of_ids, pa.string()), "decoded_sha256": pa.array(of_text, pa.string())}
+            if with_ids:
+                columns["ids"] = lists_of(ids, np.diff(offsets))
+            yield pa.RecordBatch.from_pydict(columns)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

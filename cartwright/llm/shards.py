@@ -50,6 +50,8 @@ def splitters(rows: DataFrame, n_parts: int, tolerance: float) -> list[tuple[int
     ranges = dict.fromkeys(wanted, (0, None, 0, KEY_BITS))
     allowed = tolerance * total / n_parts
     cuts: dict[int, tuple[int, int]] = {}
+    if not total:
+        return [(0, 0)] * (n_parts - 1)
     while ranges:
         distinct = sorted(set(ranges.values()), key=str)
         number = {r: i for i, r in enumerate(distinct)}
