@@ -36,6 +36,7 @@ from cartwright.sources.tables import read_table
 SHINGLE_WORDS = 3
 #: Two sets at a similarity of 0.85 agree on fewer than 16 of 32 coordinates about once in two million.
 N_HASHES, MIN_MATCHES = 32, 16
+MARK_BITS = 2048
 
 SIGNATURE_SCHEMA = ("doc_id long, text_hash long, n_shingles long, set_key binary, "
                     "signature array<int>")
@@ -95,9 +96,9 @@ def signatures(n_hashes: int, width: int, seed: int = 7):
 def compare(percent: int, width: int):
     """A mapInArrow function that compares the full sets of pairs of texts (a, b, text_a, text_b).
 
-    ``differing`` holds the shingles that only one of the two has, a's own first.  A text that is
-    similar to a shares one of the first ``n_keys`` (see ``remaining_pairs``); if there are many
-    times more, the list ends there.
+    ``differing`` has the shingles that only one of the two has, a's own first, as far as a text
+    that is similar to a must share one of them (see ``remaining_pairs``).  ``marks`` is a bitmap
+    of all of them by hash, and ``doubled`` says how many fell on a bit that was taken.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, pivot = None, np.zeros(0, np.uint64)
@@ -105,7 +106,7 @@ def compare(percent: int, width: int):
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 b, text_b = batch.column(1).to_pylist(), batch.column(3)
-                linked, sizes, apart, keys, differing = [], [], [], [], []
+                linked, sizes, apart, doubled, marks, differing = [], [], [], [], [], []
                 for i, own in enumerate(shingle_hashes(text_array(batch, "text_a"), width)):
                     if b[i] != last:
                         last = b[i]
@@ -116,18 +117,22 @@ def compare(percent: int, width: int):
                     linked.append(100 * both >= percent * (len(added) + len(pivot)))
                     most = len(own) * (100 - percent) // percent + 1
                     others = np.concatenate([added, np.setdiff1d(pivot, own, assume_unique=True)])
-                    differing.append(others[: most if len(others) > 4 * most else None].view(np.int64))
-                    keys.append(most)
+                    differing.append(others[:most].view(np.int64))
+                    bits = np.zeros(MARK_BITS, bool)
+                    bits[others % np.uint64(MARK_BITS)] = True
+                    marks.append(np.packbits(bits).view(np.int64))
+                    doubled.append(len(others) - int(bits.sum()))
                     sizes.append(len(own))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int32()),
-                     pa.array(apart, pa.int32()), pa.array(keys, pa.int32()),
-                     pa.array(differing, pa.list_(pa.int64()))],
-                    names=["a", "b", "linked", "size", "apart", "n_keys", "differing"])
+                     pa.array(apart, pa.int32()), pa.array(doubled, pa.int32()),
+                     pa.array(marks, pa.list_(pa.int64())), pa.array(differing, pa.list_(pa.int64()))],
+                    names=["a", "b", "linked", "size", "apart", "doubled", "marks", "differing"])
     return run
 
 
-COMPARED_SCHEMA = "a binary, b binary, linked boolean, size int, apart int, n_keys int, differing array<long>"
+COMPARED_SCHEMA = ("a binary, b binary, linked boolean, size int, apart int, doubled int, marks array<long>, "
+                   "differing array<long>")
 
 
 def compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
@@ -151,20 +156,20 @@ def remaining_pairs(stars: DataFrame, percent: int) -> DataFrame:
 
     Let x and y differ from the pivot in p and q shingles, and from each other in at most d.
     They then share at least (p + q - d) / 2 of those shingles.  From the first that they share,
-    at positions i and j, there are at most min(p - i, q - j) left.
+    at positions i and j, there are at most min(p - i, q - j) left.  Nor can they share more than
+    the bits that both have set and the shingles that have no bit of their own.
     """
-    entry = stars.select("b", "a", "linked", F.posexplode(F.slice("differing", F.lit(1), F.col("n_keys")))
-                         .alias("at", "shingle"))
+    entry = stars.select("b", "a", "linked", F.posexplode("differing").alias("at", "shingle"))
     often = entry.groupBy("b", "shingle").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"))
     entry = entry.drop("linked").join(often.where("n > 1 and not all_linked").select("b", "shingle"), ["b", "shingle"])
-    entry = entry.join(stars, ["b", "a"])
+    entry = entry.join(stars.drop("differing"), ["b", "a"])
     x, y = (entry.select("b", "shingle", *(F.col(c).alias(f"{side}_{c}") for c in
-                                           ("a", "linked", "size", "apart", "at", "differing"))) for side in "xy")
+                                           ("a", "linked", "size", "apart", "at", "doubled", "marks"))) for side in "xy")
     needed = f"x_apart + y_apart - {100 - percent} * (x_size + y_size) / {100 + percent}"
-    cut = "size(x_differing) < x_apart or size(y_differing) < y_apart"
+    common = "aggregate(zip_with(x_marks, y_marks, (x, y) -> bit_count(x & y)), 0, (sum, n) -> sum + n)"
     similar = (F.expr("x_a > y_a and not (x_linked and y_linked)")
                & F.expr(f"2 * least(x_apart - x_at, y_apart - y_at) >= {needed}")
-               & F.expr(f"{cut} or 2 * size(array_intersect(x_differing, y_differing)) >= {needed}"))
+               & F.expr(f"2 * ({common} + least(x_doubled, y_doubled)) >= {needed}"))
     return (x.join(y, (x["b"] == y["b"]) & (x["shingle"] == y["shingle"]) & similar)
             .select(F.col("x_a").alias("a"), F.col("y_a").alias("b")).distinct())
 

@@ -21,8 +21,8 @@ from cartwright.sources.tables import read_table
 
 ROW_OVERHEAD = 16
 KEY_BITS, PROBE_BITS = 63, 9
-#: Bytes of a slice, the unit in which a shard is dealt out and numbered.
-SLICE_BYTES = 1 << 28
+#: Rows of a bucket, the unit in which a shard is dealt out and numbered.
+BUCKET_ROWS = 1_000_000
 
 
 def positive_hash(column: Column) -> Column:
@@ -105,20 +105,19 @@ def part_of(cuts: list[tuple[int, int]]) -> Column:
 def byte_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001) -> DataFrame:
     """One row per document: doc_id, size, text_crc32, shard, slot.
 
-    Shards are made of slices of about ``SLICE_BYTES``.  Slots are numbered within each slice
-    and continue from slice to slice, so no task sorts a whole shard.
+    A shard is dealt out in buckets of about ``BUCKET_ROWS``.  Slots are numbered within each
+    bucket and continue from bucket to bucket, so no task sorts a whole shard.
     """
     rows = written(keyed(docs), "shard-keys")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    per_shard = max(1, -(-total // (n_shards * SLICE_BYTES)))
-    cut = rows.withColumn("slice", part_of(splitters(rows, n_shards * per_shard, tolerance)))
-    counts = cut.groupBy("slice").count()
-    shard = F.floor(F.col("slice") / per_shard).cast("int")
-    before = Window.partitionBy(shard).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    order = Window.partitionBy("slice").orderBy("high", "low", "doc_id")
-    return (cut.withColumn("nth", F.row_number().over(order) - 1).join(F.broadcast(starts), "slice")
-            .select("doc_id", "size", "text_crc32", shard.alias("shard"), (F.col("start") + F.col("nth")).alias("slot")))
+    n_buckets = 1 + rows.count() // (n_shards * BUCKET_ROWS)
+    cut = rows.select("*", part_of(splitters(rows, n_shards, tolerance)).alias("shard"),
+                      (F.col("low") % n_buckets).alias("bucket"))
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy("shard", "bucket").count().select(
+        "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    order = Window.partitionBy("shard", "bucket").orderBy("high", "low", "doc_id")
+    return (cut.withColumn("nth", F.row_number().over(order) - 1).join(starts, ["shard", "bucket"])
+            .select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("nth")).alias("slot")))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
