@@ -35,7 +35,7 @@ from cartwright.sources.tables import read_table
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_PIECES, LONG_PIECE, DECODE_RUN = 100_000, 200, 2
+BLOCK_PIECES, LONG_PIECE, DECODE_RUN = 50_000, 200, 2
 #: Bytes that may begin a white-space character: ASCII ones and the first bytes of U+0085, U+00A0, U+1680, U+2000...
 MAY_BE_BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -208,6 +208,14 @@ def lists_of(values, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """Batches in parts that bound a task's memory; what a part has used goes back to the system."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+            pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lists: pa.Array) -> np.ndarray:
     lengths = np.asarray(lists.value_lengths().fill_null(0), np.int64)
     return np.concatenate([[0], np.cumsum(lengths)])
@@ -259,7 +267,7 @@ def read_ranks(path: str | None = None) -> bytes:
 def encode(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     """doc_id and the token ids of each row's text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, offsets = codec(rank_lines).encode(text_array(batch, "text"))
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["doc_id", "ids"])
@@ -269,7 +277,7 @@ def encode(docs: DataFrame, rank_lines: bytes) -> DataFrame:
 def decode(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
     """doc_id and the text that each row's token ids stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             lists = batch.column(1).fill_null([])
             data, ends = codec(rank_lines).decode(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lists))
             texts = [bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
@@ -284,7 +292,7 @@ def round_trip(docs: DataFrame, rank_lines: bytes, with_ids: bool = False) -> Da
     keeping the ids; ``with_ids`` adds them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in slices(batches):
             own = codec(rank_lines)
             texts = text_array(whole, "text")
             ids, offsets = own.encode(texts)
