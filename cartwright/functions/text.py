@@ -1,13 +1,9 @@
-"""Text expressions: word splitting, blank detection, cleaning and term hashing."""
+"""Text expressions: word splitting, blank detection, and cleaning."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import IntegerType
 
 # Word separators: exactly one of space, tab, newline, vertical tab, form feed or
 # carriage return (Java's ``\s``).  Each single separator ends a token.
@@ -18,7 +14,6 @@ BLANK_PATTERN = r"\A[\x00-\x20]*\z"
 
 # Number of hash buckets of the term-frequency vectors.
 NUM_BUCKETS = 262_144
-HASH_SEED = 42
 
 
 def tokenize(segment: Column) -> Column:
@@ -29,7 +24,7 @@ def tokenize(segment: Column) -> Column:
     only gives none.  Null stays null.
     """
     lowered = F.lower(segment)
-    stripped = F.regexp_replace(lowered, SEPARATOR + "+$", "")
+    stripped = F.regexp_replace(lowered, SEPARATOR + r"+\z", "")
     return (
         F.when(segment.isNull(), F.lit(None).cast("array<string>"))
         .when(segment == "", F.array(F.lit("")))
@@ -71,91 +66,3 @@ def trimmed_lower(value: Column) -> Column:
     """Text with surrounding white space removed and lower-cased."""
     return F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))
 
-
-# --- MurmurHash3 x86 32-bit, vectorised over many short byte strings ----------
-
-_C1 = np.uint32(0xCC9E2D51)
-_C2 = np.uint32(0x1B873593)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
-
-
-def _fmix(h: np.ndarray) -> np.ndarray:
-    h ^= h >> np.uint32(16)
-    h *= np.uint32(0x85EBCA6B)
-    h ^= h >> np.uint32(13)
-    h *= np.uint32(0xC2B2AE35)
-    h ^= h >> np.uint32(16)
-    return h
-
-
-def _murmur3_chunk(data: list[bytes], seed: int) -> np.ndarray:
-    n = len(data)
-    lengths = np.fromiter((len(b) for b in data), dtype=np.int64, count=n)
-    width = int(lengths.max()) if n else 0
-    padded = (width + 3) // 4 * 4
-    buf = np.zeros((n, max(padded, 4)), dtype=np.uint8)
-    for i, b in enumerate(data):
-        if b:
-            buf[i, : len(b)] = np.frombuffer(b, dtype=np.uint8)
-    blocks = buf.view("<u4")
-    nblocks = lengths // 4
-    h = np.full(n, seed, dtype=np.uint32)
-    with np.errstate(over="ignore"):
-        for j in range(blocks.shape[1]):
-            active = nblocks > j
-            if not active.any():
-                break
-            k = blocks[:, j].copy()
-            k *= _C1
-            k = _rotl(k, 15)
-            k *= _C2
-            mixed = h ^ k
-            mixed = _rotl(mixed, 13)
-            mixed = mixed * np.uint32(5) + np.uint32(0xE6546B64)
-            h = np.where(active, mixed, h)
-        rem = lengths & 3
-        base = (nblocks * 4).astype(np.int64)
-        rows = np.arange(n)
-        k1 = np.zeros(n, dtype=np.uint32)
-        for shift in range(3):
-            has = rem > shift
-            idx = np.minimum(base + shift, buf.shape[1] - 1)
-            byte = buf[rows, idx].astype(np.uint32)
-            k1 ^= np.where(has, byte << np.uint32(8 * shift), np.uint32(0))
-        k1 *= _C1
-        k1 = _rotl(k1, 15)
-        k1 *= _C2
-        h ^= k1
-        h ^= lengths.astype(np.uint32)
-        h = _fmix(h)
-    return h
-
-
-def murmur3_x86_32(data: list[bytes], seed: int = HASH_SEED, chunk: int = 1024) -> np.ndarray:
-    """MurmurHash3 x86 32-bit of each byte string, as signed 32-bit integers.
-
-    Strings are sorted by length and hashed in chunks, so one very long string
-    does not inflate the working buffer of all the others.
-    """
-    n = len(data)
-    out = np.empty(n, dtype=np.uint32)
-    order = sorted(range(n), key=lambda i: len(data[i]))
-    for start in range(0, n, chunk):
-        idx = order[start:start + chunk]
-        out[idx] = _murmur3_chunk([data[i] for i in idx], seed)
-    return out.view(np.int32)
-
-
-def bucket_of_tokens(tokens: pd.Series, num_buckets: int = NUM_BUCKETS) -> pd.Series:
-    """Hash bucket of each token: MurmurHash3 of its UTF-8 bytes, non-negative modulo."""
-    hashes = murmur3_x86_32([t.encode("utf-8") for t in tokens])
-    return pd.Series(np.mod(hashes.astype(np.int64), num_buckets).astype(np.int32))
-
-
-@pandas_udf(IntegerType())
-def term_bucket(tokens: pd.Series) -> pd.Series:
-    """Vectorised term-hash bucket (262,144 buckets, seed 42) of a string column."""
-    return bucket_of_tokens(tokens)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 # The one accepted event-time text layout, 'yyyy-MM-dd HH:mm:ss', as a regex with
 # a group per field.  Nothing may stand around it: no 'T', no fraction, no spaces.
-EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DAY_FORMAT = "yyyy-MM-dd"
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 MS_PER_DAY = 86_400_000
 EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"

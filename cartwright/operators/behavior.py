@@ -69,14 +69,14 @@ def latest_per_key(rows: DataFrame, key: list[str], order_col: str) -> DataFrame
     """Per key, the row with the greatest ``order_col``; a null key is a value of its own.
 
     Rows tied on ``order_col`` are decided by the rest of the row (greatest
-    values first, nulls last), so re-runs pick the same row.  ``max_by`` is an
+    values first, nulls last), so re-runs pick the same row.  The maximum is an
     ordinary aggregate, so it combines on the map side: exact copies and
     earlier loads of a key collapse before the shuffle.
     """
     others = [c for c in rows.columns if c not in key]
     rest = [c for c in others if c != order_col]
     latest = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*others), F.struct(order_col, *rest)).alias("_latest"))
+        F.max(F.struct(order_col, *rest)).alias("_latest"))
     return latest.select(*key, *[F.col(f"_latest.{c}").alias(c) for c in others])
 
 

@@ -88,23 +88,19 @@ def shift_by_workdays(facts: DataFrame, ts_col: str, calendar: DataFrame,
 
     Positive n moves forward, negative n backward; the start day is never
     counted and may itself be a non-working day, and the time of day is kept.
-    The calendar spans the facts' dates padded by enough days to hold every
-    target; a target outside it raises an error rather than giving a wrong day.
+    A shift of 0 keeps the time as it is.  The calendar holds the facts' own days
+    and enough days around each for every target, so one far date adds little.
     """
-    spark = facts.sparkSession
     day = F.to_date(F.col(ts_col))
-    bounds = facts.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    if bounds["lo"] is None:
-        return facts.select("*", *[F.lit(None).cast("timestamp_ntz").alias(c) for c in shifts])
     listed = overrides_by_day(calendar).count()
-    reach = max(abs(n) for n in shifts.values()) if shifts else 0
-    pad = 2 * reach + 14 + listed
-    start = bounds["lo"] - dt.timedelta(days=pad)
-    end = bounds["hi"] + dt.timedelta(days=pad)
-    # One row per day of a bounded span: built once and shared by all the joins below.
-    cal = workday_calendar(calendar, start, end).select(
+    reach = max((abs(n) for n in shifts.values()), default=0)
+    pad = 2 * (reach + listed) + 14
+    near = facts.select(day.alias("_day")).where("_day is not null").distinct().select(
+        F.explode(F.sequence(F.date_sub("_day", pad), F.date_add("_day", pad))).alias("day")).distinct()
+    # Built once and shared by all the joins below.
+    cal = _number_days(near, calendar).select(
         "day", "workday_no", F.col("is_workday").cast("int").alias("w")).cache()
-    days = (end - start).days + 1
+    days = cal.count()
     by_day = _bounded(cal, days)
     by_number = _bounded(cal.where(F.col("w") == 1).select(
         F.col("workday_no").alias("_target"), F.col("day").alias("_target_day")), days)
@@ -112,7 +108,10 @@ def shift_by_workdays(facts: DataFrame, ts_col: str, calendar: DataFrame,
     out = facts.withColumn("_day", day).join(
         by_day.withColumnRenamed("day", "_day"), "_day", "left")
     for name, n in shifts.items():
-        target = (F.col("workday_no") + F.lit(n) if n >= 0
+        if n == 0:
+            out = out.withColumn(name, F.col(ts_col))
+            continue
+        target = (F.col("workday_no") + F.lit(n) if n > 0
                   else F.col("workday_no") - F.col("w") + F.lit(n + 1))
         out = (out.withColumn("_t", target)
                .join(by_number, F.col("_t") == F.col("_target"), "left")

@@ -2,7 +2,7 @@
 
 The log is delivered at least once: exact copies and later redeliveries of an
 event id occur.  ``first_arrivals`` reduces it to one row per event id with an
-ordinary aggregate (``min_by`` on the arrival time), which combines on the map
+ordinary aggregate (the least arrival time and row), which combines on the map
 side, so copies collapse before the shuffle.
 """
 
@@ -28,7 +28,7 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     others = [c for c in EVENT_COLUMNS if c != "event_id"]
     rest = [c for c in others if c != "ingest_ts"]
     first = events.groupBy("event_id").agg(
-        F.min_by(F.struct(*others), F.struct("ingest_ts", *rest)).alias("_f"))
+        F.min(F.struct("ingest_ts", *rest)).alias("_f"))
     return first.select("event_id", *[F.col(f"_f.{c}").alias(c) for c in others])
 
 

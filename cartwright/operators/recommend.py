@@ -3,13 +3,14 @@
 Training uses ``pyspark.ml``'s ALS, which partitions both factor matrices into
 blocks and shuffles factors between blocks in each round.  Its defaults differ
 from the recommender's settings, so every parameter is passed explicitly.  The
-seed **and** the block counts are fixed: together they make a re-run on the
-same input give the same factors.
+seed **and** the block counts decide the factors, so a fitted model is saved and
+read again rather than fitted twice.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -27,7 +28,10 @@ ITEM_COL = "internal_index"
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """Factorisation settings; the defaults are the recommender's production values."""
+    """Factorisation settings; the defaults are the recommender's production values.
+
+    Without block counts, there are as many as the session runs tasks at once.
+    """
 
     rank: int = 20
     max_iter: int = 10
@@ -35,12 +39,20 @@ class AlsSettings:
     alpha: float = 0.01
     implicit: bool = True
     seed: int = 20_260_901
-    user_blocks: int = 10
-    item_blocks: int = 10
+    user_blocks: int | None = None
+    item_blocks: int | None = None
     checkpoint_interval: int = 10
 
 
-def fit_als(encoded: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
+@dataclass(frozen=True)
+class Factors:
+    """Member and goods factors of an explicit model, as tables of ``id`` and ``features``."""
+
+    userFactors: DataFrame
+    itemFactors: DataFrame
+
+
+def fit_als(encoded: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel | Factors:
     """Fit ALS on ``(member_index, internal_index, rating)`` rows.
 
     Implicit mode: preference 1 where rating > 0 else 0, confidence
@@ -48,37 +60,44 @@ def fit_als(encoded: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSMod
     regulariser is scaled by each id's rating count, and repeated pairs stay
     separate observations.
     """
-    def build(nonnegative: bool) -> ALS:
-        return ALS(
-            rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
-            alpha=settings.alpha, implicitPrefs=settings.implicit, nonnegative=nonnegative,
-            userCol=USER_COL, itemCol=ITEM_COL, ratingCol="rating",
-            numUserBlocks=settings.user_blocks, numItemBlocks=settings.item_blocks,
-            checkpointInterval=settings.checkpoint_interval, seed=settings.seed,
-            coldStartStrategy="drop",
-        )
-
-    try:
-        return build(False).fit(encoded)
-    except Exception as err:
-        # Ratings spanning many orders of magnitude (a corrupt counter) can make
-        # the explicit normal equations numerically indefinite for Cholesky;
-        # the non-negative least-squares solver still converges on them.
-        if settings.implicit or "SingularMatrixException" not in str(err):
-            raise
-        log.warning("explicit ALS: Cholesky solve failed, refitting with the NNLS solver")
-        return build(True).fit(encoded)
-
-
-def load_or_fit(encoded: DataFrame, path: str, settings: AlsSettings = AlsSettings()) -> ALSModel:
+    blocks = encoded.sparkSession.sparkContext.defaultParallelism
+    scale = 1.0
+    if not settings.implicit:
+        # One corrupt counter makes the normal equations numerically indefinite.  In units of
+        # the ratings' deviation they are solvable, and the objective is the same.
+        scale = encoded.agg(F.stddev_pop("rating")).first()[0] or 1.0
+        encoded = encoded.withColumn("rating", F.col("rating") / scale)
+    model = ALS(
+        rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param / scale,
+        alpha=settings.alpha, implicitPrefs=settings.implicit,
+        userCol=USER_COL, itemCol=ITEM_COL, ratingCol="rating",
+        numUserBlocks=settings.user_blocks or blocks, numItemBlocks=settings.item_blocks or blocks,
+        checkpointInterval=settings.checkpoint_interval, seed=settings.seed,
+        coldStartStrategy="drop",
+    ).fit(encoded)
+    if settings.implicit:
+        return model
+    grown = F.transform("features", lambda x: (x * math.sqrt(scale)).cast("float")).alias("features")
+    return Factors(model.userFactors.select("id", grown), model.itemFactors.select("id", grown))
+
+
+def load_or_fit(encoded: DataFrame, path: str, settings: AlsSettings = AlsSettings()) -> ALSModel | Factors:
     """The model committed under ``path``, or a newly fitted one that is committed there first."""
     spark = encoded.sparkSession
 
     def build(attempt: str) -> dict:
-        fit_als(encoded, settings).save(attempt)
+        model = fit_als(encoded, settings)
+        if settings.implicit:
+            model.save(attempt)
+        else:
+            model.userFactors.write.parquet(f"{attempt}/members")
+            model.itemFactors.write.parquet(f"{attempt}/goods")
         return {}
 
-    return ALSModel.load(stages.reuse_or_build(spark, path, build)["attempt"])
+    saved = stages.reuse_or_build(spark, path, build)["attempt"]
+    if settings.implicit:
+        return ALSModel.load(saved)
+    return Factors(spark.read.parquet(f"{saved}/members"), spark.read.parquet(f"{saved}/goods"))
 
 
 def factor_table(model: ALSModel, members: IdDictionary, goods: IdDictionary) -> DataFrame:

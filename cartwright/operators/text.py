@@ -1,10 +1,7 @@
 """Text features of goods texts: tokens, hashed term counts, TF-IDF, copies, cleaning.
 
-Term hashing needs the standard MurmurHash3 of each token's UTF-8 bytes, which
-no built-in SQL function gives, so it is the one vectorised Python step; it
-runs after the tokens of each document have been counted, on one row per
-distinct (document, token), never per token occurrence.  Everything else is
-built-in expressions, aggregations and joins.
+Terms are hashed by ``pyspark.ml``; everything else is built-in expressions,
+aggregations and joins.
 """
 
 from __future__ import annotations
@@ -15,9 +12,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import unwrap_udt
 
 from cartwright.functions.text import (
-    NUM_BUCKETS, NUMBER_PATTERN, NUMBER_REPLACEMENT, is_blank, replace_all, term_bucket, tokenize,
+    NUM_BUCKETS, NUMBER_PATTERN, NUMBER_REPLACEMENT, is_blank, replace_all, tokenize,
     truncate_code_points)
 
 
@@ -40,8 +38,10 @@ def word_counts(docs: DataFrame, id_col: str = "text_id") -> DataFrame:
 
 def term_frequencies(docs: DataFrame, id_col: str = "text_id") -> DataFrame:
     """``(text_id, bucket, tf)``: hashed term counts per document; colliding words add up."""
-    hashed = word_counts(docs, id_col).withColumn("bucket", term_bucket(F.col("word")))
-    return hashed.groupBy(id_col, "bucket").agg(F.sum("tf").cast("double").alias("tf"))
+    counted = HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_BUCKETS).transform(docs)
+    counted = counted.select(id_col, unwrap_udt("tf").alias("tf"))
+    return (counted.select(id_col, F.explode(F.arrays_zip("tf.indices", "tf.values")).alias("entry"))
+            .select(id_col, F.col("entry.indices").alias("bucket"), F.col("entry.values").alias("tf")))
 
 
 @dataclass
@@ -139,16 +139,16 @@ def tfidf_vectors(docs: DataFrame, num_features: int = NUM_BUCKETS) -> DataFrame
 
 
 def cluster_texts(docs: DataFrame, k: int = 28, max_iter: int = 20, tol: float = 1e-4,
-                  seed: int = 28, id_col: str = "text_id", docs_per_partition: int = 200_000) -> DataFrame:
+                  seed: int = 28, id_col: str = "text_id", docs_per_partition: int = 20_000) -> DataFrame:
     """``(text_id, cluster)`` from k-means on TF-IDF vectors; texts with no tokens are left out.
 
     Every Lloyd round sends ``k`` dense partial sums as wide as the hash space
-    from each partition, so the vectors are repartitioned by document count:
-    the per-round shuffle grows with the corpus, not with the input's file layout.
+    from each partition, so there are no more partitions than the session runs
+    tasks at once, and fewer for a small corpus.
     """
     vectors = tfidf_vectors(docs).where(F.size("words") > 0)
-    parts = max(1, -(-vectors.count() // docs_per_partition))
-    vectors = vectors.repartition(parts)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    vectors = vectors.repartition(min(cores, 1 + vectors.count() // docs_per_partition))
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select(id_col, F.col("cluster").cast("int"))

@@ -9,6 +9,7 @@ as an independent statement of the job in the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwright.operators import behavior as beh
 from cartwright.operators import catalog
@@ -51,7 +52,13 @@ FROM member_behavior
 
 
 def weighted_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One weighted rating (click + 2*cart + 3*buy) per behaviour row with all counts."""
+    """One weighted rating (click + 2*cart + 3*buy) per behaviour row with all counts.
+
+    Rows with a null count go to a quarantine table under the session's shared folder.
+    """
+    counts = [F.col(c).isNull() for c in ("click_cnt", "cart_cnt", "buy_cnt")]
+    (conform_behavior(_behavior(spark, data_dir)).where(counts[0] | counts[1] | counts[2])
+     .write.parquet(f"{run_dir(spark, 'weighted_rating')}/quarantine"))
     return _weighted(spark, data_dir)
 
 

@@ -1,15 +1,15 @@
 """Incremental upsert of daily behaviour loads into a kept snapshot table.
 
 The kept table is partitioned by snapshot day ``dt``.  Each run takes the loads
-newer than the last commit's high-water mark, finds the days they touch, merges
+at or after the last commit's high-water mark, finds the days they touch, merges
 them with those days' kept rows (keeping the greatest ``load_ts`` per member,
 goods and day) and replaces only those day partitions.  A commit row with the
 new high-water mark is written last:
 
 * a later load replaces an earlier one for the same key, even when it arrives
   days late, because the merge keeps the greatest ``load_ts``;
-* re-applying a load already merged changes nothing: it is filtered out by the
-  high-water mark, and keeping the latest row per key is idempotent anyway;
+* a file that arrives later with the same ``load_ts`` as the last one is merged too;
+* re-applying a load already merged changes nothing, as the latest row per key stays;
 * a run stopped before its commit is simply redone by the next run, which
   recomputes the same days from the same inputs.
 
@@ -52,8 +52,14 @@ def incremental_latest_snapshot(loads: DataFrame, kept_dir: str, key: list[str]
     columns = loads.columns
     last = _last_commit(spark, kept_dir)
     version = 0 if last is None else int(last["version"])
-    pending = (loads if last is None
-               else loads.where(F.col(order_col) > wall_clock_literal(last["high_water"])))
+    pending = loads
+    if last is not None:
+        mark = wall_clock_literal(last["high_water"])
+        # Another file may share the last load's time: what is kept of it already drops out.
+        table = spark.read.schema(loads.schema).parquet(f"{kept_dir}/table").select(*columns)
+        level = latest_per_key(loads.where(F.col(order_col) == mark), key, order_col).select(*columns)
+        pending = loads.where(F.col(order_col) > mark).union(
+            level.subtract(table.where(F.col(order_col) == mark)))
 
     # The days a load touches are calendar days: a bounded list, fine to bring to the driver.
     summary = pending.agg(F.max(order_col).alias("hw"), F.collect_set("dt").alias("days")).first()

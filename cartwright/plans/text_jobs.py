@@ -56,7 +56,9 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tx.documents(_texts(spark, data_dir))
     counts = tx.term_frequencies(docs)
     fitted = tx.fit_document_frequencies(counts, docs, "bucket")
-    fitted.save(run_dir(spark, "tfidf") + "/document_frequencies")
+    path = run_dir(spark, "tfidf") + "/document_frequencies"
+    fitted.save(path)
+    fitted = tx.DocumentFrequencies.load(spark, path)
     return tx.apply_idf(counts, fitted).select("text_id", "bucket", "weight")
 
 

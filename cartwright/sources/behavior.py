@@ -23,9 +23,12 @@ def conform_schema(df: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
     if len(df.columns) < len(layout):
         raise ValueError(
             f"table has {len(df.columns)} columns, the layout needs {len(layout)}")
-    cols = []
+    cols, types = [], dict(df.dtypes)
     for i, (name, dtype) in enumerate(layout):
         source = F.col(f"`{df.columns[i]}`")
+        if types[df.columns[i]] == dtype:  # no guard, so filters reach the scan
+            cols.append(source.alias(name))
+            continue
         cast = source.try_cast(dtype)
         message = F.lit(f"value of column {i + 1} ({name}) does not fit {dtype}")
         cols.append(F.when(source.isNotNull() & cast.isNull(), F.raise_error(message))
@@ -41,9 +44,9 @@ def load_behavior(df: DataFrame) -> DataFrame:
 # --- text lines ---------------------------------------------------------------
 
 # A count field: optional surrounding spaces, an optional sign, then ASCII digits.
-COUNT_FIELD_PATTERN = r"^[+-]?[0-9]+$"
+COUNT_FIELD_PATTERN = r"^[+-]?[0-9]+\z"
 # A blank line holds nothing but spaces and tabs.
-BLANK_LINE_PATTERN = r"^[ \t]*$"
+BLANK_LINE_PATTERN = r"^[ \t]*\z"
 
 REASON_BLANK = "blank"
 REASON_TOO_FEW = "too_few_fields"
@@ -71,7 +74,7 @@ def split_behavior_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         body.alias("_body"),
         F.split(body, ",", -1).alias("_fields"),
     )
-    counts = [_count_value(F.col("_fields")[i]) for i in (2, 3, 4)]
+    counts = [_count_value(F.get("_fields", F.lit(i))) for i in (2, 3, 4)]
     n_fields = F.size("_fields")
     reason = (
         F.when(F.col("_body").rlike(BLANK_LINE_PATTERN), F.lit(REASON_BLANK))
@@ -81,8 +84,8 @@ def split_behavior_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     return parsed.select(
         "line",
-        F.col("_fields")[0].alias("member_id"),
-        F.col("_fields")[1].alias("internal_id"),
+        F.get("_fields", F.lit(0)).alias("member_id"),
+        F.get("_fields", F.lit(1)).alias("internal_id"),
         counts[0].cast("int").alias("click_cnt"),
         counts[1].cast("int").alias("cart_cnt"),
         counts[2].cast("int").alias("buy_cnt"),

@@ -12,17 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwright.operators import behavior as beh
-from cartwright.operators import ids
 from cartwright.operators.events import ACTIONS, with_event_time
 from cartwright.functions.text import trimmed_lower
 from cartwright.functions.timefmt import wall_clock_literal
 from cartwright.session import run_dir
-from cartwright.sources import stages, store
-from cartwright.sources.behavior import load_behavior
-from cartwright.sources.tables import read_table
 from cartwright.streaming import incremental as inc
-from cartwright.streaming import refresh
 
 COUNT_KEY = ["member_id", "internal_id"]
 LATENESS = dt.timedelta(days=2)
@@ -111,7 +105,10 @@ def merge_daily_buys(batch: DataFrame, batch_id: int, state_dir: str,
 
 def close_days(spark: SparkSession, state_dir: str, batch_id: int, until: dt.datetime | None) -> None:
     """Append counts of every staged day ending before ``until`` (all days if None) not yet closed."""
-    staged = spark.read.parquet(f"{state_dir}/staged").where(F.col("batch_id") <= batch_id)
+    staged = inc._read_or_none(spark, f"{state_dir}/staged")
+    if staged is None:  # no on-time buy so far
+        return
+    staged = staged.where(F.col("batch_id") <= batch_id)
     closed = inc._read_or_none(spark, f"{state_dir}/daily_buys")
     if closed is not None:
         done = closed.where(F.col("closed_by") < batch_id).select("day").distinct()
@@ -141,36 +138,6 @@ def stream_daily_buys(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state}/daily_buys").select("day", "internal_id", "buys", "buyers")
 
 
-# --- refreshed recommendation lists --------------------------------------------------
-
-def stream_recommend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nightly lists from member_behavior, then refreshed as member_events stream in.
-
-    Returns every member's live list afterwards, with the time it was written:
-    members with streamed activity carry their refreshed list.
-    """
-    from cartwright.plans import nightly
-
-    work = run_dir(spark, "stream_recommend_refresh")
-    store_root, nightly_dir, state = f"{work}/store", f"{work}/nightly", f"{work}/state"
-    ratings = beh.training_ratings(load_behavior(read_table(spark, data_dir, "member_behavior")))
-    nightly.run_nightly(ratings, None, nightly_dir, store_root)
-    goods = ids.build_dictionary(ratings, "internal_id", "internal_index", f"{nightly_dir}/dict_goods")
-    model_dir = stages.committed(spark, f"{nightly_dir}/model")["attempt"]
-    schema = spark.read.parquet(f"{data_dir}/member_events.parquet").schema
-    stream = inc.event_stream(spark, data_dir, "member_events.parquet", schema)
-
-    def handler(df: DataFrame, bid: int) -> None:
-        refresh.refresh_lists(df, bid, ratings, model_dir, goods, state, store_root)
-
-    (stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{work}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    live = store.latest_writes(store.read_namespace(spark, store_root, store.MEMBER_NAMESPACE))
-    return live.select(store.id_from_key(F.col("record_key")).alias("member_id"),
-                       F.col("record_value")["recommend_result"].alias("recommend_result"),
-                       "written_at")
-
-
 # --- SQL statements for DuckDB: the final state once the whole log has streamed -------
 
 _FIRST = ("(SELECT * FROM member_events QUALIFY row_number() OVER "

@@ -116,3 +116,23 @@ def test_fitted_document_frequencies_round_trip(spark, sf001, tmp_path):
     b = tx.apply_idf(counts, loaded).select("text_id", "bucket", F.col("weight").alias("w2"))
     joined = a.join(b, ["text_id", "bucket"], "full")
     assert joined.where(F.col("weight").isNull() | F.col("w2").isNull() | (F.col("weight") != F.col("w2"))).count() == 0
+
+
+def test_zero_shift_and_far_dates(spark):
+    from cartwright.operators.calendar import shift_by_workdays
+
+    calendar = spark.sql("select date'2021-02-13' as day, 'holiday' as kind")
+    facts = spark.sql("select explode(array(timestamp_ntz'2021-02-13 10:00:00', timestamp_ntz'9999-12-30 09:00:00', null)) as ts")
+    got = {str(r[0]): (str(r[1]), str(r[2])) for r in shift_by_workdays(facts, "ts", calendar, {"same": 0, "before": -1})
+           .selectExpr("string(ts)", "string(same)", "string(before)").collect()}
+    assert got["2021-02-13 10:00:00"] == ("2021-02-13 10:00:00", "2021-02-12 10:00:00")
+    assert got["9999-12-30 09:00:00"] == ("9999-12-30 09:00:00", "9999-12-29 09:00:00")
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    from cartwright.sources.behavior import split_behavior_lines
+
+    # Made-up lines with stray carriage returns.
+    lines = ["u,i,1,2,3\r", "u,i,1\r,2,3", "u,i,1,2,3\r\r", "\r\r", "u,i"]
+    got = split_behavior_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [r["reason"] for r in got] == [None, "bad_count", "bad_count", "too_few_fields", "too_few_fields"]

@@ -37,3 +37,7 @@ def test_late_load_replaces_earlier_counts(spark):
                                   ("m", "g", 2, 0, 0, "2026-09-03", dt.datetime(2026, 9, 12, 1))], schema)
     out = incremental_latest_snapshot(late, kept).orderBy("dt").collect()
     assert [(r["dt"], r["click_cnt"]) for r in out] == [("2026-09-01", 5), ("2026-09-03", 2)]
+    # A second file of the same load arrives after the first was merged.
+    more = spark.createDataFrame([("m", "h", 7, 0, 0, "2026-09-03", dt.datetime(2026, 9, 12, 1))], schema)
+    out = incremental_latest_snapshot(late.union(more), kept).orderBy("dt", "internal_id").collect()
+    assert [(r["internal_id"], r["click_cnt"]) for r in out] == [("g", 5), ("g", 2), ("h", 7)]

@@ -33,7 +33,7 @@ def _split_log(data_dir: str, parts: int) -> tuple[str, list[str]]:
 
 
 def _run(spark, folder, schema, state, ckpt):
-    stream = inc.event_stream(spark, folder, "member_events-*.parquet", schema)
+    stream = inc.event_stream(spark, folder, "member_events-*.parquet", schema, max_files=1)
     jobs.start_behavior_counts(stream, state, ckpt).awaitTermination()
     return jobs.current_counts(spark, state)
 

@@ -5,24 +5,17 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from cartwright.functions.text import bucket_of_tokens
 from cartwright.operators import cluster
 from cartwright.operators import text as tx
 from cartwright.plans import text_jobs
 
 
-def test_bucket_matches_spark_hashing_tf(spark):
-    # Words of every byte length remainder, accents, CJK and the empty token.
-    words = ["", "a", "ab", "abc", "abcd", "abcde", "relprari", "Gro", "é", "ñandú", "药品", "x" * 37]
-    df = spark.createDataFrame([(i, [w]) for i, w in enumerate(words)], "i int, words array<string>")
-    hashed = HashingTF(inputCol="words", outputCol="v", numFeatures=262144).transform(df)
-    expected = {r["i"]: int(r["v"].indices[0]) for r in hashed.collect()}
-    import pandas as pd
-    got = bucket_of_tokens(pd.Series(words)).tolist()
-    assert got == [expected[i] for i in range(len(words))]
+def test_terms_are_counted_per_bucket(spark):
+    df = spark.createDataFrame([(1, ["a", "b", "a", ""]), (2, [])], "text_id long, words array<string>")
+    rows = tx.term_frequencies(df).collect()
+    assert sorted(r["tf"] for r in rows) == [1.0, 1.0, 2.0] and {r["text_id"] for r in rows} == {1}
 
 
 def test_tokens_follow_split_rules(spark):
