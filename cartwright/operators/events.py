@@ -8,7 +8,7 @@ side, so copies collapse before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import trimmed_lower
@@ -91,15 +91,26 @@ def event_rule_flags() -> dict[str, Column]:
     }
 
 
+def redelivered_rows(events: DataFrame) -> DataFrame:
+    """Every copy of an event after its first arrival, whole.
+
+    Ids that occur more than once are found first, so only their rows are sorted.
+    """
+    often = (events.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+             .select(F.col("event_id").alias("_id")))
+    order = Window.partitionBy("event_id").orderBy("ingest_ts", *[c for c in EVENT_COLUMNS if c != "ingest_ts"])
+    return (events.join(often, events["event_id"].eqNullSafe(often["_id"]), "left_semi")
+            .withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") > 1).drop("_nth"))
+
+
 def validate_events(events: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Rows breaking each event rule, one row per rule.
 
     Without a quarantine, row rules are summed per event id and the copies
     counted in the same aggregation: one shuffle by event id with map-side
     combining, then one tiny global sum.  With ``quarantine_path``, failing
-    rows (with their rule names) and redelivered event ids (with their extra
-    copies) are written there and the counts are read back from those tables,
-    so each rule is evaluated once per row.
+    rows (with their rule names) and redelivered rows are written there and the
+    counts are read back from those tables, so each rule is evaluated once per row.
     """
     ev = with_event_time(events)
     flags = event_rule_flags()
@@ -119,14 +130,12 @@ def validate_events(events: DataFrame, quarantine_path: str | None = None) -> Da
                       lambda x: x.isNotNull())
     (ev.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
      .write.mode("errorifexists").parquet(f"{quarantine_path}/rows"))
-    (events.groupBy("event_id").agg((F.count(F.lit(1)) - 1).alias("extra_copies"))
-     .where(F.col("extra_copies") > 0)
-     .write.mode("errorifexists").parquet(f"{quarantine_path}/redelivered"))
+    redelivered_rows(events).write.mode("errorifexists").parquet(f"{quarantine_path}/redelivered")
     rows = spark.read.parquet(f"{quarantine_path}/rows")
     extra = spark.read.parquet(f"{quarantine_path}/redelivered")
     totals = rows.agg(
         *[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in row_checks],
-        extra.agg(F.coalesce(F.sum("extra_copies"), F.lit(0))).scalar().cast("long").alias("redelivered"))
+        extra.agg(F.count(F.lit(1))).scalar().cast("long").alias("redelivered"))
     return totals.selectExpr(f"stack({len(EVENT_CHECKS)}, {stacked}) as (check_name, bad_rows)")
 
 

@@ -85,7 +85,7 @@ def run_nightly(ratings: DataFrame, hot_goods: DataFrame | None, work_dir: str,
     member_records = store.to_records(
         lists, store.MEMBER_NAMESPACE, "member_id",
         F.create_map(F.lit("recommend_result"), F.col("recommend_result")), written_at=stamp)
-    store.publish(member_records, store_root)
+    store.publish(member_records, store_root, namespaces=(store.MEMBER_NAMESPACE,))
     if hot_goods is not None:
         publish_hot_goods(hot_goods, store_root, stamp)
     return lists
@@ -96,7 +96,7 @@ def publish_hot_goods(hot_goods: DataFrame, store_root: str, stamp: dt.datetime
     records = store.to_records(
         hot_goods, store.HOT_GOODS_NAMESPACE, "goods_type",
         store.columns_as_text_map(hot_goods, exclude=["goods_type"]), written_at=stamp)
-    store.publish(records, store_root)
+    store.publish(records, store_root, namespaces=(store.HOT_GOODS_NAMESPACE,))
 
 
 def nightly_from_behavior(behavior: DataFrame, hot_goods: DataFrame, work_dir: str,

@@ -136,3 +136,16 @@ def test_only_one_trailing_carriage_return_is_dropped(spark):
     lines = ["u,i,1,2,3\r", "u,i,1\r,2,3", "u,i,1,2,3\r\r", "\r\r", "u,i"]
     got = split_behavior_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
     assert [r["reason"] for r in got] == [None, "bad_count", "bad_count", "too_few_fields", "too_few_fields"]
+
+
+def test_quarantine_holds_redelivered_rows_whole(spark):
+    """Made-up log: event 1 arrives three times, twice as exact copies; event 2 once."""
+    from cartwright.operators.events import redelivered_rows
+
+    first, later = "TIMESTAMP_NTZ '2026-09-01 10:00:01'", "TIMESTAMP_NTZ '2026-09-01 12:00:00'"
+    rows = ", ".join(f"({i}, 'm', 'G1', 'buy', '2026-09-01 10:00:00', {at}, 'app')"
+                     for i, at in ((1, later), (1, first), (1, first), (2, first)))
+    log = spark.sql(f"SELECT * FROM VALUES {rows} AS t(event_id, member_id, internal_id, action, event_time, ingest_ts, channel)")
+    extra = redelivered_rows(log)
+    assert extra.columns == log.columns
+    assert sorted((r["event_id"], r["ingest_ts"].hour) for r in extra.collect()) == [(1, 10), (1, 12)]

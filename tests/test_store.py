@@ -28,6 +28,14 @@ def test_publish_replaces_only_its_namespace(spark):
                    ("cart_reminder", "cart_reminder:9", "z")}
 
 
+def test_an_empty_result_replaces_its_namespace(spark):
+    root = tempfile.mkdtemp(prefix="store-") + "/s"
+    store.publish(_records(spark, "member_rec", [("1", "a")]).unionByName(
+        _records(spark, "cart_reminder", [("9", "z")])), root)
+    store.publish(_records(spark, "member_rec", []), root, namespaces=("member_rec",))
+    assert [r["record_key"] for r in store.read_store(spark, root).collect()] == ["cart_reminder:9"]
+
+
 @pytest.mark.parametrize("rows", [[("1", "a"), ("1", "b")], [(None, "a")]])
 def test_null_or_repeated_keys_are_rejected_before_writing(spark, rows):
     root = tempfile.mkdtemp(prefix="store-") + "/s"
