@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwright.llm.common import small_or_shuffled, written
+from cartwright.llm.common import BROADCAST_ROWS, small_or_shuffled, written
 from cartwright.sources.tables import read_table
 
 COLUMNS = ("source", "lang", "topic")
@@ -50,7 +50,13 @@ def calibrated_cells(cells: DataFrame, targets: dict[str, dict[str, float]] | No
     ``targets`` gives the share of each value of a column.  A column without targets has its
     own shares, raised to ``power``, so that large values give way to small ones.
     """
-    total = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    total, n_cells = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.count("*")).first()
+
+    def gathered(df: DataFrame) -> DataFrame:
+        """Up to ``BROADCAST_ROWS`` cells in one partition, so that the sweeps need no shuffle."""
+        return df.coalesce(1) if n_cells <= BROADCAST_ROWS else df
+
+    cells = gathered(cells)
     cells = cells.withColumn("all_tokens", F.lit(total).cast("double")).withColumn("weight", F.col("tokens") * keep)
     for column in columns:
         if targets and column in targets:
@@ -61,7 +67,7 @@ def calibrated_cells(cells: DataFrame, targets: dict[str, dict[str, float]] | No
         cells = cells.withColumn(f"target_{column}", wanted)
         own = F.sum("tokens").over(Window.partitionBy(column))
         cells = cells.withColumn(f"part_{column}", F.when(own > 0, F.col("tokens") / own).otherwise(0.0))
-    cells = written(cells, "mix-cells")
+    cells = gathered(written(cells, "mix-cells"))
     sums = cells.agg(*(F.sum(F.col(f"target_{c}") * F.col(f"part_{c}")).alias(c) for c in columns)).first()
     goal = {c: F.col(f"target_{c}") * (keep * total / (sums[c] or 1.0)) for c in columns}
     for _ in range(STEPS):
@@ -69,7 +75,7 @@ def calibrated_cells(cells: DataFrame, targets: dict[str, dict[str, float]] | No
             now = F.sum("weight").over(Window.partitionBy(column))
             scaled = F.when(now > 0, F.col("weight") * goal[column] / now).otherwise(0.0)
             cells = cells.withColumn("weight", F.least(F.col("tokens").cast("double"), scaled))
-        cells = written(cells, "mix-sweep")
+        cells = gathered(written(cells, "mix-sweep"))
         gaps = [F.abs(F.sum("weight").over(Window.partitionBy(c)) - goal[c]) / (keep * total or 1) for c in columns]
         if (cells.select(F.greatest(*gaps).alias("gap")).agg(F.max("gap")).first()[0] or 0) <= TOLERANCE:
             break
