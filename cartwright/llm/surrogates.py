@@ -4,7 +4,8 @@ Detected values are replaced by made-up ones of the same type and format: digits
 a network address stays one, a secret keeps its length and case, and a name after a title
 keeps its gender and script.  A surrogate depends on a secret key and on the value in its
 plain form, so the same person, number or address gets the same one wherever and however it
-is written, and nobody without the key can link them.
+is written, and nobody without the key can link them.  A name that follows a title somewhere
+in a text is replaced in all of that text, also where it stands without one.
 
 Two values could get the same surrogate, or one that is another value of the corpus.  All
 distinct values are checked for that, and those that clash take their next surrogate until
@@ -41,18 +42,25 @@ ENDINGS = {("latin", "f"): "na", ("latin", "m"): "rd", ("cyrillic", "f"): "на"
 SHORTENED = ("Mrs", "Ms", "Sra", "Mr", "Sr")
 _OTHER = "|".join(t for titles in TITLES.values() for t in titles if t not in SHORTENED)
 TITLE = rf"(?:(?:{'|'.join(SHORTENED)})\.?|{_OTHER}) "
-NAME = r"\p{Lu}[\p{L}'-]*\p{Ll}(?![\p{L}\p{N}])"
+NAME = r"\p{Lu}(?:(?!'s(?![\p{L}\p{N}]))[\p{L}'-])*\p{Ll}(?![\p{L}\p{N}])"
+#: Capitalised words of names that identify nobody when they stand alone.
+PARTICLES = ("al", "da", "das", "de", "del", "della", "den", "der", "di", "do", "dos", "du", "el", "la", "las", "le", "les",
+             "los", "the", "van", "von")
 #: What each type looks like; earlier types win.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "name": rf"(?<!\p{{L}}){TITLE}{NAME}(?: {NAME})?",
     "secret": r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[0-9A-Fa-f]{32,64}(?![\p{L}\p{N}])",
-    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
-    "card": r"(?<![\p{L}\p{N}])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\p{L}\p{N}])",
+    "iban": r"(?<![\p{L}\p{N}])(?=(?:[A-Z ]*\d){10})[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\p{N}])",
+    "card": (r"(?<![\p{L}\p{N}])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"
+             r"|3[0689]\d\d[ -]?\d{6}[ -]?\d{4}|4\d{12}|[456]\d{18})(?![\p{L}\p{N}])"),
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\p{N})",
     "international_phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\p{N})",
     "social_security": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
     "address": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\p{N})",
+    "long_address": (r"(?<![\p{L}\p{N}:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+                     r"|(?=(?:[0-9A-Fa-f]*:){2,7}[0-9A-Fa-f]*(?![0-9A-Fa-f:]))(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})*)?"
+                     r"::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})*)?)(?![\p{L}:]|\.?\p{N})"),
 }
 #: A phone number's country code, which surrogates keep.
 COUNTRY_CODE = r"^\+\d{1,3}(?=\D)"
@@ -66,7 +74,7 @@ def type_of(value: Column) -> Column:
     out = out.when(value.rlike(f"^{TITLE}"), "name")
     for kind in ("secret", "iban", "card", "phone", "international_phone", "social_security"):
         out = out.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), kind.replace("international_", ""))
-    return out.otherwise("address")
+    return out.when(value.contains(":"), "long_address").otherwise("address")
 
 
 def plain_parts(value: Column) -> Column:
@@ -85,10 +93,25 @@ def plain_parts(value: Column) -> Column:
     return (F.when(kind == "name", F.when(F.size(words) > 1, F.array(first, family)).otherwise(F.array(family)))
             .when(kind == "email", F.array(part("email", F.lower(value))))
             .when(kind == "address", F.array(part("address", value)))
+            .when(kind == "long_address", F.array(part("long_address", full_address(value))))
             .when(kind == "phone", F.array(part("phone", local)))
             .otherwise(F.array(part(kind, F.lower(digits)))))
 
 
+def full_address(value: Column) -> Column:
+    """An IPv6 address with all its groups and digits."""
+    halves = F.split(value, "::")
+    left, right = (F.filter(F.split(F.coalesce(F.get(halves, F.lit(i)), F.lit("")), ":"), lambda g: g != "") for i in (0, 1))
+    zeros = F.array_repeat(F.lit("0"), F.lit(8) - F.size(left) - F.size(right))
+    return F.array_join(F.transform(F.concat(left, zeros, right), lambda g: F.lpad(F.lower(g), 4, "0")), ":")
+
+
+def made_up_address(digest: Column) -> Column:
+    """An IPv6 address of the range for private networks."""
+    return F.concat(F.lit("fd"), F.substring(digest, 1, 2), *(F.concat(F.lit(":"), F.substring(digest, 4 * i - 1, 4))
+                                                              for i in range(1, 8)))
+
+
 def gender_of(value: Column) -> Column:
     titles = "|".join(t for (_, gender), names in TITLES.items() if gender == "f" for t in names)
     return F.when(value.rlike(rf"^(?:{titles})\.? "), "f").otherwise("m")
@@ -138,6 +161,7 @@ def surrogate(key: str, value: Column, attempt_of) -> Column:
     secret = F.when(value == F.upper(value), F.upper(F.substring(digest, 1, 64))).otherwise(digest).substr(F.lit(1), length)
     return (F.when(kind == "email", email).when(kind == "name", names).when(kind == "secret", secret)
             .when(kind == "address", F.concat_ws(".", *map(octet, range(4))))
+            .when(kind == "long_address", made_up_address(digest))
             .when(kind == "phone", F.concat(F.regexp_extract(value, COUNTRY_CODE, 0),
                                             with_digits(F.regexp_replace(value, COUNTRY_CODE, ""), digest)))
             .otherwise(with_digits(value, digest)))
@@ -155,6 +179,7 @@ def plain_surrogate(key: str, part: Column, attempt: Column) -> Column:
             .when(part["type"] == "first", F.concat(F.substring(part["plain"], 1, 2), F.lower(made_up_word(digest, "latin", 5))))
             .when(part["type"] == "email", F.concat(F.substring(digest, 1, 6), F.substring(digest, 20, 6)))
             .when(part["type"] == "address", octets)
+            .when(part["type"] == "long_address", made_up_address(digest))
             .when(part["type"] == "secret", F.substring(digest, F.lit(1), F.length(part["plain"])))
             .otherwise(with_digits(part["plain"], digest)))
 
@@ -168,6 +193,35 @@ def found_values(text: Column) -> Column:
     return F.when(worth, F.regexp_extract_all(text, F.lit(ANY), 0)).otherwise(F.array().cast("array<string>"))
 
 
+def known_names(found: Column) -> Column:
+    """The words of all titled names among found values, family names first: (is_first, word, part) structs."""
+    def words(value: Column) -> Column:
+        return F.zip_with(F.split(F.regexp_replace(value, f"^{TITLE}", ""), " "), plain_parts(value), lambda word, part: F.struct(
+            (part["type"] == "first").alias("is_first"), word.alias("word"), part.alias("part")))
+    names = F.flatten(F.transform(F.filter(found, lambda v: v.rlike(f"^{TITLE}")), words))
+    return F.array_sort(F.array_distinct(F.filter(names, lambda n: ~F.lower(n["word"]).isin(*PARTICLES))))
+
+
+def any_or_named(names: Column) -> Column:
+    """The pattern of all values and of the given names without a title; of two names the longer one is tried first."""
+    words = F.flatten(F.transform(names, lambda n: F.array(n["word"], F.upper(n["word"]))))
+    return F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(F.sort_array(words, asc=False), "|"),
+                    F.lit(r")(?![\p{L}\p{N}])"))
+
+
+def name_surrogate(key: str, value: Column, part: Column, attempt_of) -> Column:
+    """The made-up word for a name without a title, the same as after one."""
+    digest = keyed_hash(key, part, attempt_of(part))
+
+    def name(script: str) -> Column:
+        ending = F.when(part["plain"].startswith("f "), ENDINGS[script, "f"]).otherwise(ENDINGS[script, "m"])
+        return F.when(part["type"] == "first", F.concat(made_up_word(digest, script, 5), ending)).otherwise(
+            made_up_word(digest, script, 7))
+
+    word = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
+    return F.when(value == F.upper(value), F.upper(word)).otherwise(word)
+
+
 def attempts(parts: DataFrame, key: str) -> DataFrame:
     """The (part, attempt) of all distinct parts whose first surrogate isn't theirs alone."""
     state = written(parts.select("part").distinct().withColumn("attempt", F.lit(0)), "surrogate-parts")
@@ -202,13 +256,23 @@ def replaced(docs: DataFrame, key: str) -> DataFrame:
     exceptions = small_or_shuffled(written(exceptions, "surrogate-exceptions"))
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
     rows = docs.select(others.alias("carried"), "text", found_values(F.col("text")).alias("found"))
+    rows = rows.withColumn("names", known_names(F.col("found")))
     rows = rows.join(exceptions, F.col("carried.doc_id").eqNullSafe(exceptions["doc_id"]), "left")
 
     def attempt_of(part: Column) -> Column:
         return F.coalesce(F.col("attempts")[F.concat_ws("\x1f", part["type"], part["plain"])], F.lit(0))
 
-    new = F.concat(F.transform("found", lambda v: surrogate(key, v, attempt_of)), F.array(F.lit("")))
-    text = F.array_join(F.zip_with(F.split("text", ANY, -1), new, lambda gap, value: F.concat(gap, value)), "")
+    def new(value: Column) -> Column:
+        same = F.filter("names", lambda n: F.lower(n["word"]) == F.lower(value))
+        return F.when(F.size(same) > 0, name_surrogate(key, value, F.get(same, F.lit(0))["part"], attempt_of)).otherwise(
+            surrogate(key, value, attempt_of))
+
+    named, pattern = F.size("names") > 0, any_or_named(F.col("names"))
+    rows = rows.select("carried", "text", "names", "attempts",
+                       F.when(named, F.regexp_extract_all("text", pattern, F.lit(0))).otherwise(F.col("found")).alias("found"),
+                       F.when(named, F.split("text", pattern, -1)).when(F.size("found") > 0, F.split("text", ANY, -1)).alias("gaps"))
+    made_up = F.concat(F.transform("found", new), F.array(F.lit("")))
+    text = F.array_join(F.zip_with("gaps", made_up, lambda gap, value: F.concat(gap, value)), "")
     return rows.select("carried", F.when(F.size("found") > 0, text).otherwise(F.col("text")).alias("text"),
                        F.greatest(F.size("found"), F.lit(0)).alias("n_replaced"))
 
