@@ -4,8 +4,8 @@ Rows are ordered by a key that spreads evenly: a hash of the text, then a hash o
 equal texts lie side by side and a large group of copies can still be cut.  Splitters are
 found without sorting.  Each round counts the exact bytes below evenly spaced candidate keys
 within the ranges that still hold a splitter, and keeps the range around each target, until
-the splitter is within the tolerance or the range is a single key.  Then the rows are dealt
-out once.
+the splitter is within the tolerance or the range is a single key.  Then the whole rows are
+exchanged once and written, each shard to a folder of its own in files of bounded size.
 
 Defined results: a null text has no bytes and the fixed overhead only.  Rows that agree in
 text and id stay together.  Fewer rows than shards leave some shards empty.
@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwright.llm.common import written
+from cartwright.llm.common import small_or_shuffled, written
+from cartwright.session import run_dir
 from cartwright.sources.tables import read_table
 
 ROW_OVERHEAD = 16
 KEY_BITS, PROBE_BITS = 63, 9
-#: Rows of a bucket, the unit in which a shard is dealt out and numbered.
-BUCKET_ROWS = 1_000_000
+#: Bytes of text in a part, the unit in which a shard is dealt out, numbered and written.
+PART_BYTES = 128_000_000
 
 
 def positive_hash(column: Column) -> Column:
@@ -30,13 +31,17 @@ def positive_hash(column: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(column), 1)
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """The two parts of the key and the size of each row, without its text."""
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.select(F.col("doc_id").cast("long"), positive_hash(text).alias("high"),
-                       positive_hash(F.col("doc_id").cast("long")).alias("low"),
-                       (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
-                       F.crc32(text).alias("text_crc32"))
+def text_bytes() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def size_of_row() -> Column:
+    return (F.octet_length(text_bytes()) + ROW_OVERHEAD).cast("long")
+
+
+def key_of_row() -> list[Column]:
+    """The two parts of a row's key."""
+    return [positive_hash(text_bytes()).alias("high"), positive_hash(F.col("doc_id").cast("long")).alias("low")]
 
 
 def splitters(rows: DataFrame, n_parts: int, tolerance: float) -> list[tuple[int, int]]:
@@ -102,26 +107,39 @@ def part_of(cuts: list[tuple[int, int]]) -> Column:
     return F.size(F.filter(keys, lambda k: k <= F.struct(F.col("high"), F.col("low"))))
 
 
-def byte_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001) -> DataFrame:
-    """One row per document: doc_id, size, text_crc32, shard, slot.
+def write_shards(docs: DataFrame, path: str, n_shards: int, tolerance: float = 0.001,
+                 part_bytes: int = PART_BYTES) -> DataFrame:
+    """Write all columns of ``docs`` to ``path``/shard=<number>/part=<number>, and read them back.
 
-    A shard is dealt out in buckets of about ``BUCKET_ROWS``.  Slots are numbered within each
-    bucket and continue from bucket to bucket, so no task sorts a whole shard.
+    ``path`` must not exist yet.  The column ``slot`` numbers the rows of a shard without gaps.
+    Slots are numbered within each part and continue from part to part, so no task sorts a
+    whole shard.  A part has about ``part_bytes`` at most.
     """
-    rows = written(keyed(docs), "shard-keys")
-    n_buckets = 1 + rows.count() // (n_shards * BUCKET_ROWS)
-    cut = rows.select("*", part_of(splitters(rows, n_shards, tolerance)).alias("shard"),
-                      (F.col("low") % n_buckets).alias("bucket"))
-    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = cut.groupBy("shard", "bucket").count().select(
-        "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    order = Window.partitionBy("shard", "bucket").orderBy("high", "low", "doc_id")
-    return (cut.withColumn("nth", F.row_number().over(order) - 1).join(starts, ["shard", "bucket"])
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("nth")).alias("slot")))
+    keys = written(docs.select(*key_of_row(), size_of_row().alias("size")), "shard-keys")
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    shard = part_of(splitters(keys, n_shards, tolerance)).alias("shard")
+    part = F.pmod(F.xxhash64("high", "low"), F.lit(1 + total // (n_shards * part_bytes))).cast("int").alias("part")
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = small_or_shuffled(written(keys.select(shard, part).groupBy("shard", "part").count().select(
+        "shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")), "shard-starts"))
+    order = Window.partitionBy("shard", "part").orderBy("high", "low")
+    rows = (docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *key_of_row())
+            .select("row", "high", "low", shard, part).repartition("shard", "part")
+            .withColumn("nth", F.row_number().over(order) - 1).join(starts, ["shard", "part"])
+            .select("row.*", (F.col("start") + F.col("nth")).alias("slot"), "shard", "part"))
+    rows.write.partitionBy("shard", "part").parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def byte_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001) -> DataFrame:
+    """One row per document as written to its shard: doc_id, size, text_crc32, shard, slot."""
+    rows = write_shards(docs, f"{run_dir(docs.sparkSession, 'shards')}/table", n_shards, tolerance)
+    return rows.select(F.col("doc_id").cast("long"), size_of_row().alias("size"), F.crc32(text_bytes()).alias("text_crc32"),
+                       "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document goes when all documents are put into 40 shards of near-equal bytes."""
+    """All documents written to 40 shards of near-equal bytes: where each went, with a digest of its text."""
     found = byte_shards(read_table(spark, data_dir, "documents"), 40)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
