@@ -35,6 +35,7 @@ from cartwright.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 #: Two sets at a similarity of 0.85 agree on fewer than 16 of 32 coordinates about once in two million.
+#: At 0.8 that holds for fewer than 13.
 N_HASHES, MIN_MATCHES = 32, 16
 MARK_BITS = 2048
 
@@ -252,7 +253,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = SHINGLE_WOR
                         F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash", "component")
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = 85, width: int = SHINGLE_WORDS,
+                            min_matches: int = MIN_MATCHES) -> DataFrame:
     """One row of each group of near copies, with all columns of ``docs``.
 
     Texts without words stay, apart from rows that repeat both id and text.
@@ -260,7 +262,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     alone = F.struct("doc_id", "text_hash")
     group = F.when(F.col("n_shingles") == 0, F.xxhash64(alone).cast("string").cast("binary")).otherwise(F.col("component"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
-    chosen = (near_duplicates(docs).groupBy(group.alias("component")).agg(first)
+    chosen = (near_duplicates(docs, percent, width, min_matches=min_matches).groupBy(group.alias("component")).agg(first)
               .select(F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash")))
     chosen = small_or_shuffled(written(chosen, "dedup-chosen"))
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))

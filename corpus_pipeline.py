@@ -22,8 +22,8 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_dedup.without_near_duplicates(docs)
+    """One document of each group of near copies, at a similarity of 0.8 over 5-word shingles."""
+    return near_dedup.without_near_duplicates(docs, percent=80, width=5, min_matches=13)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
