@@ -11,6 +11,7 @@ judged alike.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,9 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm.common import split_words, text_array
+from cartwright.llm.common import split_words, text_array, written
 from cartwright.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 MEASUREMENTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
                 "n_upper_words", "n_marked_words")
 SYMBOLS = b"#*$%&|<>"
@@ -135,8 +138,14 @@ def ablations(kept_ledger: DataFrame, policy: int) -> DataFrame:
 
 
 def passing_documents(docs: DataFrame, policy: int = CURRENT_POLICY) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that fail none of the policy's rules."""
-    return ledger(docs, *docs.columns).where(passes(policy)).select("carried.*")
+    """The rows of ``docs``, with all their columns, that fail none of the policy's rules.
+
+    The ledger is written once.  What each rule rejects is counted on it and logged.
+    """
+    rows = written(ledger(docs, *docs.columns), "quality-ledger")
+    for r in ablations(rows, policy).orderBy("rule").collect():
+        log.info("rule %s: %d documents fail it, %d fail only it", r.rule, r.n_failed, r.n_only_this_rule)
+    return rows.where(passes(policy)).select("carried.*")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
