@@ -68,6 +68,11 @@ ANY = "|".join(p.replace(r"([ -]?)", r"(?<gap>[ -]?)").replace(r"\1", r"\k<gap>"
 MAX_ROUNDS = 20
 
 
+def let(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, so that the expression stays small."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def type_of(value: Column) -> Column:
     """The type of a found value."""
     out = F.when(value.contains("@"), "email")
@@ -82,7 +87,6 @@ def plain_parts(value: Column) -> Column:
 
     A name has a family name, and before it perhaps a first name with its gender.
     """
-    kind = type_of(value)
     part = lambda name, plain: F.struct(F.lit(name).alias("type") if isinstance(name, str) else name.alias("type"),
                                         plain.alias("plain"))
     words = F.split(F.regexp_replace(value, f"^{TITLE}", ""), " ")
@@ -90,12 +94,13 @@ def plain_parts(value: Column) -> Column:
     first = part("first", F.concat(gender_of(value), F.lit(" "), F.lower(words[0])))
     digits = F.regexp_replace(value, r"[^\p{L}\p{N}]", "")
     local = F.regexp_replace(F.regexp_replace(value, COUNTRY_CODE, ""), r"\D", "")
-    return (F.when(kind == "name", F.when(F.size(words) > 1, F.array(first, family)).otherwise(F.array(family)))
+    return let(type_of(value), lambda kind: (
+            F.when(kind == "name", F.when(F.size(words) > 1, F.array(first, family)).otherwise(F.array(family)))
             .when(kind == "email", F.array(part("email", F.lower(value))))
             .when(kind == "address", F.array(part("address", value)))
             .when(kind == "long_address", F.array(part("long_address", full_address(value))))
             .when(kind == "phone", F.array(part("phone", local)))
-            .otherwise(F.array(part(kind, F.lower(digits)))))
+            .otherwise(F.array(part(kind, F.lower(digits))))))
 
 
 def full_address(value: Column) -> Column:
@@ -143,17 +148,21 @@ def with_digits(value: Column, digest: Column) -> Column:
 
 def surrogate(key: str, value: Column, attempt_of) -> Column:
     """The made-up value for a found one; ``attempt_of`` gives the attempt for a (type, plain) part."""
-    kind, parts = type_of(value), plain_parts(value)
-    last, first = F.element_at(parts, -1), parts[0]
-    digest = keyed_hash(key, last, attempt_of(last))
+    hashed = lambda part: keyed_hash(key, part, attempt_of(part))
+    return let(F.struct(type_of(value).alias("kind"), F.transform(plain_parts(value), hashed).alias("digests")),
+               lambda known: in_format(value, known["kind"], known["digests"]))
+
+
+def in_format(value: Column, kind: Column, digests: Column) -> Column:
+    """The made-up value that the hashes of a value's parts stand for."""
+    digest, given = F.element_at(digests, -1), digests[0]
     octet = lambda i: (F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string")
     title = F.regexp_extract(value, f"^{TITLE}", 0)
-    given = keyed_hash(key, first, attempt_of(first))
 
     def name(script: str) -> Column:
         ending = F.when(gender_of(value) == "f", ENDINGS[script, "f"]).otherwise(ENDINGS[script, "m"])
         before = F.concat(made_up_word(given, script, 5), ending, F.lit(" "))
-        return F.concat(title, F.when(F.size(parts) > 1, before).otherwise(""), made_up_word(digest, script, 7))
+        return F.concat(title, F.when(F.size(digests) > 1, before).otherwise(""), made_up_word(digest, script, 7))
 
     names = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
     email = F.concat(F.lower(made_up_word(digest, "latin", 6)), F.lit("."), F.substring(digest, 20, 6), F.lit("@example.org"))
@@ -172,7 +181,10 @@ def plain_surrogate(key: str, part: Column, attempt: Column) -> Column:
 
     Names, e-mail and network addresses are compared by the digits of the hash that they show.
     """
-    digest = keyed_hash(key, part, attempt)
+    return let(keyed_hash(key, part, attempt), lambda digest: plain_form(part, digest))
+
+
+def plain_form(part: Column, digest: Column) -> Column:
     octets = F.concat_ws(".", *((F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string")
                                 for i in range(4)))
     return (F.when(part["type"] == "family", F.lower(made_up_word(digest, "latin", 7)))
@@ -211,15 +223,17 @@ def any_or_named(names: Column) -> Column:
 
 def name_surrogate(key: str, value: Column, part: Column, attempt_of) -> Column:
     """The made-up word for a name without a title, the same as after one."""
-    digest = keyed_hash(key, part, attempt_of(part))
+    return let(keyed_hash(key, part, attempt_of(part)), lambda digest: name_in_format(value, part, digest))
+
 
+def name_in_format(value: Column, part: Column, digest: Column) -> Column:
     def name(script: str) -> Column:
         ending = F.when(part["plain"].startswith("f "), ENDINGS[script, "f"]).otherwise(ENDINGS[script, "m"])
         return F.when(part["type"] == "first", F.concat(made_up_word(digest, script, 5), ending)).otherwise(
             made_up_word(digest, script, 7))
 
     word = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
-    return F.when(value == F.upper(value), F.upper(word)).otherwise(word)
+    return let(word, lambda w: F.when(value == F.upper(value), F.upper(w)).otherwise(w))
 
 
 def attempts(parts: DataFrame, key: str) -> DataFrame:
@@ -263,9 +277,9 @@ def replaced(docs: DataFrame, key: str) -> DataFrame:
         return F.coalesce(F.col("attempts")[F.concat_ws("\x1f", part["type"], part["plain"])], F.lit(0))
 
     def new(value: Column) -> Column:
-        same = F.filter("names", lambda n: F.lower(n["word"]) == F.lower(value))
-        return F.when(F.size(same) > 0, name_surrogate(key, value, F.get(same, F.lit(0))["part"], attempt_of)).otherwise(
-            surrogate(key, value, attempt_of))
+        same = F.get(F.filter("names", lambda n: F.lower(n["word"]) == F.lower(value)), F.lit(0))["part"]
+        return let(same, lambda part: F.when(part.isNotNull(), name_surrogate(key, value, part, attempt_of)).otherwise(
+            surrogate(key, value, attempt_of)))
 
     named, pattern = F.size("names") > 0, any_or_named(F.col("names"))
     rows = rows.select("carried", "text", "names", "attempts",
