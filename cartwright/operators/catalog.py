@@ -8,7 +8,7 @@ otherwise, with adaptive skew handling for a hot goods id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import trimmed_lower
@@ -68,6 +68,12 @@ def orphan_goods(behavior: DataFrame, goods: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("rows"), F.count("member_id").alias("members"))
 
 
+def listed_ids(goods_list: Column) -> Column:
+    """The ids of a comma-joined list in order: trimmed, not empty, each at its first place.  Null stays null."""
+    pieces = F.transform(F.split(goods_list, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    return F.array_distinct(F.filter(pieces, lambda x: x != ""))
+
+
 def hot_goods_entries(hot_goods: DataFrame) -> DataFrame:
     """One row per category and listed goods, in list order.
 
@@ -75,11 +81,9 @@ def hot_goods_entries(hot_goods: DataFrame) -> DataFrame:
     repeated id kept at its first position, all with array functions inside
     the row: no shuffle.
     """
-    pieces = F.transform(F.split("goods_list", ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
-    kept = F.array_distinct(F.filter(pieces, lambda x: x != ""))
     return hot_goods.select(
         "goods_type", F.col("list_size").alias("listed_size"),
-        F.posexplode(kept).alias("pos", "internal_id"),
+        F.posexplode(listed_ids(F.col("goods_list"))).alias("pos", "internal_id"),
     ).select("goods_type", (F.col("pos") + 1).cast("int").alias("position"),
              "internal_id", "listed_size")
 

@@ -23,15 +23,19 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     """One row per event id: the copy with the earliest ``ingest_ts``, all columns as stored.
 
     Copies arriving at the same instant are decided by the rest of the row
-    (smallest values first, nulls first), so the choice is repeatable.
+    (smallest values first, nulls last), so the choice is repeatable.
     """
     others = [c for c in EVENT_COLUMNS if c != "event_id"]
-    rest = [c for c in others if c != "ingest_ts"]
-    first = events.groupBy("event_id").agg(
-        F.min(F.struct("ingest_ts", *rest)).alias("_f"))
+    first = events.groupBy("event_id").agg(F.min(arrival_order()).alias("_f"))
     return first.select("event_id", *[F.col(f"_f.{c}").alias(c) for c in others])
 
 
+def arrival_order() -> Column:
+    """A struct of an event's columns that is least for its first arrival."""
+    rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingest_ts")]
+    return F.struct("ingest_ts", *(x for c in rest for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))
+
+
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add ``event_ts``: the event-time text read strictly, null when it does not parse."""
     return events.withColumn("event_ts", parse_event_time(F.col("event_time")))
@@ -63,6 +67,27 @@ def events_to_behavior(events: DataFrame) -> DataFrame:
     return daily.select("member_id", "internal_id", "click_cnt", "cart_cnt", "buy_cnt", "dt")
 
 
+def left_in_cart(events: DataFrame, goods: DataFrame) -> DataFrame:
+    """Per member, the goods carted and not bought since that are on sale, latest first.
+
+    Columns: ``member_id``, ``cart_goods`` (comma-joined ids), ``goods_count`` and ``last_cart_at``.
+    """
+    ev = with_event_time(with_action(first_arrivals(events))).where(
+        F.col("event_ts").isNotNull() & F.col("internal_id").isNotNull() & (F.col("member_id") != GUEST_MEMBER))
+
+    def latest(action: str) -> Column:
+        return F.max(F.when(F.col("action") == action, F.col("event_ts")))
+
+    pairs = ev.groupBy("member_id", "internal_id").agg(latest("cart").alias("carted"), latest("buy").alias("bought"))
+    open_carts = pairs.where(F.col("carted").isNotNull() & (F.col("bought").isNull() | (F.col("bought") < F.col("carted"))))
+    listed = open_carts.join(goods.where(F.col("status") == "on_sale").select("internal_id"), "internal_id", "left_semi")
+    age = F.timestamp_diff("MICROSECOND", F.col("carted"), F.lit("9999-12-31").cast("timestamp_ntz")).alias("age")
+    per_member = listed.groupBy("member_id").agg(
+        F.array_sort(F.collect_list(F.struct(age, "internal_id"))).alias("cart"), F.max("carted").alias("last_cart_at"))
+    return per_member.select("member_id", F.array_join("cart.internal_id", ",").alias("cart_goods"),
+                             F.size("cart").cast("long").alias("goods_count"), "last_cart_at")
+
+
 def write_behavior_days(daily: DataFrame, path: str) -> None:
     """Write daily counts partitioned by ``dt``, replacing only the days being rewritten."""
     (daily.sortWithinPartitions("dt").write.mode("overwrite")
@@ -98,7 +123,7 @@ def redelivered_rows(events: DataFrame) -> DataFrame:
     """
     often = (events.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
              .select(F.col("event_id").alias("_id")))
-    order = Window.partitionBy("event_id").orderBy("ingest_ts", *[c for c in EVENT_COLUMNS if c != "ingest_ts"])
+    order = Window.partitionBy("event_id").orderBy(arrival_order())
     return (events.join(often, events["event_id"].eqNullSafe(often["_id"]), "left_semi")
             .withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") > 1).drop("_nth"))
 
@@ -130,7 +155,8 @@ def validate_events(events: DataFrame, quarantine_path: str | None = None) -> Da
                       lambda x: x.isNotNull())
     (ev.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
      .write.mode("errorifexists").parquet(f"{quarantine_path}/rows"))
-    redelivered_rows(events).write.mode("errorifexists").parquet(f"{quarantine_path}/redelivered")
+    (redelivered_rows(events).withColumn("failed_checks", F.array(F.lit("redelivered")))
+     .write.mode("errorifexists").parquet(f"{quarantine_path}/redelivered"))
     rows = spark.read.parquet(f"{quarantine_path}/rows")
     extra = spark.read.parquet(f"{quarantine_path}/redelivered")
     totals = rows.agg(

@@ -37,8 +37,8 @@ _EVENT_TS = (r"CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:
              r"THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END")
 _ACTION = r"lower(regexp_replace(action, '^\s+|\s+$', '', 'g'))"
 _FIRST = ("(SELECT * FROM member_events QUALIFY row_number() OVER "
-          "(PARTITION BY event_id ORDER BY ingest_ts, member_id NULLS FIRST, internal_id NULLS FIRST, "
-          "action NULLS FIRST, event_time NULLS FIRST, channel NULLS FIRST) = 1)")
+          "(PARTITION BY event_id ORDER BY ingest_ts, member_id NULLS LAST, internal_id NULLS LAST, "
+          "action NULLS LAST, event_time NULLS LAST, channel NULLS LAST) = 1)")
 _DAY_TYPES = """cal AS (SELECT day, bool_or(kind = 'holiday') AS h, bool_or(kind = 'workday') AS w
              FROM work_calendar GROUP BY day)"""
 

@@ -141,8 +141,8 @@ def stream_daily_buys(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- SQL statements for DuckDB: the final state once the whole log has streamed -------
 
 _FIRST = ("(SELECT * FROM member_events QUALIFY row_number() OVER "
-          "(PARTITION BY event_id ORDER BY ingest_ts, member_id NULLS FIRST, internal_id NULLS FIRST, "
-          "action NULLS FIRST, event_time NULLS FIRST, channel NULLS FIRST) = 1)")
+          "(PARTITION BY event_id ORDER BY ingest_ts, member_id NULLS LAST, internal_id NULLS LAST, "
+          "action NULLS LAST, event_time NULLS LAST, channel NULLS LAST) = 1)")
 
 RUNNING_BEHAVIOR_COUNTS_SQL = rf"""
 WITH e AS (SELECT member_id, internal_id, lower(regexp_replace(action, '^\s+|\s+$', '', 'g')) AS action,

@@ -79,10 +79,9 @@ def test_no_python_in_relational_plans(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
 
 
-def test_term_hash_is_the_only_python_step(spark, sf001):
+def test_terms_are_hashed_without_python(spark, sf001):
     plan = _plan(text_jobs.term_frequencies(spark, sf001))
-    assert "BatchEvalPython" not in plan
-    assert plan.count("ArrowEvalPython") == 1
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_scans_are_pruned_and_filtered(spark, sf001):
@@ -90,6 +89,9 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartialWindowGroupLimit" in plan.replace(" ", "") or "WindowGroupLimit" in plan
-    scan = event_jobs.ingest_delay_by_day(spark, sf001)
-    text = scan._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<event_id:bigint" in text or "event_id" in text
+    text = _plan(event_jobs.dedupe_events(spark, sf001).select("event_id", "ingest_ts"))
+    assert "ReadSchema: struct<event_id:bigint,member_id:string" in text  # ties need the whole row
+    text = _plan(behavior_jobs.rating_cutoff_counts(spark, sf001))
+    schema = text[text.index("ReadSchema: "):].split("\n")[0]
+    assert "click_cnt" in schema and "load_ts" not in schema and "member_id" not in schema
+    assert "IsNotNull(click_cnt)" in text

@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartwright.sources import store
@@ -60,7 +61,7 @@ def test_live_records_apply_latest_write_and_ttl(spark):
 
 def test_csv_export_refuses_existing_folder(spark):
     path = tempfile.mkdtemp(prefix="csv-")
-    with pytest.raises(Exception):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         store.export_csv(spark.range(3), path)
 
 
@@ -74,3 +75,64 @@ def test_daily_table_rewrite_replaces_only_its_days(spark):
     write_behavior_days(spark.createDataFrame([("m", "g", 5, 1, 0, "2026-09-02")], schema), path)
     got = sorted((r["dt"], r["click_cnt"]) for r in spark.read.schema(schema).parquet(path).collect())
     assert got == [("2026-09-01", 1), ("2026-09-02", 5)]
+
+
+@pytest.mark.parametrize("format_name", ["orc", "json", "parquet"])
+def test_a_table_survives_publishing_and_its_neighbours_too(spark, format_name):
+    schema = "internal_id string, name string, price double, rx boolean, seen timestamp_ntz, n int"
+    rows = [("G 1:x", "", 0.1 + 0.2, True, dt.datetime(2026, 1, 2, 3, 4, 5, 678901), 3), ("G2", None, None, None, None, None),
+            ("g3", " Tab\tünï\n", 1e-17, False, dt.datetime(1999, 12, 31), -1)]
+    goods = spark.createDataFrame(rows, schema)
+    root = tempfile.mkdtemp(prefix="store-") + "/s"
+    store.publish_table(goods.limit(1), "other", "internal_id", root, format_name)
+    store.publish_table(goods.union(goods.limit(1).replace("G 1:x", "old")), "goods", "internal_id", root, format_name)
+    store.publish_table(goods, "goods", "internal_id", root, format_name)
+
+    def read(namespace, **kwargs):
+        return store.read_table_records(spark, root, namespace, goods.schema, "internal_id", format_name, **kwargs)
+
+    assert sorted(map(tuple, read("goods").collect()), key=str) == sorted(rows, key=str)
+    assert read("other").count() == 1
+    assert [r["internal_id"] for r in read("goods", key_pattern="goods:g*").collect()] == ["g3"]
+    store.publish_table(goods.limit(0), "goods", "internal_id", root, format_name)
+    assert read("goods").count() == 0 and read("other").count() == 1
+
+
+def test_two_namespaces_of_records_as_orc(spark):
+    root = tempfile.mkdtemp(prefix="store-") + "/s"
+    store.publish(_records(spark, "other", [("9", "z")]), root, "orc")
+    store.publish(_records(spark, "member_rec", [("1", "a")]), root, "orc")
+    got = {r["record_key"] for r in store.read_store(spark, root, "orc").collect()}
+    assert got == {"other:9", "member_rec:1"}
+
+
+def test_a_connector_needs_the_names_of_its_namespaces(spark):
+    with pytest.raises(ValueError, match="namespaces"):
+        store.publish(_records(spark, "member_rec", [("1", "a")]), "", "some.connector")
+
+
+def test_repairing_twice_changes_nothing(spark, sf001):
+    from cartwright.plans import store_jobs
+    from cartwright.sources.tables import read_table
+
+    goods, hot = read_table(spark, sf001, "goods"), read_table(spark, sf001, "hot_goods")
+    work = tempfile.mkdtemp(prefix="repair-")
+    store.load_dump(read_table(spark, sf001, "published_records"), f"{work}/store")
+    others = F.col("namespace") != "member_rec"
+    before = sorted(map(tuple, store.read_store(spark, f"{work}/store").where(others).collect()), key=str)
+    first = store_jobs.repair_store(spark, f"{work}/store", goods, hot, AT, f"{work}/one")
+    assert first.where("removed > 0").count() > 0
+    second = store_jobs.repair_store(spark, f"{work}/store", goods, hot, AT, f"{work}/two")
+    assert second.where("removed > 0 or added > 0").count() == 0
+    assert second.select(*first.columns[:-2]).exceptAll(first.select(*first.columns[:-2])).count() == 0
+    after = sorted(map(tuple, store.read_store(spark, f"{work}/store").where(others).collect()), key=str)
+    assert after == before
+
+
+def test_csv_export_keeps_nulls_commas_and_quotes(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/t"
+    rows = [("a,b", 1, None), ('say "hi"', None, "x"), (None, 3, " y ")]
+    df = spark.createDataFrame(rows, "a string, b int, c string")
+    store.export_csv(df, path)
+    back = spark.read.schema(df.schema).option("escape", "\\").csv(path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)

@@ -97,8 +97,8 @@ def test_daily_buys_send_late_events_aside(spark, data_root):
     src = os.path.join(data_dir, "member_events.parquet")
     expected = con.sql(rf"""
         WITH f AS (SELECT * FROM read_parquet('{src}') QUALIFY row_number() OVER
-                   (PARTITION BY event_id ORDER BY ingest_ts, member_id NULLS FIRST, internal_id NULLS FIRST,
-                    action NULLS FIRST, event_time NULLS FIRST, channel NULLS FIRST) = 1),
+                   (PARTITION BY event_id ORDER BY ingest_ts, member_id NULLS LAST, internal_id NULLS LAST,
+                    action NULLS LAST, event_time NULLS LAST, channel NULLS LAST) = 1),
         e AS (SELECT *, CASE WHEN regexp_full_match(event_time, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
                              THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END AS ets FROM f)
         SELECT count(*) FROM e WHERE lower(trim(action)) = 'buy' AND internal_id IS NOT NULL
