@@ -1,68 +1,90 @@
 """Streaming jobs: running behaviour counts and closed daily buy counts.
 
-Both read ``member_events`` as a stream and keep their results in kept tables
-that each micro-batch updates exactly once (see ``incremental``).
+Both read the event log as a stream.  Spark's state store remembers the events seen, and each
+micro-batch adds its results to kept tables exactly once (see ``incremental``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwright.operators.events import ACTIONS, with_event_time
-from cartwright.functions.text import trimmed_lower
 from cartwright.functions.timefmt import wall_clock_literal
+from cartwright.operators.events import ACTIONS, counted_actions, with_event_time
 from cartwright.session import run_dir
 from cartwright.streaming import incremental as inc
 
 COUNT_KEY = ["member_id", "internal_id"]
+COUNTS_SCHEMA = ("member_id string, internal_id string, click_cnt bigint, cart_cnt bigint, buy_cnt bigint, "
+                 "last_ingest_ts timestamp_ntz")
 LATENESS = dt.timedelta(days=2)
+BUYS_SCHEMA = "day date, internal_id string, buys bigint, buyers bigint"
+
+
+def _start(events: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = (inc.first_arrivals_stream(events).writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 # --- running behaviour counts ---------------------------------------------------------
 
-def merge_behavior_counts(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Add one micro-batch's newly seen events to the running counts."""
-    spark = batch.sparkSession
-    fresh = inc.new_first_arrivals(batch, batch_id, f"{state_dir}/seen")
-    counted = (fresh.withColumn("action", trimmed_lower(F.col("action")))
-               .where(F.col("action").isin(ACTIONS) & F.col("member_id").isNotNull()
-                      & F.col("internal_id").isNotNull()))
-    delta = counted.groupBy(*COUNT_KEY).agg(
-        *[F.count_if(F.col("action") == a).alias(f"{a}_cnt") for a in ACTIONS],
-        F.max("ingest_ts").alias("last_ingest_ts"))
-    table = f"{state_dir}/counts"
-    prev = inc.committed_version(spark, table, before=batch_id)
-    merged = delta
-    if prev is not None:
-        merged = inc.read_version(spark, table, prev).unionByName(delta).groupBy(*COUNT_KEY).agg(
-            *[F.sum(f"{a}_cnt").alias(f"{a}_cnt") for a in ACTIONS],
-            F.max("last_ingest_ts").alias("last_ingest_ts"))
-    inc.write_version(merged, table, batch_id)
-
-
-def start_behavior_counts(events: DataFrame, state_dir: str, checkpoint: str,
+def sum_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*COUNT_KEY).agg(*(F.sum(f"{a}_cnt").alias(f"{a}_cnt") for a in ACTIONS),
+                                        F.max("last_ingest_ts").alias("last_ingest_ts"))
+
+
+def add_behavior_counts(batch: DataFrame, batch_id: int, kept_dir: str) -> None:
+    """Add what one micro-batch's new events change to the kept counts."""
+    counted = counted_actions(inc.new_events(batch)).where("member_id is not null and internal_id is not null")
+    changes = counted.groupBy(*COUNT_KEY).agg(
+        *(F.count_if(F.col("action") == a).alias(f"{a}_cnt") for a in ACTIONS), F.max("ingest_ts").alias("last_ingest_ts"))
+    inc.write_batch(changes, f"{kept_dir}/changes", batch_id)
+
+
+def start_behavior_counts(events: DataFrame, kept_dir: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Start the running-count stream over a streaming event DataFrame."""
-    writer = (events.writeStream
-              .foreachBatch(lambda df, bid: merge_behavior_counts(df, bid, state_dir))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Start the running-count stream; started again with both folders, it goes on where it stopped."""
+    return _start(events, lambda df, batch_id: add_behavior_counts(df, batch_id, kept_dir), checkpoint, available_now)
+
+
+def _counts_and_changes(spark: SparkSession, kept_dir: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """The last folded counts, and the changes of later micro-batches."""
+    changes, folds = inc.read_or_none(spark, f"{kept_dir}/changes"), inc.read_or_none(spark, f"{kept_dir}/folds")
+    if folds is None or changes is None:
+        return None, changes
+    last = folds.orderBy(F.desc("up_to")).first()
+    return spark.read.parquet(last["path"]), changes.where(F.col("batch_id") > last["up_to"])
+
 
+def current_counts(spark: SparkSession, kept_dir: str) -> DataFrame:
+    """The running counts: ``(member_id, internal_id, click_cnt, cart_cnt, buy_cnt, last_ingest_ts)``."""
+    names = [*COUNT_KEY, *(f"{a}_cnt" for a in ACTIONS), "last_ingest_ts"]
+    counts, changes = _counts_and_changes(spark, kept_dir)
+    if changes is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    changes = changes.select(*names)
+    return sum_counts(changes if counts is None else counts.select(*names).union(changes)).select(*names)
 
-def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    table = f"{state_dir}/counts"
-    version = inc.committed_version(spark, table)
-    if version is None:
-        return spark.createDataFrame(
-            [], "member_id string, internal_id string, click_cnt bigint, cart_cnt bigint, "
-                "buy_cnt bigint, last_ingest_ts timestamp_ntz")
-    return inc.read_version(spark, table, version).select(
-        *COUNT_KEY, "click_cnt", "cart_cnt", "buy_cnt", "last_ingest_ts")
+
+def fold_counts(spark: SparkSession, kept_dir: str) -> None:
+    """Sum the changes so far into one table, so that readers needn't go through all micro-batches.
+
+    Run it now and then between micro-batches.  The last batch is left out, as a stop may replay it.
+    """
+    _, changes = _counts_and_changes(spark, kept_dir)
+    up_to = None if changes is None else changes.agg(F.max("batch_id") - 1).first()[0]
+    if up_to is None or changes.where(F.col("batch_id") <= up_to).isEmpty():
+        return
+    counts, changes = _counts_and_changes(spark, kept_dir)
+    changes = changes.where(F.col("batch_id") <= up_to).drop("batch_id")
+    path = run_dir(spark, "folded-counts")
+    sum_counts(changes if counts is None else counts.unionByName(changes)).write.parquet(path)
+    spark.createDataFrame([(up_to, path)], "up_to long, path string").write.mode("append").parquet(f"{kept_dir}/folds")
 
 
 def stream_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,72 +92,89 @@ def stream_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "stream_behavior_counts")
     schema = spark.read.parquet(f"{data_dir}/member_events.parquet").schema
     stream = inc.event_stream(spark, data_dir, "member_events.parquet", schema)
-    start_behavior_counts(stream, f"{work}/state", f"{work}/checkpoint").awaitTermination()
-    return current_counts(spark, f"{work}/state")
+    start_behavior_counts(stream, f"{work}/kept", f"{work}/checkpoint").awaitTermination()
+    return current_counts(spark, f"{work}/kept")
 
 
 # --- daily buys, closed after a lateness allowance ------------------------------------
 
-def merge_daily_buys(batch: DataFrame, batch_id: int, state_dir: str,
-                     lateness: dt.timedelta = LATENESS) -> None:
-    """Stage on-time buys of new events, send late ones aside, and close finished days.
+def latest_arrival(spark: SparkSession, kept_dir: str, up_to: int) -> dt.datetime | None:
+    """The latest ``ingest_ts`` of all micro-batches up to one; there is one small row for each."""
+    arrivals = inc.read_or_none(spark, f"{kept_dir}/arrivals")
+    return None if arrivals is None else arrivals.where(F.col("batch_id") <= up_to).agg(F.max("ingest_ts")).first()[0]
+
+
+def add_daily_buys(batch: DataFrame, batch_id: int, kept_dir: str, lateness: dt.timedelta = LATENESS) -> None:
+    """Keep on-time buys of new events by day, send late ones aside, and close finished days.
 
-    A day closes once the latest arrival seen passes the day's end plus the
-    lateness allowance; its counts are then appended to the output, once.
+    A day closes once the latest arrival passes the day's end plus the lateness allowance.  Its counts are
+    then appended to the output, once.  A buy that comes after its day has closed is late too, whatever
+    its own delay.
     """
     spark = batch.sparkSession
-    fresh = with_event_time(inc.new_first_arrivals(batch, batch_id, f"{state_dir}/seen"))
-    buys = fresh.where((trimmed_lower(F.col("action")) == "buy") & F.col("internal_id").isNotNull()
-                       & F.col("event_ts").isNotNull())
-    allowance = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
-    late = F.col("ingest_ts") > F.col("event_ts") + allowance
-    (buys.where(late).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{state_dir}/late_events"))
-    (buys.where(~late).select("internal_id", "member_id", F.to_date("event_ts").alias("day"),
-                              F.lit(batch_id).alias("batch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{state_dir}/staged"))
-
-    arrived = inc._read_or_none(spark, f"{state_dir}/seen")
-    horizon = arrived.where(F.col("batch_id") <= batch_id).agg(F.max("ingest_ts")).first()[0]
-    if horizon is not None:
-        close_days(spark, state_dir, batch_id, horizon - lateness)
-
-
-def close_days(spark: SparkSession, state_dir: str, batch_id: int, until: dt.datetime | None) -> None:
-    """Append counts of every staged day ending before ``until`` (all days if None) not yet closed."""
-    staged = inc._read_or_none(spark, f"{state_dir}/staged")
-    if staged is None:  # no on-time buy so far
+    before = latest_arrival(spark, kept_dir, batch_id - 1)
+    fresh = with_event_time(counted_actions(inc.new_events(batch))).persist()
+    inc.write_batch(fresh.agg(F.max("ingest_ts").alias("ingest_ts")), f"{kept_dir}/arrivals", batch_id)
+    buys = fresh.where("action = 'buy' and internal_id is not null and event_ts is not null").withColumn(
+        "day", F.to_date("event_ts"))
+    late = F.col("ingest_ts") > F.col("event_ts") + F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
+    if before is not None:
+        late = late | _ended(before - lateness)
+    inc.write_batch(buys.where(late), f"{kept_dir}/late_events", batch_id)
+    inc.write_batch(buys.where(~late).select("day", "internal_id", "member_id"), f"{kept_dir}/open_buys", batch_id, "day")
+    fresh.unpersist()
+    now = latest_arrival(spark, kept_dir, batch_id)
+    if now is not None:
+        close_days(spark, kept_dir, batch_id, None if before is None else before - lateness, now - lateness)
+
+
+def _ended(moment: dt.datetime):
+    """Whether a row's ``day`` had ended at ``moment``."""
+    return F.col("day") < F.to_date(wall_clock_literal(moment))
+
+
+def close_days(spark: SparkSession, kept_dir: str, batch_id: int, after: dt.datetime | None, until: dt.datetime | None) -> None:
+    """Append the counts of the days that ended between two moments; None is the start and the end of time."""
+    buys = inc.read_or_none(spark, f"{kept_dir}/open_buys")
+    if buys is None:  # no buy on time so far
         return
-    staged = staged.where(F.col("batch_id") <= batch_id)
-    closed = inc._read_or_none(spark, f"{state_dir}/daily_buys")
-    if closed is not None:
-        done = closed.where(F.col("closed_by") < batch_id).select("day").distinct()
-        staged = staged.join(done, "day", "left_anti")
+    buys = buys.where(F.col("batch_id") <= batch_id)
+    if after is not None:
+        buys = buys.where(~_ended(after))
     if until is not None:
-        day_end = F.timestamp_add("DAY", F.lit(1), F.col("day").cast("timestamp_ntz"))
-        staged = staged.where(day_end <= wall_clock_literal(until))
-    out = staged.groupBy("day", "internal_id").agg(
-        F.count(F.lit(1)).alias("buys"), F.countDistinct("member_id").alias("buyers"))
-    (out.withColumn("closed_by", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("closed_by").parquet(f"{state_dir}/daily_buys"))
+        buys = buys.where(_ended(until))
+    inc.write_batch(buys.groupBy("day", "internal_id").agg(
+        F.count(F.lit(1)).alias("buys"), F.countDistinct("member_id").alias("buyers")), f"{kept_dir}/daily_buys", batch_id)
+
+
+def start_daily_buys(events: DataFrame, kept_dir: str, checkpoint: str, available_now: bool = True,
+                     lateness: dt.timedelta = LATENESS) -> StreamingQuery:
+    """Start the daily-buys stream; started again with both folders, it goes on where it stopped."""
+    return _start(events, lambda df, batch_id: add_daily_buys(df, batch_id, kept_dir, lateness), checkpoint, available_now)
+
+
+def finish_daily_buys(spark: SparkSession, kept_dir: str, lateness: dt.timedelta = LATENESS) -> None:
+    """Close all days that are still open, once the log has ended."""
+    arrivals = inc.read_or_none(spark, f"{kept_dir}/arrivals")
+    if arrivals is not None:
+        last, moment = arrivals.agg(F.max("batch_id"), F.max("ingest_ts")).first()
+        close_days(spark, kept_dir, last + 1, None if moment is None else moment - lateness, None)
+
+
+def closed_daily_buys(spark: SparkSession, kept_dir: str) -> DataFrame:
+    """The closed days so far: ``(day, internal_id, buys, buyers)``."""
+    closed = inc.read_or_none(spark, f"{kept_dir}/daily_buys")
+    return spark.createDataFrame([], BUYS_SCHEMA) if closed is None else closed.select("day", "internal_id", "buys", "buyers")
 
 
 def stream_daily_buys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buys per goods and event day from the streamed log, days closed after two days' lateness."""
-    work = run_dir(spark, "stream_daily_buys")
-    state = f"{work}/state"
+    kept = run_dir(spark, "stream_daily_buys")
     schema = spark.read.parquet(f"{data_dir}/member_events.parquet").schema
     stream = inc.event_stream(spark, data_dir, "member_events.parquet", schema)
-    q = (stream.writeStream.foreachBatch(lambda df, bid: merge_daily_buys(df, bid, state))
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    last = q.lastProgress["batchId"] if q.lastProgress else 0
-    # The input has ended: close the days still open.
-    close_days(spark, state, last + 1, None)
-    return spark.read.parquet(f"{state}/daily_buys").select("day", "internal_id", "buys", "buyers")
+    start_daily_buys(stream, kept, f"{kept}-checkpoint").awaitTermination()
+    finish_daily_buys(spark, kept)
+    return closed_daily_buys(spark, kept)
 
 
 # --- SQL statements for DuckDB: the final state once the whole log has streamed -------

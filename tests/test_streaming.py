@@ -6,6 +6,7 @@ batches and a restart from the checkpoint must neither lose nor double-count.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -32,75 +33,94 @@ def _split_log(data_dir: str, parts: int) -> tuple[str, list[str]]:
     return aside, names
 
 
-def _run(spark, folder, schema, state, ckpt):
+def _log(spark, files: list[str], schema) -> str:
+    folder = tempfile.mkdtemp(prefix="events-live-")
+    for f in files:
+        os.link(f, os.path.join(folder, os.path.basename(f)))
+    return folder
+
+
+def _run(spark, folder, schema, work, start=jobs.start_behavior_counts):
     stream = inc.event_stream(spark, folder, "member_events-*.parquet", schema, max_files=1)
-    jobs.start_behavior_counts(stream, state, ckpt).awaitTermination()
-    return jobs.current_counts(spark, state)
+    start(stream, f"{work}/kept", f"{work}/checkpoint").awaitTermination()
 
 
 def test_counts_survive_a_stop_between_batches(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     schema = spark.read.parquet(f"{data_dir}/member_events.parquet").schema
-    _, files = _split_log(data_dir, 3)
-    live = tempfile.mkdtemp(prefix="events-live-")
-    work = tempfile.mkdtemp(prefix="stream-")
-    state, ckpt = f"{work}/state", f"{work}/ckpt"
-    for f in files[:2]:
+    _, files = _split_log(data_dir, 4)
+    live, work = _log(spark, files[:2], schema), tempfile.mkdtemp(prefix="stream-")
+    kept = f"{work}/kept"
+    _run(spark, live, schema, work)
+    assert 0 < jobs.current_counts(spark, kept).count()
+    for f in files[2:]:
         os.link(f, os.path.join(live, os.path.basename(f)))
-    partial = _run(spark, live, schema, state, ckpt)
-    assert partial.count() > 0
-    os.link(files[2], os.path.join(live, os.path.basename(files[2])))
-    final = _run(spark, live, schema, state, ckpt)
-    assert_same(final, data_dir, jobs.RUNNING_BEHAVIOR_COUNTS_SQL)
-    again = _run(spark, live, schema, state, ckpt)
-    assert sorted(again.collect()) == sorted(final.collect())
-    seen = spark.read.parquet(f"{state}/seen")
-    assert seen.groupBy("event_id").count().where("count > 1").count() == 0
-    assert seen.select("batch_id").distinct().count() == 3
+    _run(spark, live, schema, work)
+    assert_same(jobs.current_counts(spark, kept), data_dir, jobs.RUNNING_BEHAVIOR_COUNTS_SQL)
+    _run(spark, live, schema, work)  # nothing new
+    jobs.fold_counts(spark, kept)
+    jobs.fold_counts(spark, kept)
+    assert spark.read.parquet(f"{kept}/folds").count() == 1
+    assert_same(jobs.current_counts(spark, kept), data_dir, jobs.RUNNING_BEHAVIOR_COUNTS_SQL)
 
 
-def test_replayed_batch_rewrites_its_own_output(spark, data_root):
-    data_dir = f"{data_root}/sf0.001"
-    events = spark.read.parquet(f"{data_dir}/member_events.parquet")
-    work = tempfile.mkdtemp(prefix="stream-")
-    state = f"{work}/state"
-    first, second = events.where(F.col("event_id") % 2 == 0), events.where(F.col("event_id") % 2 == 1)
-    jobs.merge_behavior_counts(first, 0, state)
-    jobs.merge_behavior_counts(second, 1, state)
-    once = sorted(jobs.current_counts(spark, state).collect())
-    jobs.merge_behavior_counts(second, 1, state)
-    assert sorted(jobs.current_counts(spark, state).collect()) == once
-    assert_same(jobs.current_counts(spark, state), data_dir, jobs.RUNNING_BEHAVIOR_COUNTS_SQL)
+def _batch(spark, events, first_batch: int = 1):
+    """Events as the state passes them on when they are all new, or were all seen before."""
+    order = F.min(inc.arrival_order()).alias("first")
+    return events.groupBy("event_id").agg(order).withColumns({"first_batch": F.lit(first_batch), "last_batch": F.lit(1)})
 
 
-def test_daily_buys_close_days_across_batches(spark, data_root):
+def test_replayed_batch_rewrites_its_own_output(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     events = spark.read.parquet(f"{data_dir}/member_events.parquet")
-    work = tempfile.mkdtemp(prefix="stream-")
-    state = f"{work}/state"
-    by_time = events.withColumn("_late", F.col("ingest_ts") > F.lit("2026-10-15").cast("timestamp_ntz"))
-    jobs.merge_daily_buys(by_time.where(~F.col("_late")).drop("_late"), 0, state)
-    jobs.merge_daily_buys(by_time.where(F.col("_late")).drop("_late"), 1, state)
-    jobs.close_days(spark, state, 2, None)
-    out = spark.read.parquet(f"{state}/daily_buys").select("day", "internal_id", "buys", "buyers")
-    assert_same(out, data_dir, jobs.CLOSED_DAILY_BUYS_SQL)
+    kept = tempfile.mkdtemp(prefix="stream-")
+    even, odd = (_batch(spark, events.where(F.col("event_id") % 2 == x)) for x in (0, 1))
+    jobs.add_behavior_counts(even, 0, kept)
+    jobs.add_behavior_counts(odd, 1, kept)
+    jobs.add_behavior_counts(odd, 1, kept)
+    jobs.add_behavior_counts(_batch(spark, events, first_batch=0), 2, kept)  # redeliveries only
+    assert_same(jobs.current_counts(spark, kept), data_dir, jobs.RUNNING_BEHAVIOR_COUNTS_SQL)
 
 
-def test_daily_buys_send_late_events_aside(spark, data_root):
+def test_daily_buys_close_days_across_batches(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
-    events = spark.read.parquet(f"{data_dir}/member_events.parquet")
-    work = tempfile.mkdtemp(prefix="stream-")
-    state = f"{work}/state"
-    jobs.merge_daily_buys(events, 0, state)
-    late = spark.read.parquet(f"{state}/late_events")
-    con = duckdb.connect()
-    src = os.path.join(data_dir, "member_events.parquet")
-    expected = con.sql(rf"""
-        WITH f AS (SELECT * FROM read_parquet('{src}') QUALIFY row_number() OVER
-                   (PARTITION BY event_id ORDER BY ingest_ts, member_id NULLS LAST, internal_id NULLS LAST,
-                    action NULLS LAST, event_time NULLS LAST, channel NULLS LAST) = 1),
-        e AS (SELECT *, CASE WHEN regexp_full_match(event_time, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
-                             THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END AS ets FROM f)
-        SELECT count(*) FROM e WHERE lower(trim(action)) = 'buy' AND internal_id IS NOT NULL
-          AND ets IS NOT NULL AND ingest_ts > ets + INTERVAL 2 DAY""").fetchall()[0][0]
-    assert late.count() == expected
+    schema = spark.read.parquet(f"{data_dir}/member_events.parquet").schema
+    _, files = _split_log(data_dir, 4)
+    live, work = _log(spark, files[:3], schema), tempfile.mkdtemp(prefix="stream-")
+    kept = f"{work}/kept"
+    _run(spark, live, schema, work, jobs.start_daily_buys)
+    early = {tuple(r) for r in jobs.closed_daily_buys(spark, kept).collect()}
+    assert early
+    os.link(files[3], os.path.join(live, os.path.basename(files[3])))
+    _run(spark, live, schema, work, jobs.start_daily_buys)
+    jobs.finish_daily_buys(spark, kept)
+    final = jobs.closed_daily_buys(spark, kept)
+    assert_same(final, data_dir, jobs.CLOSED_DAILY_BUYS_SQL)
+    assert early <= {tuple(r) for r in final.collect()}
+    late = spark.read.parquet(f"{kept}/late_events")
+    assert late.count() == late.where("ingest_ts > event_ts + interval 2 days").count() > 0
+
+
+def test_a_buy_after_its_day_has_closed_is_late(spark):
+    # Made-up events: the last one has a short delay but arrives out of order.
+    schema = ("event_id long, member_id string, internal_id string, action string, event_time string, "
+              "ingest_ts timestamp_ntz, channel string")
+
+    def buys(*rows):
+        return _batch(spark, spark.createDataFrame(
+            [(i, "m", "g", "buy", f"2026-09-{day:02d} 10:00:00", dt.datetime(2026, 9, seen, 11), None) for i, day, seen in rows], schema))
+
+    kept = tempfile.mkdtemp(prefix="stream-")
+    jobs.add_daily_buys(buys((1, 1, 1), (2, 9, 9)), 0, kept)
+    jobs.add_daily_buys(buys((3, 1, 1), (4, 8, 9)), 1, kept)
+    jobs.finish_daily_buys(spark, kept)
+    assert [r["event_id"] for r in spark.read.parquet(f"{kept}/late_events").collect()] == [3]
+    assert sorted((r["day"].day, r["buys"]) for r in jobs.closed_daily_buys(spark, kept).collect()) == [(1, 1), (8, 1), (9, 1)]
+
+
+def test_an_empty_log(spark, data_root):
+    schema = spark.read.parquet(f"{data_root}/sf0.001/member_events.parquet").schema
+    folder = tempfile.mkdtemp(prefix="events-")
+    spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{folder}/member_events.parquet")
+    assert jobs.stream_behavior_counts(spark, folder).collect() == []
+    assert jobs.stream_daily_buys(spark, folder).collect() == []
