@@ -26,9 +26,12 @@ def kmeans_assign(df: DataFrame, id_col: str, vec_col: str, k: int, max_iter: in
     """Cluster array-valued vectors.
 
     Returns ``(assignments, centres)``: ``(id, cluster, distance)`` per point and
-    ``(cluster, centre)`` per cluster.
+    ``(cluster, centre)`` per cluster.  Without points there are no clusters.
     """
     spark = df.sparkSession
+    if df.isEmpty():
+        points = df.select(id_col, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        return points, spark.createDataFrame([], "cluster int, centre array<double>")
     vectors = df.select(id_col, vec_col, array_to_vector(vec_col).alias("_v"))
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="_v",
                    predictionCol="cluster").fit(vectors)

@@ -58,8 +58,11 @@ def fit_als(encoded: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSMod
     Implicit mode: preference 1 where rating > 0 else 0, confidence
     ``1 + alpha*|rating|``; explicit mode fits the observed ratings.  The
     regulariser is scaled by each id's rating count, and repeated pairs stay
-    separate observations.
+    separate observations.  Without any ratings the result is two empty factor tables.
     """
+    if encoded.isEmpty():
+        none = encoded.sparkSession.createDataFrame([], "id int, features array<float>")
+        return Factors(none, none)
     blocks = encoded.sparkSession.sparkContext.defaultParallelism
     scale = 1.0
     if not settings.implicit:
@@ -87,15 +90,16 @@ def load_or_fit(encoded: DataFrame, path: str, settings: AlsSettings = AlsSettin
 
     def build(attempt: str) -> dict:
         model = fit_als(encoded, settings)
-        if settings.implicit:
+        if isinstance(model, ALSModel):
             model.save(attempt)
-        else:
-            model.userFactors.write.parquet(f"{attempt}/members")
-            model.itemFactors.write.parquet(f"{attempt}/goods")
-        return {}
-
-    saved = stages.reuse_or_build(spark, path, build)["attempt"]
-    if settings.implicit:
+            return {"as_tables": 0}
+        model.userFactors.write.parquet(f"{attempt}/members")
+        model.itemFactors.write.parquet(f"{attempt}/goods")
+        return {"as_tables": 1}
+
+    marker = stages.reuse_or_build(spark, path, build)
+    saved = marker["attempt"]
+    if not marker["as_tables"]:
         return ALSModel.load(saved)
     return Factors(spark.read.parquet(f"{saved}/members"), spark.read.parquet(f"{saved}/goods"))
 
@@ -153,13 +157,16 @@ def log_regression_error(err: DataFrame) -> tuple[float, float]:
     return mse, rmse
 
 
-def top_n_arrays(model: ALSModel, n: int) -> DataFrame:
+def top_n_arrays(model: ALSModel | Factors, n: int) -> DataFrame:
     """Each member's ``n`` best-scoring goods as ``(member_index, recommendations)``.
 
     ALS scores members against goods block by block and keeps a bounded top-n
     per member inside each block, so no member-by-goods product is materialised.
-    Goods the member already rated are not excluded.
+    Goods the member already rated are not excluded.  A model without members gives no rows.
     """
+    if isinstance(model, Factors) and model.userFactors.isEmpty():
+        return model.userFactors.sparkSession.createDataFrame(
+            [], f"{USER_COL} int, recommendations array<struct<{ITEM_COL}: int, rating: float>>")
     return model.recommendForAllUsers(n).select(
         F.col(USER_COL), F.col("recommendations"))
 

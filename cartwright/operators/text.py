@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import unwrap_udt
@@ -127,26 +127,33 @@ def clean_text(texts: DataFrame, max_length: int = 200, id_col: str = "text_id",
     return texts.select(id_col, blank.alias("is_blank"), cleaned.alias("cleaned"))
 
 
-def tfidf_vectors(docs: DataFrame, num_features: int = NUM_BUCKETS) -> DataFrame:
+def tfidf_vectors(docs: DataFrame, num_features: int = NUM_BUCKETS, only_used: bool = False) -> DataFrame:
     """Hashed TF-IDF vectors of every document, with ``pyspark.ml`` stages.
 
     Inverse document frequencies are fitted over all documents, including those
-    without tokens, so ``N`` is the corpus size.
+    without tokens, so ``N`` is the corpus size.  ``only_used`` cuts out buckets that no document uses.
     """
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features).transform(docs)
     model = IDF(inputCol="tf", outputCol="features").fit(tf)
-    return model.transform(tf)
+    used = [i for i, n in enumerate(model.docFreq) if n] if only_used else []
+    if not used or 2 * len(used) > num_features:
+        return model.transform(tf)
+    weighted = model.setOutputCol("weighted").transform(tf)
+    return VectorSlicer(inputCol="weighted", outputCol="features", indices=used).transform(weighted)
 
 
 def cluster_texts(docs: DataFrame, k: int = 28, max_iter: int = 20, tol: float = 1e-4,
                   seed: int = 28, id_col: str = "text_id", docs_per_partition: int = 20_000) -> DataFrame:
     """``(text_id, cluster)`` from k-means on TF-IDF vectors; texts with no tokens are left out.
 
-    Every Lloyd round sends ``k`` dense partial sums as wide as the hash space
-    from each partition, so there are no more partitions than the session runs
-    tasks at once, and fewer for a small corpus.
+    Every Lloyd round sends ``k`` dense partial sums as wide as the vectors from each partition.
+    So hash buckets that no text uses are cut out, which changes no distance, and there are no more
+    partitions than the session runs tasks at once, and fewer for a small corpus.
     """
-    vectors = tfidf_vectors(docs).where(F.size("words") > 0)
+    spoken = F.size("words") > 0
+    if docs.where(spoken).isEmpty():
+        return docs.where(spoken).select(id_col, F.lit(0).alias("cluster"))
+    vectors = tfidf_vectors(docs, only_used=True).where(spoken)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     vectors = vectors.repartition(min(cores, 1 + vectors.count() // docs_per_partition))
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",

@@ -25,7 +25,9 @@ LATENESS = dt.timedelta(days=2)
 BUYS_SCHEMA = "day date, internal_id string, buys bigint, buyers bigint"
 
 
-def _start(events: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_new_events(events: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                     available_now: bool) -> StreamingQuery:
+    """Start a stream that hands the first arrivals of each micro-batch to ``handle``."""
     writer = (inc.first_arrivals_stream(events).writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
@@ -49,7 +51,7 @@ def add_behavior_counts(batch: DataFrame, batch_id: int, kept_dir: str) -> None:
 def start_behavior_counts(events: DataFrame, kept_dir: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Start the running-count stream; started again with both folders, it goes on where it stopped."""
-    return _start(events, lambda df, batch_id: add_behavior_counts(df, batch_id, kept_dir), checkpoint, available_now)
+    return start_new_events(events, lambda df, batch_id: add_behavior_counts(df, batch_id, kept_dir), checkpoint, available_now)
 
 
 def _counts_and_changes(spark: SparkSession, kept_dir: str) -> tuple[DataFrame | None, DataFrame | None]:
@@ -150,7 +152,7 @@ def close_days(spark: SparkSession, kept_dir: str, batch_id: int, after: dt.date
 def start_daily_buys(events: DataFrame, kept_dir: str, checkpoint: str, available_now: bool = True,
                      lateness: dt.timedelta = LATENESS) -> StreamingQuery:
     """Start the daily-buys stream; started again with both folders, it goes on where it stopped."""
-    return _start(events, lambda df, batch_id: add_daily_buys(df, batch_id, kept_dir, lateness), checkpoint, available_now)
+    return start_new_events(events, lambda df, batch_id: add_daily_buys(df, batch_id, kept_dir, lateness), checkpoint, available_now)
 
 
 def finish_daily_buys(spark: SparkSession, kept_dir: str, lateness: dt.timedelta = LATENESS) -> None:
