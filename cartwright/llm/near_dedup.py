@@ -7,8 +7,9 @@ least ``min_matches`` coordinates.  Such a pair must share one of its rarest
 fewer than ``min_matches`` values with anyone are skipped altogether.
 
 A large posting list isn't expanded into pairs.  Each member is compared with the list's
-most central member, its pivot.  Two similar members that aren't both linked to the pivot
-must differ from it in the same shingles, and by more of them the further they are from it.
+most central member, its pivot.  Those that aren't linked to it are then compared with a few of
+those that are, which leaves few members outside a dense group (see ``gathered``).  Two
+similar members that aren't both inside must differ from it in the same shingles, and by more of them the further they are from it.
 So a second inverted join, over (pivot, differing shingle), finds the remaining pairs and
 keeps only those that share enough differences.  No link between components is lost, and a
 cloud of copies at the edge of the threshold stays cheap.  All links are confirmed on the
@@ -38,6 +39,8 @@ SHINGLE_WORDS = 3
 #: At 0.8 that holds for fewer than 13.
 N_HASHES, MIN_MATCHES = 32, 16
 MARK_BITS = 2048
+#: Members outside a pivot's group are compared with at most so many inside it.
+HELPERS = 8
 
 SIGNATURE_SCHEMA = ("doc_id long, text_hash long, n_shingles long, set_key binary, "
                     "signature array<int>")
@@ -175,6 +178,26 @@ def remaining_pairs(stars: DataFrame, percent: int) -> DataFrame:
             .select(F.col("x_a").alias("a"), F.col("y_a").alias("b")).distinct())
 
 
+def gathered(stars: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, width: int,
+             n_hashes: int) -> tuple[DataFrame, DataFrame]:
+    """``stars`` with ``linked`` true for all members known to hang together with their pivot, and the links found.
+
+    In a cloud of near copies half of the members may lie too far from the pivot, but each of them is
+    similar to many that don't.  Each is compared with at most ``HELPERS`` of those whose signatures
+    make a link likely, so the work grows with the members, not with their pairs.  What this misses is
+    left for ``remaining_pairs``.
+    """
+    bucket = F.pmod(F.xxhash64("a"), F.lit(HELPERS))
+    helpers = stars.where("linked").groupBy("b", bucket.alias("bucket")).agg(F.min("a").alias("helper")).drop("bucket")
+    asked = written(stars.where("not linked").select("b", "a").join(helpers, "b"), "dedup-asked")
+    likely = agreeing(asked.select("a", F.col("helper").alias("b")).distinct(), classes, n_hashes * (percent - 8) // 100)
+    links = compared(likely, classes, docs, percent, width).where("linked").select("a", "b")
+    reached = asked.join(links.withColumnRenamed("b", "helper"), ["a", "helper"]).select(
+        "b", "a", F.lit(True).alias("reached")).distinct()
+    inside = stars.join(reached, ["b", "a"], "left").withColumn("linked", F.coalesce("reached", "linked")).drop("reached")
+    return written(inside, "dedup-stars"), links
+
+
 def agreeing(pairs: DataFrame, classes: DataFrame, min_matches: int) -> DataFrame:
     """The pairs whose signatures agree on at least ``min_matches`` coordinates."""
     sides = [classes.select(F.col("set_key").alias(k), F.col("signature").alias(f"signature_{k}")) for k in "ab"]
@@ -240,9 +263,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = SHINGLE_WOR
     stars = (posted.join(centres, "posting").where("set_key != b")
              .select(F.col("set_key").alias("a"), "b").distinct())
     tested = compared(stars, classes, docs, percent, width)
-    rest = agreeing(remaining_pairs(tested, percent), classes, min_matches)
+    inside, links = gathered(tested, classes, docs, percent, width, n_hashes)
+    rest = agreeing(remaining_pairs(inside, percent), classes, min_matches)
     more = compared(rest, classes, docs, percent, width)
-    roots = connected(tested.union(more).where("linked").select("a", "b"))
+    roots = connected(tested.union(more).where("linked").select("a", "b").union(links))
     grouped = classes.join(roots, classes["set_key"] == roots["node"], "left").select(
         "set_key", F.col("first.doc_id").alias("doc_id"), F.coalesce("root", "set_key").alias("root"))
     lowest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
