@@ -1,16 +1,17 @@
 """Document log-probabilities from a log-bilinear model trained by noise-contrastive estimation.
 
-The model predicts one of the most frequent words, the end of the text, or the class of all
-other words.  Its context is the last frequent word, and whether other words lie between.
-Contexts and outputs have vectors, and a score is their product plus an output bias.  All
-that training needs from the corpus is how often each output follows each context, which
-Spark counts over all training texts; the counts are bounded by the size of the frequent
-vocabulary.  The expectation over noise words is taken exactly.  Matrix products over all
-contexts then give normalised log-probabilities.
-
-A word of the other class has its smoothed share of that class, from counts over the whole
-training corpus.  The commonest of these counts travel with the tasks; for the others each
-text's words are joined with the count table.
+The model predicts every word that has at least a hundred-thousandth of all tokens, the end
+of the text, or the class of all rarer words, from the words before it.  Each word has a
+context vector and an output vector; the context vectors of the last words, weighted by
+their distance, add up to a prediction, and its product with an output vector is a score.
+
+Outputs have two levels, so that probabilities are normalised exactly and cheaply: the
+commonest words, the end, the rarer words and groups of the remaining words compete first,
+then the words within a group.  A rarer word has its smoothed share of its class, from
+counts over the whole training corpus; texts are joined with the count table for these.
+
+Spark trains on all texts: each task improves the model on its own part, and the parts'
+models are averaged by their numbers of tokens.
 
 Defined results: a null or empty text is an end only.  Repeated rows are scored alike.  With
 no training text, every word is unknown.
@@ -30,11 +31,19 @@ from pyspark.sql import functions as F
 from cartwright.llm.common import held_out, split_words, text_array, written
 from cartwright.sources.tables import read_table
 
-FREQUENT_WORDS, DIMENSIONS = 400, 24
-#: Words with at least this share of all tokens are at most its inverse in number, and travel with the tasks.
-COMMON_SHARE = 1 / 100_000
+#: Words with at least this share of all tokens are at most its inverse in number, so the model's size is bounded.
+COMMON_SHARE, LEAST_COUNT = 1 / 100_000, 5
+#: Words before the predicted one, length of their vectors, and words that need no group.
+CONTEXT, DIMENSIONS, UNGROUPED = 4, 16, 100
+#: Tokens per update, noise words per update, and the first rate of learning.
+BATCH, NOISE, RATE = 4096, 48, 0.1
+#: A training task reads at least so many tokens, and on a large corpus about so many.
+LEAST_TASK, LARGE_TASK = 1_000_000, 150_000_000
+#: A corpus with fewer tokens is learnt from several times, so that the model sees about so many.
+SEEN_TOKENS, MOST_REPEATS = 10_000_000, 40
 SMOOTHING = 0.1
 ROWS = 2000
+BLOCK = 1 << 16
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,80 +59,188 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         .combine_chunks().to_batches(max_chunksize=50_000))
 
 
-def steps(texts: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-    """The contexts and outputs of all texts in a row, and the offsets of each text's steps.
+def steps(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, tuple]:
+    """All texts' outputs in a row, the offsets of each text's outputs, and the texts' words.
 
-    Outputs: a frequent word's number, then one for all other words and one for the end.
-    Contexts: the last frequent word's number, or one for none yet; the second half of the
-    numbers says that other words have come since.
+    An output is a word's number in the vocabulary, or one for all other words and one for the end.
     """
     codes, offsets, words = split_words(texts, lower=True)
-    n = len(frequent)
-    output = pc.index_in(words, value_set=frequent).fill_null(n).to_numpy(zero_copy_only=False)[codes]
-    output = np.insert(output, offsets[1:], n + 1)
-    bounds = offsets + np.arange(len(offsets))
-    place = np.arange(len(output))
-    first = np.repeat(bounds[:-1], np.diff(bounds))
-    last = np.concatenate([[-1], np.maximum.accumulate(np.where(output < n, place, -1))])[:-1]
-    known = last >= first
-    context = np.where(known, output[last], n)
-    apart = np.where(known, place - last > 1, place > first)
-    return context + (n + 1) * apart, output, bounds, (codes, offsets, words)
-
-
-def count_steps(frequent: pa.Array):
-    """A mapInArrow function that counts how often each output follows each context in a partition."""
-    width = len(frequent) + 2
+    n = len(vocabulary)
+    output = pc.index_in(words, value_set=vocabulary).fill_null(n).to_numpy(zero_copy_only=False)[codes]
+    return np.insert(output, offsets[1:], n + 1), offsets + np.arange(len(offsets)), (codes, offsets, words)
+
+
+def contexts(output: np.ndarray, bounds: np.ndarray, before_start: int) -> np.ndarray:
+    """The outputs before each one in its text, nearest first; ``before_start`` stands before the text."""
+    place = np.arange(len(output))[:, None] - np.arange(1, CONTEXT + 1)
+    first = np.repeat(bounds[:-1], np.diff(bounds))[:, None]
+    return np.where(place >= first, output[np.maximum(place, 0)], before_start)
+
+
+@dataclass
+class LogBilinear:
+    """Vectors of ``n_words`` words, commonest first, and how outputs are grouped.
+
+    ``arrays`` are: context vectors, weights by distance, vectors and biases of the first
+    level (ungrouped words, other words, end, groups), vectors and biases of grouped words.
+    """
+
+    n_words: int
+    arrays: list[np.ndarray]
+
+    @classmethod
+    def start(cls, counts: np.ndarray, dimensions: int = DIMENSIONS, seed: int = 1) -> LogBilinear:
+        """A model that knows the outputs' counts (words, other words, end) and nothing of contexts."""
+        n, rng = len(counts) - 2, np.random.default_rng(seed)
+        model = cls(n, [])
+        first = np.bincount(model.first_level(np.arange(n + 2)), counts + SMOOTHING)
+        grouped = counts[model.top:n] + SMOOTHING
+        vectors = lambda rows: rng.normal(0, 0.1, (rows, dimensions)).astype(np.float32)
+        model.arrays = [vectors(n + 3), np.ones((CONTEXT, dimensions), np.float32),
+                        vectors(len(first)), np.log(first / first.sum()).astype(np.float32),
+                        vectors(len(grouped)), np.log(grouped / grouped.sum()).astype(np.float32)]
+        return model
+
+    @property
+    def top(self) -> int:
+        return min(self.n_words, UNGROUPED)
+
+    @property
+    def group_size(self) -> int:
+        return max(1, int(np.ceil(np.sqrt(self.n_words - self.top))))
+
+    def first_level(self, output: np.ndarray) -> np.ndarray:
+        """The first-level number of outputs."""
+        group = self.top + 2 + (output - self.top) // self.group_size
+        return np.where(output >= self.n_words, output - self.n_words + self.top, np.where(output < self.top, output, group))
 
+    def predictions(self, context: np.ndarray) -> np.ndarray:
+        vectors, weights = self.arrays[:2]
+        return sum(vectors[context[:, i]] * weights[i] for i in range(CONTEXT))
+
+    def log_probabilities(self, context: np.ndarray, output: np.ndarray) -> np.ndarray:
+        """The natural log-probability of each output after its context."""
+        _, _, first, first_bias, grouped, grouped_bias = self.arrays
+        result = np.empty(len(output))
+        for at in range(0, len(output), 16_384):
+            out, predicted = output[at: at + 16_384], self.predictions(context[at: at + 16_384])
+            chance = log_softmax_at(predicted @ first.T + first_bias, self.first_level(out))
+            inner = np.flatnonzero((out >= self.top) & (out < self.n_words))
+            group = (out[inner] - self.top) // self.group_size
+            order = np.argsort(group, kind="stable")
+            inner, group = inner[order], group[order]
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            for a, b in zip(starts, np.append(starts[1:], len(group))):
+                low = group[a] * self.group_size
+                members, rows = slice(low, low + self.group_size), inner[a:b]
+                chance[rows] += log_softmax_at(predicted[rows] @ grouped[members].T + grouped_bias[members],
+                                               out[rows] - self.top - low)
+            result[at: at + 16_384] = chance
+        return result
+
+    def learn(self, context: np.ndarray, output: np.ndarray, noise: list[np.ndarray], squares: list[np.ndarray],
+              rng: np.random.Generator) -> None:
+        """One update by noise-contrastive estimation at both levels.
+
+        ``noise`` has the outputs' shares at both levels, ``squares`` the sums of squared slopes.
+        """
+        predicted = self.predictions(context)
+        pull = np.zeros_like(predicted)
+        inner = np.flatnonzero((output >= self.top) & (output < self.n_words))
+        for level, rows, target in ((0, slice(None), self.first_level(output)), (1, inner, output[inner] - self.top)):
+            if not len(target):
+                continue
+            vectors, bias = self.arrays[2 + 2 * level: 4 + 2 * level]
+            drawn = np.minimum(np.searchsorted(np.cumsum(noise[level]), rng.random(NOISE)), len(bias) - 1)
+            own = predicted[rows]
+            offset = bias - np.log(NOISE * noise[level])
+            right = 1 - sigmoid(np.einsum("ij,ij->i", own, vectors[target]) + offset[target])
+            wrong = -sigmoid(own @ vectors[drawn].T + offset[drawn])
+            pull[rows] += right[:, None] * vectors[target] + wrong @ vectors[drawn]
+            ids = np.concatenate([target, drawn])
+            step(vectors, squares[2 + 2 * level], ids, np.concatenate([right[:, None] * own, wrong.T @ own]))
+            step(bias, squares[3 + 2 * level], ids, np.concatenate([right, wrong.sum(axis=0)]))
+        vectors, weights = self.arrays[:2]
+        slopes = np.stack([np.einsum("ij,ij->j", pull, vectors[context[:, i]]) for i in range(CONTEXT)])
+        ids, changes = context.T.ravel(), np.concatenate([pull * w for w in weights])
+        step(weights, squares[1], np.arange(CONTEXT), slopes)
+        step(vectors, squares[0], ids, changes)
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def log_softmax_at(scores: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The log of each row's softmax at one column."""
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(scores)), column].astype(np.float64)
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1, dtype=np.float64))
+
+
+def step(values: np.ndarray, squares: np.ndarray, ids: np.ndarray, slopes: np.ndarray) -> None:
+    """Move the rows ``ids`` along their summed slopes, each value at a rate that falls with its past slopes."""
+    order = np.argsort(ids.astype(np.int32))
+    ids = ids[order]
+    starts = np.flatnonzero(np.diff(ids, prepend=-1))
+    rows, total = ids[starts], np.add.reduceat(slopes[order], starts, axis=0)
+    squares[rows] += total**2
+    values[rows] += RATE * total / np.sqrt(squares[rows] + 1e-8)
+
+
+def trained_part(model: LogBilinear, vocabulary: pa.Array, repeats: int):
+    """A mapInArrow function that improves the model on a partition's texts and returns it in blocks, times its tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * (width - 1) * width, np.int64)
+        noise = [np.exp(model.arrays[i]) for i in (3, 5)]
+        own = LogBilinear(model.n_words, [a.copy() for a in model.arrays])
+        squares, rng, tokens = [np.full_like(a, 1.0) for a in own.arrays], np.random.default_rng(1), 0
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
-                context, output, *_ = steps(text_array(batch.slice(at, ROWS), "text"), frequent)
-                total += np.bincount(context * width + output, minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
+                output, bounds, _ = steps(text_array(batch.slice(at, ROWS), "text"), vocabulary)
+                context = contexts(output, bounds, model.n_words + 2)
+                order = np.concatenate([rng.permutation(len(output)) for _ in range(repeats)])
+                tokens += len(output)
+                for start in range(0, len(order), BATCH):
+                    rows = order[start: start + BATCH]
+                    own.learn(context[rows], output[rows], noise, squares, rng)
+        if tokens:
+            flat = np.concatenate([a.ravel() for a in own.arrays]).astype(np.float64) * tokens
+            for block, at in enumerate(range(0, len(flat), BLOCK)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), pa.array([tokens]), pa.array([flat[at: at + BLOCK].tobytes()], pa.binary())],
+                    names=["block", "tokens", "total"])
     return run
 
 
-def train(counts: np.ndarray, dimensions: int = DIMENSIONS, noise: float = 10.0, rounds: int = 300,
-          rate: float = 0.05, seed: int = 1) -> np.ndarray:
-    """Natural log-probabilities (contexts x outputs) of a log-bilinear model fitted to the counts.
+def summed(parts: pa.Table) -> pa.Table:
+    """The sum of one block over all parts."""
+    total = sum(np.frombuffer(v.as_buffer(), np.float64) for v in parts["total"])
+    return pa.table({"block": parts["block"][:1], "tokens": [pc.sum(parts["tokens"]).as_py()],
+                     "total": pa.array([total.tobytes()], pa.binary())})
 
-    Noise-contrastive estimation: the model learns to tell data from ``noise`` times as many
-    words drawn from the outputs' overall distribution.
-    """
-    rng = np.random.default_rng(seed)
-    total = counts.sum()
-    seen = counts.sum(axis=1, keepdims=True) / max(total, 1)
-    share = (counts.sum(axis=0) + SMOOTHING) / (total + SMOOTHING * counts.shape[1])
-    data = counts / max(total, 1)
-    parameters = [rng.normal(0, 0.1, (counts.shape[0], dimensions)), rng.normal(0, 0.1, (counts.shape[1], dimensions)),
-                  np.log(share)]
-    first, second = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
-    for t in range(1, rounds + 1):
-        context, word, bias = parameters
-        is_data = 1 / (1 + np.exp(-np.clip(context @ word.T + bias - np.log(noise * share), -30, 30)))
-        slope = data * (1 - is_data) - noise * seen * share * is_data
-        slopes = [slope @ word - 1e-7 * context, slope.T @ context - 1e-7 * word, slope.sum(axis=0)]
-        for p, s, m, v in zip(parameters, slopes, first, second):
-            m += 0.1 * (s - m)
-            v += 0.01 * (s * s - v)
-            p += rate * (1 - t / (rounds + 1)) * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-10)
-    context, word, bias = parameters
-    score = context @ word.T + bias
-    score -= score.max(axis=1, keepdims=True)
-    return score - np.log(np.exp(score).sum(axis=1, keepdims=True))
+
+def train(texts: DataFrame, vocabulary: pa.Array, counts: np.ndarray) -> LogBilinear:
+    """A model fitted to all ``texts``; ``counts`` are those of the vocabulary, of other words and of ends."""
+    model, tokens = LogBilinear.start(counts), int(counts.sum())
+    if tokens == 0:
+        return model
+    tasks = min(tokens // LEAST_TASK, max(2 * texts.sparkSession.sparkContext.defaultParallelism, tokens // LARGE_TASK))
+    repeats = min(MOST_REPEATS, max(1, SEEN_TOKENS // tokens))
+    schema = "block long, tokens long, total binary"
+    blocks = (texts.coalesce(max(1, tasks)).mapInArrow(trained_part(model, vocabulary, repeats), schema)
+              .groupBy("block").applyInArrow(summed, schema).collect())
+    flat = np.concatenate([np.frombuffer(r.total, np.float64) / r.tokens for r in sorted(blocks, key=lambda r: r.block)])
+    parts = np.split(flat, np.cumsum([a.size for a in model.arrays])[:-1])
+    return LogBilinear(model.n_words, [p.reshape(a.shape).astype(np.float32) for p, a in zip(parts, model.arrays)])
 
 
 @dataclass
 class LanguageModel:
-    """Log10 probabilities per context and output, and what the words' counts add to them."""
+    """The trained model with its vocabulary, and what the corpus's counts add to it."""
 
-    frequent: pa.Array
-    log10: np.ndarray
-    common: pa.Array
-    common_counts: np.ndarray
+    vocabulary: pa.Array
+    counts: np.ndarray
+    network: LogBilinear
     ends: int
     tokens: int
     types: int
@@ -131,47 +248,38 @@ class LanguageModel:
 
     def score_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per row what is known without the count table, and the words to look up there."""
-        n = len(self.frequent)
+        n = len(self.vocabulary)
+        smoothed = np.append(np.log10(self.counts + SMOOTHING), [0.0, 0.0])
+        of_class = np.where(np.arange(n + 2) == n, np.log10(self.others), 0)
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(at, ROWS)
-                context, output, bounds, (codes, offsets, words) = steps(text_array(batch, "text"), self.frequent)
-                sums = lambda values, cuts: np.diff(np.concatenate([[0], np.cumsum(values)])[cuts])
-                common = pc.index_in(words, value_set=self.common).fill_null(-1).to_numpy(zero_copy_only=False)[codes]
-                smoothed = np.append(np.log10(self.common_counts + SMOOTHING), 0.0)[common]
-                other = np.delete(output, bounds[1:] - 1) == n
-                model = sums(self.log10[context, output], bounds) + sums(
-                    np.where(other, smoothed - np.log10(self.others), 0), offsets)
-                rare = common < 0
+                output, bounds, (codes, offsets, words) = steps(text_array(batch, "text"), self.vocabulary)
+                sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
+                chance = self.network.log_probabilities(contexts(output, bounds, n + 2), output) / np.log(10)
+                rare = np.delete(output, bounds[1:] - 1) == n
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(rare)])[offsets].astype(np.int32)),
                     words.take(pa.array(codes[rare])).cast(pa.string()))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:3], pa.array(np.diff(offsets) + 1), pa.array(sums(~rare, offsets)),
-                     pa.array(sums(smoothed, offsets)), pa.array(model), lists],
+                    [*batch.columns[:3], pa.array(np.diff(bounds)), pa.array(sums(output < n)), pa.array(sums(smoothed[output])),
+                     pa.array(sums(chance - of_class[output])), lists],
                     names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare"])
 
 
-def fit(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> tuple[LanguageModel, DataFrame]:
+def fit(docs: DataFrame, least_count: int = LEAST_COUNT) -> tuple[LanguageModel, DataFrame]:
     """A model of the texts of ``docs``, and the count of each of their words."""
     texts = docs.select("text")
     counts = written(texts.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
                      "lm-counts")
     ends = docs.count()
     words, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    order = (F.desc("n"), "word")
-    top = counts.orderBy(*order).limit(frequent_words).collect()
-    common = counts.where(F.col("n") >= max(1, words * COMMON_SHARE)).collect()
-    common = {r.word: r.n for r in [*top, *common]}
-    frequent = pa.array([r.word for r in top], pa.large_string())
-    width = len(frequent) + 2
-    matrix = np.zeros(2 * (width - 1) * width)
-    for r in texts.mapInArrow(count_steps(frequent), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        matrix[r.cell] = r.n
-    others = words - sum(r.n for r in top) + SMOOTHING * (types - len(top) + 1)
-    model = LanguageModel(frequent, train(matrix.reshape(-1, width)) / np.log(10), pa.array(list(common), pa.large_string()),
-                          np.array(list(common.values()), np.float64), ends, words + ends, types + (ends > 0), others)
-    return model, counts
+    common = counts.where(F.col("n") >= max(least_count, words * COMMON_SHARE)).orderBy(F.desc("n"), "word").toArrow()
+    vocabulary, known = common["word"].cast(pa.large_string()).combine_chunks(), common["n"].to_numpy().astype(np.float64)
+    rest = words - known.sum()
+    network = train(texts, vocabulary, np.append(known, [rest, ends]))
+    return LanguageModel(vocabulary, known, network, ends, words + ends, types + (ends > 0),
+                         rest + SMOOTHING * (types - len(known) + 1)), counts
 
 
 def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
