@@ -8,7 +8,8 @@ order of position.
 
 Pieces don't depend on each other, so a task solves each distinct piece of a batch once, in
 blocks of ``BLOCK_PIECES``.  Pieces over ``LONG_PIECE`` bytes, such as a text without spaces,
-take a query that contracts all places of a pair at once where the result is the same.
+are merged in the same order with a queue of pairs instead, in time that hardly grows faster
+than their length.  Repeated rows are encoded alike.
 
 Defined results: a null or empty text has no tokens and decodes to no bytes.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -60,26 +62,6 @@ with recursive state(piece, tokens, ranks, lowest) as (
 select tokens[2:-2] as tokens from state where lowest = {NO_MERGE} order by piece
 """
 
-#: One step for long pieces.  If no merge with the new token has a lower rank (it is ``calm``), the
-#: pair's other places come next in any case, so they are contracted in the same step.
-MERGE_LONG_PIECES = """
-create or replace table next_tokens as
-with pairs as (
-    select piece, pos, token, rank, calm, min(rank) over (partition by piece) as lowest
-    from (select *, token::bigint * 4294967296 + lead(token) over (partition by piece order by pos) as pair
-          from long_tokens) left join merges using (pair)),
-places as (
-    select *, row_number() over (partition by piece order by pos) as nth from pairs where rank = lowest),
-chosen as (
-    select piece, pos, rank from (
-        select *, row_number() over (partition by piece, pos - nth order by pos) as in_run from places)
-    where in_run % 2 = 1 and (calm or nth = 1))
-select p.piece, row_number() over (partition by p.piece order by p.pos) as pos, coalesce(c.rank, p.token)::int as token
-from pairs p left join chosen c on c.piece = p.piece and c.pos = p.pos
-     left join chosen before on before.piece = p.piece and before.pos = p.pos - 1
-where before.pos is null
-"""
-
 DECODE_RUNS = """
 select string_agg(hex, '' order by pos) as hex
 from (select run, unnest(ids) as id, unnest(range(len(ids))) as pos from runs) join vocabulary using (id)
@@ -96,9 +78,6 @@ class Codec:
         ranks = self.ranks
         cuts = np.array([(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
                          if t[:i] in ranks and t[i:] in ranks], np.int64).reshape(-1, 3)
-        first_use = np.full(max(ranks.values()) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(first_use, cuts[:, 0], cuts[:, 2])
-        np.minimum.at(first_use, cuts[:, 1], cuts[:, 2])
         ids, tokens = list(ranks.values()), list(ranks)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.byte_pairs = np.full((257, 257), NO_MERGE, np.int32)  # 256 stands for a piece's ends
@@ -111,8 +90,7 @@ class Codec:
             decimal[i] = f"{i},"
         self.decimal = pa.array(decimal, pa.large_binary())
         self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
-        self.load("merges", pair=(cuts[:, 0] << 32) + cuts[:, 1], rank=cuts[:, 2],
-                  calm=first_use[cuts[:, 2]] > cuts[:, 2])
+        self.load("merges", pair=(cuts[:, 0] << 32) + cuts[:, 1], rank=cuts[:, 2])
         self.load("vocabulary", id=pa.array(ids, pa.int32()), hex=[t.hex() for t in tokens])
 
     def load(self, name: str, **columns) -> None:
@@ -150,14 +128,37 @@ class Codec:
         return pa.concat_arrays(parts).take(pa.array(order))
 
     def solve_long(self, piece: bytes) -> np.ndarray:
-        tokens = self.of_byte[np.frombuffer(piece, np.uint8)]
-        self.load("long_tokens", piece=np.zeros(len(tokens), np.int32), pos=np.arange(len(tokens)), token=tokens)
-        before, now = None, len(tokens)
-        while now != before:
-            self.sql.execute(MERGE_LONG_PIECES)
-            self.sql.execute("drop table long_tokens; alter table next_tokens rename to long_tokens")
-            before, now = now, self.sql.sql("select count(*) from long_tokens").fetchall()[0][0]
-        return self.sql.sql("select token from long_tokens order by pos").fetchnumpy()["token"]
+        """The token ids of a long piece, by the same merges in the same order.
+
+        A queue holds the places of pairs by rank, so the time hardly grows faster than the length.
+        """
+        rank_of, end = self.ranks.get, len(piece)
+        stop, before = list(range(1, end + 1)), list(range(-1, end - 1))  # of the token that begins at a place
+        queue = [(rank, at) for at in range(end - 1) if (rank := rank_of(piece[at: at + 2])) is not None]
+        current = dict((at, rank) for rank, at in queue)
+        heapq.heapify(queue)
+        while queue:
+            rank, at = heapq.heappop(queue)
+            if current.get(at) != rank:
+                continue  # one of the pair's tokens has been merged since
+            middle = stop[at]
+            current.pop(middle, None)
+            stop[at] = stop[middle]
+            if stop[at] < end:
+                before[stop[at]] = at
+            for left in (before[at], at):
+                if left < 0:
+                    continue
+                current.pop(left, None)
+                right = stop[left]
+                if right < end and (rank := rank_of(piece[left: stop[right]])) is not None:
+                    current[left] = rank
+                    heapq.heappush(queue, (rank, left))
+        ids, at = [], 0
+        while at < end:
+            ids.append(rank_of(piece[at: stop[at]]))
+            at = stop[at]
+        return np.array(ids, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in a row, and the offsets of each text's ids."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -41,6 +43,14 @@ def test_long_pieces(library):
            "".join(chr(97 + i * i * 7 % 26) for i in range(2500))], library)
 
 
+def test_hundred_thousand_letters_without_a_space(library):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(letters, k=n)) for letters, n in (("ACGT", 100_000), ("ab", 999), ("éàüß", 3000), ("=-", 2000))]
+    begin = time.monotonic()
+    check(texts, library)
+    assert time.monotonic() - begin < 30
+
+
 def test_rows_of_a_table(spark, library):
     docs = spark.createDataFrame([(1, "One text, once.", 5), (2, None, 6), (None, "", 7), (1, "One text, once.", 8)],
                                  "doc_id long, text string, ids int")
