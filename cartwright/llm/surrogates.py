@@ -5,7 +5,7 @@ a network address stays one, a secret keeps its length and case, and a name afte
 keeps its gender and script.  A surrogate depends on a secret key and on the value in its
 plain form, so the same person, number or address gets the same one wherever and however it
 is written, and nobody without the key can link them.  A name that follows a title somewhere
-in a text is replaced in all of that text, also where it stands without one.
+in a text is replaced in all of that text, also where it stands without one, unless it is an everyday word too.
 
 Two values could get the same surrogate, or one that is another value of the corpus.  All
 distinct values are checked for that, and those that clash take their next surrogate until
@@ -46,22 +46,40 @@ NAME = r"\p{Lu}(?:(?!'s(?![\p{L}\p{N}]))[\p{L}'-])*\p{Ll}(?![\p{L}\p{N}])"
 #: Capitalised words of names that identify nobody when they stand alone.
 PARTICLES = ("al", "da", "das", "de", "del", "della", "den", "der", "di", "do", "dos", "du", "el", "la", "las", "le", "les",
              "los", "the", "van", "von")
+#: Everyday words and offices that are also written after titles; without one they are taken for the word.
+ORDINARY = (
+    "can", "may", "might", "must", "shall", "will", "and", "but", "for", "he", "her", "his", "it", "not", "our", "she",
+    "that", "their", "they", "this", "we", "when", "who", "you", "your", "april", "august", "june", "monday", "friday",
+    "sunday", "spring", "summer", "winter", "ambassador", "bishop", "captain", "chair", "chairman", "chairwoman",
+    "chancellor", "director", "doctor", "general", "governor", "judge", "justice", "king", "major", "mayor", "minister",
+    "premier", "president", "prince", "princess", "professor", "queen", "secretary", "senator", "speaker", "baker", "bell",
+    "bill", "black", "brook", "brown", "bush", "butler", "church", "cook", "daisy", "dawn", "day", "faith",
+    "field", "fisher", "forest", "fox", "frank", "grace", "grant", "gray", "green", "hall", "heather", "hill", "holly",
+    "hope", "hunter", "ivy", "joy", "lake", "lane", "lily", "long", "love", "mark", "mason", "miller", "moon", "olive",
+    "page", "park", "pearl", "pierce", "pope", "price", "rich", "river", "rock", "rose", "ruby", "short", "star", "stone",
+    "street", "violet", "ward", "water", "west", "white", "wood", "young", "gott", "herr", "kaiser", "klein", "koch",
+    "könig", "lang", "präsident", "président", "presidente", "richter", "schwarz", "stein", "wolf", "президент", "министр",
+)
 #: What each type looks like; earlier types win.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "name": rf"(?<!\p{{L}}){TITLE}{NAME}(?: {NAME})?",
     "secret": r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[0-9A-Fa-f]{32,64}(?![\p{L}\p{N}])",
+    "token": r"(?<![\p{L}\p{N}])(?:A[KS]IA[A-Z\d]{16}|gh[oprsu]_[A-Za-z\d]{36})(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])(?=(?:[A-Z ]*\d){10})[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\p{N}])",
     "card": (r"(?<![\p{L}\p{N}])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"
              r"|3[0689]\d\d[ -]?\d{6}[ -]?\d{4}|4\d{12}|[456]\d{18})(?![\p{L}\p{N}])"),
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\p{N})",
     "international_phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\p{N})",
+    "local_phone": r"(?<![\p{L}\p{N}.,+-])0[1-9]\d{1,3}[ /-]\d{5,8}(?![\p{L}\p{N}-])",
     "social_security": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
     "address": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\p{N})",
     "long_address": (r"(?<![\p{L}\p{N}:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
                      r"|(?=(?:[0-9A-Fa-f]*:){2,7}[0-9A-Fa-f]*(?![0-9A-Fa-f:]))(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})*)?"
                      r"::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})*)?)(?![\p{L}:]|\.?\p{N})"),
 }
+#: How access tokens begin, which surrogates keep.
+TOKEN_START = "^(?:A[KS]IA|gh[oprsu]_)"
 #: A phone number's country code, which surrogates keep.
 COUNTRY_CODE = r"^\+\d{1,3}(?=\D)"
 ANY = "|".join(p.replace(r"([ -]?)", r"(?<gap>[ -]?)").replace(r"\1", r"\k<gap>") for p in PATTERNS.values())
@@ -77,8 +95,8 @@ def type_of(value: Column) -> Column:
     """The type of a found value."""
     out = F.when(value.contains("@"), "email")
     out = out.when(value.rlike(f"^{TITLE}"), "name")
-    for kind in ("secret", "iban", "card", "phone", "international_phone", "social_security"):
-        out = out.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), kind.replace("international_", ""))
+    for kind in ("secret", "token", "iban", "card", "phone", "international_phone", "local_phone", "social_security"):
+        out = out.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), kind.rsplit("_", 1)[-1] if "phone" in kind else kind)
     return out.when(value.contains(":"), "long_address").otherwise("address")
 
 
@@ -146,6 +164,16 @@ def with_digits(value: Column, digest: Column) -> Column:
         .otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["next"].alias("next"))))["text"]
 
 
+def with_check_digit(value: Column) -> Column:
+    """A card number whose last digit is replaced by the check digit of the others."""
+    kept = F.substring(value, F.lit(1), F.length(value) - 1)
+    digits = F.split(F.reverse(F.regexp_replace(kept, r"\D", "")), "")
+    doubled = lambda d: F.when(d > 4, 2 * d - 9).otherwise(2 * d)
+    weighed = F.transform(digits, lambda d, i: F.when(i % 2 == 0, doubled(d.cast("int"))).otherwise(d.cast("int")))
+    total = F.aggregate(weighed, F.lit(0), lambda a, b: a + F.coalesce(b, F.lit(0)))
+    return F.concat(kept, (F.pmod(-total, F.lit(10))).cast("string"))
+
+
 def surrogate(key: str, value: Column, attempt_of) -> Column:
     """The made-up value for a found one; ``attempt_of`` gives the attempt for a (type, plain) part."""
     hashed = lambda part: keyed_hash(key, part, attempt_of(part))
@@ -168,7 +196,11 @@ def in_format(value: Column, kind: Column, digests: Column) -> Column:
     email = F.concat(F.lower(made_up_word(digest, "latin", 6)), F.lit("."), F.substring(digest, 20, 6), F.lit("@example.org"))
     length = F.length(value)
     secret = F.when(value == F.upper(value), F.upper(F.substring(digest, 1, 64))).otherwise(digest).substr(F.lit(1), length)
+    start = F.regexp_extract(value, TOKEN_START, 0)
+    token = F.concat(start, F.when(value == F.upper(value), F.upper(digest)).otherwise(digest).substr(
+        F.lit(1), length - F.length(start)))
     return (F.when(kind == "email", email).when(kind == "name", names).when(kind == "secret", secret)
+            .when(kind == "token", token).when(kind == "card", with_check_digit(with_digits(value, digest)))
             .when(kind == "address", F.concat_ws(".", *map(octet, range(4))))
             .when(kind == "long_address", made_up_address(digest))
             .when(kind == "phone", F.concat(F.regexp_extract(value, COUNTRY_CODE, 0),
@@ -192,6 +224,8 @@ def plain_form(part: Column, digest: Column) -> Column:
             .when(part["type"] == "email", F.concat(F.substring(digest, 1, 6), F.substring(digest, 20, 6)))
             .when(part["type"] == "address", octets)
             .when(part["type"] == "long_address", made_up_address(digest))
+            .when(part["type"] == "token", F.substring(digest, 1, 16))
+            .when(part["type"] == "card", with_check_digit(with_digits(part["plain"], digest)))
             .when(part["type"] == "secret", F.substring(digest, F.lit(1), F.length(part["plain"])))
             .otherwise(with_digits(part["plain"], digest)))
 
@@ -211,7 +245,7 @@ def known_names(found: Column) -> Column:
         return F.zip_with(F.split(F.regexp_replace(value, f"^{TITLE}", ""), " "), plain_parts(value), lambda word, part: F.struct(
             (part["type"] == "first").alias("is_first"), word.alias("word"), part.alias("part")))
     names = F.flatten(F.transform(F.filter(found, lambda v: v.rlike(f"^{TITLE}")), words))
-    return F.array_sort(F.array_distinct(F.filter(names, lambda n: ~F.lower(n["word"]).isin(*PARTICLES))))
+    return F.array_sort(F.array_distinct(F.filter(names, lambda n: ~F.lower(n["word"]).isin(*PARTICLES, *ORDINARY))))
 
 
 def any_or_named(names: Column) -> Column:
