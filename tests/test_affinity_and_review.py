@@ -118,3 +118,15 @@ def test_lists_that_replace_each_other_within_a_day(spark):
     got = sorted(map(tuple, response.list_response(store, log).collect()))
     assert got == [(day.date(), 3, 4, 1, 2), (dt.date(2026, 10, 6), 1, 0, 0, 0)]
     assert response.list_response(store, log.limit(0)).count() == 2
+
+
+def test_lists_without_end_take_one_row_per_goods(spark):
+    # Made-up store dump and events; one event lies thousands of years ahead.
+    day = dt.datetime(2026, 10, 5)
+    store = spark.createDataFrame([(f"member_rec:{m}", "member_rec", "a,b", -1, day) for m in range(50)],
+                                  "record_key string, namespace string, record_value string, ttl_seconds int, written_at timestamp_ntz")
+    log = spark.createDataFrame([("1", "a", "click", "9999-12-31 00:00:00"), ("2", "b", "buy", "2026-10-05 00:00:00")],
+                                "member_id string, internal_id string, action string, event_time string")
+    got = response.list_response(store, log)
+    assert "sequence(" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert list(map(tuple, got.collect())) == [(day.date(), 50, 100, 1, 1)]
