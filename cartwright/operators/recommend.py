@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.ids import IdDictionary
+from cartwright.operators.top_goods import best_goods
 from cartwright.sources import stages
 
 log = logging.getLogger(__name__)
@@ -157,18 +158,19 @@ def log_regression_error(err: DataFrame) -> tuple[float, float]:
     return mse, rmse
 
 
-def top_n_arrays(model: ALSModel | Factors, n: int) -> DataFrame:
-    """Each member's ``n`` best-scoring goods as ``(member_index, recommendations)``.
+def top_n_arrays(model: ALSModel | Factors, n: int, members: DataFrame | None = None) -> DataFrame:
+    """Each member's ``n`` best-scoring goods as ``(member_index, recommendations)``, best first.
 
-    ALS scores members against goods block by block and keeps a bounded top-n
-    per member inside each block, so no member-by-goods product is materialised.
-    Goods the member already rated are not excluded.  A model without members gives no rows.
+    ``members`` may name some by ``member_index``; others then get no list.  Goods the member already
+    rated are not excluded.  A model without members gives no rows.
     """
-    if isinstance(model, Factors) and model.userFactors.isEmpty():
-        return model.userFactors.sparkSession.createDataFrame(
-            [], f"{USER_COL} int, recommendations array<struct<{ITEM_COL}: int, rating: float>>")
-    return model.recommendForAllUsers(n).select(
-        F.col(USER_COL), F.col("recommendations"))
+    users = model.userFactors
+    if members is not None:
+        users = users.join(members.select(F.col(USER_COL).alias("id")), "id", "left_semi")
+    entries = F.arrays_zip(F.col("goods").alias(ITEM_COL), F.col("scores").alias("rating"))
+    return best_goods(users, model.itemFactors, n).select(
+        F.col("member").alias(USER_COL),
+        entries.cast(f"array<struct<{ITEM_COL}: int, rating: float>>").alias("recommendations"))
 
 
 def ranked_entries(arrays: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def refresh_lists(batch: DataFrame, batch_id: int, kept_dir: str, model, trainin
               .select("member_index", "internal_index"))
     most = bought.groupBy("member_index").count().agg(F.max("count")).first()[0] or 0
     scored = recommend.flatten_recommendations(
-        model.recommendForUserSubset(active.select("member_index"), min(top_n + most, training.goods.size)))
+        recommend.top_n_arrays(model, min(top_n + most, training.goods.size), active.select("member_index")))
     order = Window.partitionBy("member_index").orderBy(F.desc("score"), "internal_index")
     left = (scored.join(bought, ["member_index", "internal_index"], "left_anti")
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= top_n))
