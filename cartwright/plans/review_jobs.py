@@ -55,7 +55,7 @@ def ranking_hits(behavior: DataFrame, work_dir: str, split_day: str = SPLIT_DAY,
             return 0
         model = recommend.load_or_fit(training.encoded, f"{work_dir}/model-{rank}", AlsSettings(rank=rank))
         members = truth.select("member_index").distinct()
-        lists = recommend.flatten_recommendations(model.recommendForUserSubset(members, top_n))
+        lists = recommend.flatten_recommendations(recommend.top_n_arrays(model, top_n, members))
         return lists.join(truth, ["member_index", "internal_index"], "left_semi").count()
 
     def recall(found: int) -> float | None:
