@@ -5,18 +5,23 @@ a basket of any size becomes blocks of about ``BLOCK_GOODS`` goods, and every pa
 is a row of its own, so one member with the whole catalog is spread over many tasks.  Pair counts
 combine on the map side before they are shuffled.
 
-Excess purchases are compared as whole numbers, ``shared * members - buyers * buyers``, so ties
-are exact.
+Pairs are counted by goods numbers that keep the order of the ids and also hold how many members
+bought the goods, so a pair's excess is known as soon as it is counted.  It is compared as a whole
+number, ``shared * members - buyers * buyers``, so ties are exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.events import GUEST_MEMBER
+from cartwright.operators.ids import build_dictionary
+from cartwright.session import run_dir
+from cartwright.sources import stages
 
 BLOCK_GOODS = 100
+_BUYERS = 0xFFFFFFFF  # the part of a goods number that holds its buyers
 
 
 def purchases(behavior: DataFrame) -> DataFrame:
@@ -26,17 +31,28 @@ def purchases(behavior: DataFrame) -> DataFrame:
             .select("member_id", "internal_id").distinct())
 
 
-def basket_blocks(bought: DataFrame, block_goods: int = BLOCK_GOODS) -> DataFrame:
+def numbered_purchases(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Purchases as ``(member_id, goods)`` with goods numbers, and the numbers: ``(internal_id, goods)``."""
+    work = run_dir(bought.sparkSession, "purchases")
+    bought = stages.reuse_or_write(bought, f"{work}/bought")
+    places = build_dictionary(bought, "internal_id", "place", f"{work}/places").df
+    buyers = bought.groupBy("internal_id").agg(F.count(F.lit(1)).alias("buyers"))
+    numbers = stages.reuse_or_write(places.join(buyers, "internal_id").select(
+        "internal_id", (F.shiftleft(F.col("place").cast("long"), 32) + F.col("buyers")).alias("goods")), f"{work}/numbers")
+    return stages.reuse_or_write(bought.join(numbers, "internal_id").select("member_id", "goods"), f"{work}/numbered"), numbers
+
+
+def basket_blocks(bought: DataFrame, block_goods: int = BLOCK_GOODS, item: str = "internal_id") -> DataFrame:
     """Baskets cut into blocks: ``(member_id, block, blocks, goods)``, ``goods`` of bounded length."""
     sizes = bought.groupBy("member_id").agg(F.ceil(F.count(F.lit(1)) / block_goods).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("internal_id"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64(item), F.col("blocks")).cast("int")
     return (bought.join(sizes, "member_id").groupBy("member_id", block.alias("block"), "blocks")
-            .agg(F.collect_list("internal_id").alias("goods")))
+            .agg(F.collect_list(item).alias("goods")))
 
 
 def shared_buyers(bought: DataFrame, block_goods: int = BLOCK_GOODS) -> DataFrame:
-    """``(internal_id, other_id, shared_members)`` for every two goods with a common buyer, listed both ways."""
-    blocks = basket_blocks(bought, block_goods)
+    """``(x, y, shared_members)`` for every two goods numbers ``x < y`` with a common buyer."""
+    blocks = basket_blocks(bought, block_goods, "goods")
     meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = blocks.select("member_id", F.col("block").alias("a"), meets.alias("b"), F.col("goods").alias("some"))
     right = blocks.select("member_id", meets.alias("a"), F.col("block").alias("b"), F.col("goods").alias("others"))
@@ -44,34 +60,30 @@ def shared_buyers(bought: DataFrame, block_goods: int = BLOCK_GOODS) -> DataFram
              .select("a", "b", "others", F.explode("some").alias("x"))
              .select("a", "b", "x", F.explode("others").alias("y"))
              .where((F.col("a") < F.col("b")) | (F.col("x") < F.col("y"))))
-    counted = pairs.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(
+    return pairs.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(
         F.count(F.lit(1)).alias("shared_members"))
-    both = F.explode(F.array(F.struct(F.col("x").alias("internal_id"), F.col("y").alias("other_id")),
-                             F.struct(F.col("y").alias("internal_id"), F.col("x").alias("other_id"))))
-    return counted.select(both.alias("pair"), "shared_members").select("pair.*", "shared_members")
 
 
 def goods_excess(bought: DataFrame, block_goods: int = BLOCK_GOODS) -> DataFrame:
     """``shared_buyers`` beyond chance: adds ``excess`` and the whole number ``excess_rank`` that orders it."""
-    members = bought.select("member_id").distinct().agg(F.count(F.lit(1)).cast("decimal(19,0)")).scalar()
-    buyers = bought.groupBy("internal_id").agg(F.count(F.lit(1)).cast("decimal(19,0)").alias("buyers"))
-    others = buyers.select(F.col("internal_id").alias("other_id"), F.col("buyers").alias("other_buyers"))
-    rank = F.col("shared_members").cast("decimal(19,0)") * members - F.col("buyers") * F.col("other_buyers")
-    return (shared_buyers(bought, block_goods).join(buyers, "internal_id").join(others, "other_id")
-            .select("internal_id", "other_id", "shared_members", rank.alias("excess_rank"))
+    members = bought.select("member_id").distinct().agg(F.count(F.lit(1))).scalar()
+    by_chance = F.col("x").bitwiseAND(_BUYERS) * F.col("y").bitwiseAND(_BUYERS)
+    return (shared_buyers(bought, block_goods).withColumn("excess_rank", F.col("shared_members") * members - by_chance)
             .where("excess_rank > 0")
             .withColumn("excess", F.col("excess_rank").cast("double") / members.cast("double")))
 
 
-def ordered_by_excess(other: str) -> list[Column]:
-    return [F.col("excess_rank").desc(), F.col(other)]
-
-
 def bought_together(behavior: DataFrame, top_n: int = 12, block_goods: int = BLOCK_GOODS) -> DataFrame:
     """Per goods, the ``top_n`` others with the greatest excess: ``(internal_id, rank, other_id, shared_members, excess)``."""
-    order = Window.partitionBy("internal_id").orderBy(*ordered_by_excess("other_id"))
-    ranked = goods_excess(purchases(behavior), block_goods).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= top_n).select("internal_id", "rank", "other_id", "shared_members", "excess")
+    bought, numbers = numbered_purchases(purchases(behavior))
+    both = F.explode(F.array(F.struct(F.col("x").alias("goods"), F.col("y").alias("other")),
+                             F.struct(F.col("y").alias("goods"), F.col("x").alias("other"))))
+    pairs = goods_excess(bought, block_goods).select(both.alias("pair"), "shared_members", "excess_rank", "excess").select(
+        "pair.*", "shared_members", "excess_rank", "excess")
+    order = Window.partitionBy("goods").orderBy(F.desc("excess_rank"), "other")
+    best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
+    others = numbers.select(F.col("goods").alias("other"), F.col("internal_id").alias("other_id"))
+    return best.join(numbers, "goods").join(others, "other").select("internal_id", "rank", "other_id", "shared_members", "excess")
 
 
 def reasons(listed: DataFrame, behavior: DataFrame) -> DataFrame:
@@ -80,11 +92,12 @@ def reasons(listed: DataFrame, behavior: DataFrame) -> DataFrame:
     ``listed`` has distinct ``(member_id, internal_id)``.  Every row stays; without a reason
     ``reason_id``, ``shared_members`` and ``excess`` are null.
     """
-    bought = purchases(behavior)
-    explained = goods_excess(bought).withColumnRenamed("other_id", "reason_id")
-    known = listed.join(bought.withColumnRenamed("internal_id", "reason_id"), "member_id").join(
-        explained, ["internal_id", "reason_id"])
-    best = known.groupBy("member_id", "internal_id").agg(F.min(F.struct(
-        (-F.col("excess_rank")).alias("order"), "reason_id", "shared_members", "excess")).alias("best"))
-    return listed.join(best, ["member_id", "internal_id"], "left").select(
-        "member_id", "internal_id", "best.reason_id", "best.shared_members", "best.excess")
+    bought, numbers = numbered_purchases(purchases(behavior))
+    known = listed.join(numbers, "internal_id").join(bought.withColumnRenamed("goods", "reason"), "member_id").select(
+        "member_id", "internal_id", "reason", F.least("goods", "reason").alias("x"), F.greatest("goods", "reason").alias("y"))
+    best = known.join(goods_excess(bought), ["x", "y"]).groupBy("member_id", "internal_id").agg(F.min(F.struct(
+        (-F.col("excess_rank")).alias("order"), "reason", "shared_members", "excess")).alias("best"))
+    named = best.select("member_id", "internal_id", "best.*").join(
+        numbers.select(F.col("goods").alias("reason"), F.col("internal_id").alias("reason_id")), "reason")
+    return listed.join(named, ["member_id", "internal_id"], "left").select(
+        "member_id", "internal_id", "reason_id", "shared_members", "excess")

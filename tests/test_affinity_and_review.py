@@ -130,3 +130,14 @@ def test_lists_without_end_take_one_row_per_goods(spark):
     got = response.list_response(store, log)
     assert "sequence(" not in got._jdf.queryExecution().optimizedPlan().toString()
     assert list(map(tuple, got.collect())) == [(day.date(), 50, 100, 1, 1)]
+
+
+def test_pairs_are_counted_by_number_and_reasons_list_them_once(spark):
+    frame = spark.createDataFrame([(m, g, 0, 0, 1, "d") for m, own in {"1": "ab", "2": "ab", "3": "c"}.items() for g in own], BEHAVIOR)
+    bought, numbers = affinity.numbered_purchases(affinity.purchases(frame))
+    assert affinity.shared_buyers(bought).dtypes == [("x", "bigint"), ("y", "bigint"), ("shared_members", "bigint")]
+    place = {r["internal_id"]: divmod(r["goods"], 2**32) for r in numbers.collect()}
+    assert place == {"a": (0, 2), "b": (1, 2), "c": (2, 1)}
+    listed = spark.createDataFrame([("1", "a"), ("1", "b"), ("3", "a"), ("4", "x")], "member_id string, internal_id string")
+    got = {tuple(r)[:4] for r in affinity.reasons(listed, frame).collect()}
+    assert got == {("1", "a", "b", 2), ("1", "b", "a", 2), ("3", "a", None, None), ("4", "x", None, None)}
