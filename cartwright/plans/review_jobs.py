@@ -17,6 +17,7 @@ from cartwright.operators.recommend import AlsSettings
 from cartwright.operators.response import list_response
 from cartwright.plans import nightly
 from cartwright.session import run_dir
+from cartwright.sources import stages
 from cartwright.sources.tables import read_table
 
 # Behaviour before this day trains; later behaviour is what a list should have foreseen.
@@ -127,7 +128,8 @@ def reconciled_days(behavior: DataFrame, events: DataFrame, differences_path: st
     keys = side(log, "log", "warehouse").unionByName(side(warehouse, "warehouse", "log")).groupBy(
         "member_id", "internal_id", "dt").agg(*(F.sum(c).alias(c) for c in names))
     same = " and ".join(["log = warehouse", *(f"log_{c} = warehouse_{c}" for c in COUNT_COLUMNS)])
-    keys = keys.withColumn("same", F.expr(same))
+    # Written once, so that neither the log nor the warehouse is summed up again for the equal keys.
+    keys = stages.reuse_or_write(keys.withColumn("same", F.expr(same)), f"{differences_path}-and-equal-keys")
     equal = keys.where("same").groupBy("dt").agg(F.count(F.lit(1)).alias("equal_keys"))
     keys.where("not same").drop("same").write.parquet(differences_path)
     gaps = [F.sum(F.col(f"warehouse_{c}") - F.col(f"log_{c}")).alias(c.replace("_cnt", "_gap")) for c in COUNT_COLUMNS]
