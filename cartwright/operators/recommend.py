@@ -14,7 +14,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.operators.ids import IdDictionary
@@ -31,7 +31,8 @@ ITEM_COL = "internal_index"
 class AlsSettings:
     """Factorisation settings; the defaults are the recommender's production values.
 
-    Without block counts, there are as many as the session runs tasks at once.
+    Without block counts, there is one block for every two tasks that the session runs at once.
+    In each round, most vectors are sent to every block of the other side, so more blocks send more.
     """
 
     rank: int = 20
@@ -53,6 +54,10 @@ class Factors:
     itemFactors: DataFrame
 
 
+def default_blocks(spark: SparkSession) -> int:
+    return max(1, spark.sparkContext.defaultParallelism // 2)
+
+
 def fit_als(encoded: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel | Factors:
     """Fit ALS on ``(member_index, internal_index, rating)`` rows.
 
@@ -64,7 +69,7 @@ def fit_als(encoded: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSMod
     if encoded.isEmpty():
         none = encoded.sparkSession.createDataFrame([], "id int, features array<float>")
         return Factors(none, none)
-    blocks = encoded.sparkSession.sparkContext.defaultParallelism
+    blocks = default_blocks(encoded.sparkSession)
     scale = 1.0
     if not settings.implicit:
         # One corrupt counter makes the normal equations numerically indefinite.  In units of

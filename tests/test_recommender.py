@@ -225,3 +225,19 @@ def test_member_segments_sit_at_nearest_centre(spark, data_root):
         d = {k: np.linalg.norm(factors[index[r["member_id"]]] - v) for k, v in c.items()}
         assert 0 <= r["segment"] < 8
         assert d[r["segment"]] <= min(d.values()) + 1e-9
+
+
+def test_factors_are_sent_to_fewer_blocks_than_there_are_cores(spark, monkeypatch):
+    built = []
+
+    class Recorded(recommend.ALS):
+        def fit(self, dataset):
+            built.append((self.getNumUserBlocks(), self.getNumItemBlocks()))
+            return super().fit(dataset)
+
+    monkeypatch.setattr(recommend, "ALS", Recorded)
+    ratings = spark.createDataFrame([(0, 0, 1.0), (1, 0, 2.0), (1, 1, 3.0)], "member_index int, internal_index int, rating double")
+    recommend.fit_als(ratings, recommend.AlsSettings(rank=2, max_iter=1))
+    recommend.fit_als(ratings, recommend.AlsSettings(rank=2, max_iter=1, user_blocks=3, item_blocks=5))
+    half = max(1, spark.sparkContext.defaultParallelism // 2)
+    assert built == [(half, half), (3, 5)]
