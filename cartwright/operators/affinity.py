@@ -8,6 +8,9 @@ combine on the map side before they are shuffled.
 Pairs are counted by goods numbers that keep the order of the ids and also hold how many members
 bought the goods, so a pair's excess is known as soon as it is counted.  It is compared as a whole
 number, ``shared * members - buyers * buyers``, so ties are exact.
+
+Where only some pairs are asked for, they are counted through the buyers of each pair's rarer
+goods, so large baskets cost no more than their goods.
 """
 
 from __future__ import annotations
@@ -64,11 +67,21 @@ def shared_buyers(bought: DataFrame, block_goods: int = BLOCK_GOODS) -> DataFram
         F.count(F.lit(1)).alias("shared_members"))
 
 
-def goods_excess(bought: DataFrame, block_goods: int = BLOCK_GOODS) -> DataFrame:
-    """``shared_buyers`` beyond chance: adds ``excess`` and the whole number ``excess_rank`` that orders it."""
+def shared_by_pairs(pairs: DataFrame, bought: DataFrame) -> DataFrame:
+    """``shared_buyers`` of the given distinct pairs ``x < y`` only."""
+    x_rarer = F.col("x").bitwiseAND(_BUYERS) <= F.col("y").bitwiseAND(_BUYERS)
+    rarer = pairs.select(F.when(x_rarer, F.col("x")).otherwise(F.col("y")).alias("rarer"),
+                         F.when(x_rarer, F.col("y")).otherwise(F.col("x")).alias("goods"))
+    buyers = rarer.join(bought.withColumnRenamed("goods", "rarer"), "rarer")
+    return (buyers.join(bought, ["member_id", "goods"]).groupBy("rarer", "goods").agg(F.count(F.lit(1)).alias("shared_members"))
+            .select(F.least("rarer", "goods").alias("x"), F.greatest("rarer", "goods").alias("y"), "shared_members"))
+
+
+def beyond_chance(shared: DataFrame, bought: DataFrame) -> DataFrame:
+    """Pairs shared more often than by chance: adds ``excess`` and the whole number ``excess_rank`` that orders it."""
     members = bought.select("member_id").distinct().agg(F.count(F.lit(1))).scalar()
     by_chance = F.col("x").bitwiseAND(_BUYERS) * F.col("y").bitwiseAND(_BUYERS)
-    return (shared_buyers(bought, block_goods).withColumn("excess_rank", F.col("shared_members") * members - by_chance)
+    return (shared.withColumn("excess_rank", F.col("shared_members") * members - by_chance)
             .where("excess_rank > 0")
             .withColumn("excess", F.col("excess_rank").cast("double") / members.cast("double")))
 
@@ -78,7 +91,7 @@ def bought_together(behavior: DataFrame, top_n: int = 12, block_goods: int = BLO
     bought, numbers = numbered_purchases(purchases(behavior))
     both = F.explode(F.array(F.struct(F.col("x").alias("goods"), F.col("y").alias("other")),
                              F.struct(F.col("y").alias("goods"), F.col("x").alias("other"))))
-    pairs = goods_excess(bought, block_goods).select(both.alias("pair"), "shared_members", "excess_rank", "excess").select(
+    pairs = beyond_chance(shared_buyers(bought, block_goods), bought).select(both.alias("pair"), "shared_members", "excess_rank", "excess").select(
         "pair.*", "shared_members", "excess_rank", "excess")
     order = Window.partitionBy("goods").orderBy(F.desc("excess_rank"), "other")
     best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
@@ -93,9 +106,10 @@ def reasons(listed: DataFrame, behavior: DataFrame) -> DataFrame:
     ``reason_id``, ``shared_members`` and ``excess`` are null.
     """
     bought, numbers = numbered_purchases(purchases(behavior))
-    known = listed.join(numbers, "internal_id").join(bought.withColumnRenamed("goods", "reason"), "member_id").select(
+    known = listed.join(numbers, "internal_id").join(bought.withColumnRenamed("goods", "reason"), "member_id").where("goods <> reason").select(
         "member_id", "internal_id", "reason", F.least("goods", "reason").alias("x"), F.greatest("goods", "reason").alias("y"))
-    best = known.join(goods_excess(bought), ["x", "y"]).groupBy("member_id", "internal_id").agg(F.min(F.struct(
+    shared = shared_by_pairs(known.select("x", "y").distinct(), bought)
+    best = known.join(beyond_chance(shared, bought), ["x", "y"]).groupBy("member_id", "internal_id").agg(F.min(F.struct(
         (-F.col("excess_rank")).alias("order"), "reason", "shared_members", "excess")).alias("best"))
     named = best.select("member_id", "internal_id", "best.*").join(
         numbers.select(F.col("goods").alias("reason"), F.col("internal_id").alias("reason_id")), "reason")

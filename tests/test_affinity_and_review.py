@@ -44,6 +44,30 @@ def test_bought_together_equals_brute_force(spark, block_goods):
     assert got == _together(baskets)
 
 
+def test_reasons_count_only_the_pairs_they_need(spark, monkeypatch):
+    rng = random.Random(3)
+    goods = [f"G{i:02}" for i in range(25)]
+    baskets = {f"m{i}": set(rng.sample(goods, rng.choice([1, 3, 6]))) for i in range(50)} | {"all": set(goods)}
+    frame = spark.createDataFrame([(m, g, 0, 0, 1, "d") for m, own in baskets.items() for g in own], BEHAVIOR)
+    bought, _ = affinity.numbered_purchases(affinity.purchases(frame))
+    every = {(r["x"], r["y"]): r["shared_members"] for r in affinity.shared_buyers(bought).collect()}
+    asked = sorted(every)[::7]
+    some = affinity.shared_by_pairs(spark.createDataFrame(asked, "x long, y long"), bought).collect()
+    assert {(r["x"], r["y"]): r["shared_members"] for r in some} == {pair: every[pair] for pair in asked} and len(some) == len(asked)
+
+    # One member with all goods must not bring all pairs of goods into the count.
+    monkeypatch.setattr(affinity, "shared_buyers", None)
+    listed = [(m, g) for m in ("m1", "m2", "m3", "new") for g in (*goods[:6], "unknown")]
+    got = {(r["member_id"], r["internal_id"]): (r["reason_id"], r["shared_members"])
+           for r in affinity.reasons(spark.createDataFrame(listed, "member_id string, internal_id string"), frame).collect()}
+    buyers = {g: {m for m, own in baskets.items() if g in own} for g in (*goods, "unknown")}
+    for member, y in listed:
+        scored = [(len(buyers[x]) * len(buyers[y]) - len(buyers[x] & buyers[y]) * len(baskets), x)
+                  for x in baskets.get(member, ()) if x != y]
+        rank, best = min(scored, default=(0, None))
+        assert got[member, y] == ((best, len(buyers[best] & buyers[y])) if rank < 0 else (None, None))
+
+
 def test_a_basket_with_all_goods_is_spread_over_blocks(spark):
     rows = [("m", f"G{i}", 0, 0, 1, "d") for i in range(2000)]
     blocks = affinity.basket_blocks(affinity.purchases(spark.createDataFrame(rows, BEHAVIOR))).collect()
