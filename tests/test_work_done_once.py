@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from cartwright.plans import recommender_jobs, review_jobs
+from cartwright.plans import nightly, recommender_jobs, review_jobs
+from cartwright.sources.behavior import parse_behavior_lines
 
 
 def _plan(df) -> str:
@@ -31,3 +32,12 @@ def test_coverage_makes_the_lists_once(spark, tmp_path):
     got = recommender_jobs.recommendation_coverage(spark, str(tmp_path))
     assert "MapInArrow" not in _plan(got)
     assert tuple(got.first())[:4] == (20, 9, 9, 1.0)
+
+
+def test_nightly_lists_parse_each_line_once_for_all_steps(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([("m1,g1,1,0,2",), ("m2,g1,x,0,0",), ("m2,g2, 3 ,1,0\r",)], "line string")
+    assert _plan(parse_behavior_lines(lines)).count("split(") <= 6
+    monkeypatch.setattr(nightly, "run_nightly", lambda ratings, *_: ratings)
+    ratings = nightly.nightly_from_lines(lines, None, str(tmp_path), f"{tmp_path}/store")
+    assert "split(" not in _plan(ratings)
+    assert sorted(map(tuple, ratings.collect())) == [("m1", "g1", 7.0), ("m2", "g2", 5.0)]
