@@ -64,6 +64,17 @@ def test_counts_survive_a_stop_between_batches(spark, data_root):
     assert_same(jobs.current_counts(spark, kept), data_dir, jobs.RUNNING_BEHAVIOR_COUNTS_SQL)
 
 
+def test_seen_events_are_kept_on_disk(spark, data_root):
+    schema = spark.read.parquet(f"{data_root}/sf0.001/member_events.parquet").schema
+    _, files = _split_log(f"{data_root}/sf0.001", 1)
+    work = tempfile.mkdtemp(prefix="stream-")
+    before = {key: spark.conf.get(key, None) for key in jobs.STATE_ON_DISK}
+    _run(spark, _log(spark, files, schema), schema, work)
+    with open(f"{work}/checkpoint/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert before == {key: spark.conf.get(key, None) for key in jobs.STATE_ON_DISK}
+
+
 def _batch(spark, events, first_batch: int = 1):
     """Events as the state passes them on when they are all new, or were all seen before."""
     order = F.min(inc.arrival_order()).alias("first")
