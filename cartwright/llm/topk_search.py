@@ -4,10 +4,13 @@ Vectors are cut into segments, coarse and fine.  With m values per segment, mean
 deviations s, t, the inner product of two vectors is at most the sum of m * (u * v + s * t)
 over the segments; the same sums bound their distance from below.  Pairs that the coarse
 bound leaves above a query's k-th best score so far are bounded finely, and only the rest is
-multiplied out.
+multiplied out.  Where the coarse bound leaves many pairs of two blocks, one matrix product
+of the rows that are left costs less than looking at the pairs one by one.
 
 Queries and candidates travel as blocks of rows.  Every query block meets every candidate
-block once, over a join on the block's number, so memory is bounded by two blocks.
+block once, in the task that reads the candidates, so candidates are never copied or shuffled
+and memory is bounded by two blocks.  A task carries each query's k-th best score from block
+to block.
 
 Defined results: components become floor(256 * x), and scores are exact integers.  A vector
 that is null, empty, or has a null or non-finite component takes no part.  Vectors of
@@ -30,6 +33,8 @@ from cartwright.sources.tables import read_table
 SCALE = 256
 COARSE, FINE = 4, 16
 BLOCK_ROWS = 2048
+#: With a larger share of pairs left by the coarse bound, blocks are multiplied as matrices.
+MANY_LEFT = 1 / 50
 
 BLOCK_SCHEMA = "size int, ids binary, rows binary"
 
@@ -61,53 +66,86 @@ def statistics(rows: np.ndarray, segments: int) -> np.ndarray:
                            for p in parts], axis=1)
 
 
+def largest_sum(queries: np.ndarray, rows: np.ndarray) -> float:
+    """No sum of products of a query and a row can be further from 0, on the way included."""
+    return np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * rows.shape[1]
+
+
 def exact(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Integer inner products of each query with its row."""
-    largest = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * rows.shape[1]
-    if largest < 2**53:
+    if largest_sum(queries, rows) < 2**53:
         return np.einsum("ij,ij->i", queries, rows).astype(np.int64)
     return np.array([sum(int(a) * int(b) for a, b in zip(q, r)) for q, r in zip(queries, rows)], np.int64)
 
 
 def search(k: int):
-    """A mapInArrow function from pairs of blocks to each query's best k of the candidate block."""
+    """A mapInArrow function from pairs of blocks to each query's best k of the candidate block.
+
+    Candidates below a query's k-th best score in the blocks before are left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached: dict[int, np.ndarray] = {}
         for batch in batches:
             for i in range(batch.num_rows):
-                size, query_ids, queries, ids, rows = (c[i].as_py() for c in batch.columns)
-                found = best(np.frombuffer(query_ids, np.int64), np.frombuffer(queries).reshape(-1, size),
-                             np.frombuffer(ids, np.int64), np.frombuffer(rows).reshape(-1, size), k)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "vec_id", "score"])
+                block, query_size, query_ids, queries, size, ids, rows = (c[i] for c in batch.columns)
+                if query_size != size:
+                    continue
+                block, size = block.as_py(), size.as_py()
+                query_ids, ids = (np.frombuffer(x.as_buffer(), np.int64) for x in (query_ids, ids))
+                queries, rows = (np.frombuffer(x.as_buffer()).reshape(-1, size) for x in (queries, rows))
+                before = reached.get(block, np.full((len(queries), k), -np.inf))
+                q, c, score = best(query_ids, queries, ids, rows, k, before.min(axis=1))
+                added = np.full_like(before, -np.inf)
+                added[q, np.arange(len(q)) - np.searchsorted(q, q)] = score
+                reached[block] = np.sort(np.hstack([before, added]), axis=1)[:, k:]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (query_ids[q], ids[c], score)],
+                                                 names=["query_id", "vec_id", "score"])
     return run
 
 
-def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> tuple:
-    """Each query's k best candidates of one block: (query_id, vec_id, score) arrays."""
-    order = np.argsort(ids, kind="stable")
-    ids, rows = ids[order], rows[order]
+def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int,
+         least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's k best candidates of one block that score ``least`` or more.
+
+    Returns the numbers of the queries, in order, and of their candidates, best first, and the scores.
+    """
     bound = statistics(queries, COARSE) @ statistics(rows, COARSE).T
     bound[query_ids[:, None] == ids[None, :]] = -np.inf
-    slack = 1e-9 * (1 + np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * rows.shape[1])
+    slack = 1e-9 * (1 + largest_sum(queries, rows))
     first = min(len(ids), 4 * k)
-    q = np.repeat(np.arange(len(queries)), first)
-    c = np.argpartition(-bound, first - 1, axis=1)[:, :first].ravel()
-    seen = np.where(np.isneginf(bound[q, c]), -np.inf, exact(queries[q], rows[c]).astype(float)).reshape(-1, first)
-    least = np.sort(seen, axis=1)[:, -k] if first >= k else np.full(len(queries), -np.inf)
-    q, c = np.nonzero((bound >= least[:, None] - slack) & (bound > -np.inf))
+    fresh = np.flatnonzero(np.isneginf(least))
+    if first >= k and len(fresh):
+        q = np.repeat(fresh, first)
+        c = np.argpartition(-bound[fresh], first - 1, axis=1)[:, :first].ravel()
+        seen = np.where(np.isneginf(bound[q, c]), -np.inf, exact(queries[q], rows[c]).astype(float)).reshape(-1, first)
+        least = least.copy()
+        least[fresh] = np.sort(seen, axis=1)[:, -k]
+    left = (bound >= least[:, None] - slack) & (bound > -np.inf)
+    if np.count_nonzero(left) > MANY_LEFT * left.size and largest_sum(queries, rows) < 2**53:
+        # Whole numbers up to 2**24 are exact in single precision, and those up to 2**53 in double.
+        exact_type = np.float32 if largest_sum(queries, rows) < 2**24 else np.float64
+        some = np.flatnonzero(left.any(axis=0))
+        scores = queries.astype(exact_type) @ rows[some].astype(exact_type).T
+        q, c = np.nonzero(left[:, some] & (scores >= least[:, None]))
+        score, c = scores[q, c].astype(np.int64), some[c]
+    else:
+        q, c, score = one_by_one(queries, rows, *np.nonzero(left), least - slack)
+    order = np.lexsort((ids[c], -score, q))
+    q, c, score = q[order], c[order], score[order]
+    top = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return q[top], c[top], score[top]
+
+
+def one_by_one(queries: np.ndarray, rows: np.ndarray, q: np.ndarray, c: np.ndarray, least: np.ndarray) -> tuple:
+    """The pairs (q, c) whose fine bound reaches the query's ``least``, with their scores."""
     fine_queries, fine_rows = statistics(queries, FINE), statistics(rows, FINE)
-    parts = []
+    parts = [(q[:0], c[:0], np.zeros(0, np.int64))]
     for at in range(0, len(q), 200_000):
         a, b = q[at: at + 200_000], c[at: at + 200_000]
-        left = np.einsum("ij,ij->i", fine_queries[a], fine_rows[b]) >= least[a] - slack
+        left = np.einsum("ij,ij->i", fine_queries[a], fine_rows[b]) >= least[a]
         a, b = a[left], b[left]
         parts.append((a, b, exact(queries[a], rows[b])))
-    if not parts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    q, c, score = (np.concatenate(x) for x in zip(*parts))
-    order = np.lexsort((c, -score, q))
-    q, c, score = q[order], c[order], score[order]
-    rank = np.arange(len(q)) - np.searchsorted(q, q)
-    return query_ids[q[rank < k]], ids[c[rank < k]], score[rank < k]
+    return tuple(np.concatenate(x) for x in zip(*parts))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -118,17 +156,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     usable = vectors.select(F.col("vec_id").cast("long"), "embedding", is_query.alias("is_query")).where(
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    query_blocks = written(usable.where("is_query").select("vec_id", "embedding").mapInArrow(pack, BLOCK_SCHEMA)
-                           .withColumn("block", F.monotonically_increasing_id()), "search-queries")
-    numbered = written(query_blocks.select("block", "size", F.row_number().over(
-        Window.partitionBy("size").orderBy("block")).alias("nth")), "search-numbers")
-    queries = query_blocks.join(numbered, ["block", "size"]).select(
-        "size", "nth", F.col("ids").alias("query_ids"), F.col("rows").alias("queries"))
-    counts = numbered.groupBy("size").agg(F.max("nth").alias("n"))
-    candidates = (usable.select("vec_id", "embedding").mapInArrow(pack, BLOCK_SCHEMA).join(counts, "size")
-                  .select("size", "ids", "rows", F.explode(F.sequence(F.lit(1), "n")).alias("nth")))
-    pairs = candidates.join(queries, ["size", "nth"]).select("size", "query_ids", "queries", "ids", "rows")
-    found = pairs.mapInArrow(search(k), "query_id long, vec_id long, score long")
+    queries = written(usable.where("is_query").select("vec_id", "embedding").mapInArrow(pack, BLOCK_SCHEMA).select(
+        F.monotonically_increasing_id().alias("block"), F.col("size").alias("query_size"), F.col("ids").alias("query_ids"),
+        F.col("rows").alias("queries")), "search-queries")
+    candidates = written(usable.select("vec_id", "embedding").mapInArrow(pack, BLOCK_SCHEMA), "search-candidates")
+    found = queries.crossJoin(candidates).mapInArrow(search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
