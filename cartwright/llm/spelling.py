@@ -37,6 +37,8 @@ TOP_LEVELS = 3
 SUBTREE_WORDS = 50_000
 #: A node with at most so many words is compared at once with all words that reached it.
 LEAF_WORDS = 48
+#: So many words of a subtree are looked up together, and about so many pairs compared.
+VISITORS, PAIRS = 20_000, 200_000
 
 MIN_LETTERS, MIN_COUNT = 7, 2
 #: A word is a variant of a near word that is so many times as common.
@@ -53,8 +55,9 @@ def count_words(min_letters: int):
     """A mapInArrow function from texts to (word, n) with the counts of each batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                texts = text_array(whole.slice(start, 2000), "text")
+            parts = []
+            for start in range(0, whole.num_rows, 500):
+                texts = text_array(whole.slice(start, 500), "text")
                 _, where, data = texts.buffers()
                 bounds = np.frombuffer(where, np.int64)[texts.offset: texts.offset + len(texts) + 1]
                 raw = np.frombuffer(data or b"", np.uint8)[bounds[0]: bounds[-1]]
@@ -68,8 +71,10 @@ def count_words(min_letters: int):
                 words = pa.LargeStringArray.from_buffers(
                     len(starts), pa.py_buffer(cuts), pa.py_buffer(TO_LOWER[raw[inside]]))
                 counted = words.filter(pc.greater_equal(pc.utf8_length(words), min_letters)).value_counts()
-                yield pa.RecordBatch.from_arrays(
-                    [counted.field("values").cast(pa.string()), counted.field("counts")], names=["word", "n"])
+                parts.append(pa.table({"word": counted.field("values").cast(pa.string()), "n": counted.field("counts")}))
+            if parts:
+                total = pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")])
+                yield from total.select(["word", "n_sum"]).rename_columns(["word", "n"]).combine_chunks().to_batches()
     return run
 
 
@@ -96,19 +101,20 @@ def level_counts(codes: np.ndarray) -> np.ndarray:
     return np.bincount(flat, minlength=n * levels).reshape(n, levels).astype(np.int16)
 
 
-def reachable(visitors: np.ndarray, words: np.ndarray, surplus: int, missing: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (visitor, word) whose group counts differ by at most the budget.
+def reachable(visitors: np.ndarray, words: np.ndarray, surplus: int, missing: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (visitor, word) whose group counts differ by at most the budget, in parts of about ``PAIRS``.
 
     ``words`` is sorted by its columns, the levels of the trie, and is walked depth first by all
     visitors together.
     """
     found: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting = 0
     stack = [(0, 0, len(words), np.arange(len(visitors)), np.full(len(visitors), surplus, np.int16),
               np.full(len(visitors), missing, np.int16))]
     while stack:
         level, low, high, who, more, less = stack.pop()
         if level == words.shape[1] or high - low <= LEAF_WORDS:
-            step = max(1, 200_000 // (high - low))
+            step = max(1, PAIRS // (high - low))
             for at in range(0, len(who), step):
                 own = who[at: at + step]
                 apart = visitors[own, None, level:] - words[None, low:high, level:]
@@ -116,6 +122,10 @@ def reachable(visitors: np.ndarray, words: np.ndarray, surplus: int, missing: in
                 under = over - apart.sum(axis=2, dtype=np.int16)
                 v, w = np.nonzero((over <= more[at: at + step, None]) & (under <= less[at: at + step, None]))
                 found.append((own[v], w + low))
+                waiting += len(v)
+                if waiting >= PAIRS:
+                    yield tuple(np.concatenate(side) for side in zip(*found))
+                    found, waiting = [], 0
             continue
         column = words[low:high, level]
         cuts = np.flatnonzero(np.diff(column)) + 1
@@ -125,9 +135,8 @@ def reachable(visitors: np.ndarray, words: np.ndarray, surplus: int, missing: in
             fits = np.flatnonzero((left >= 0) & (lack >= 0))
             if len(fits):
                 stack.append((level + 1, low + a, low + b, who[fits], left[fits], lack[fits]))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return tuple(np.concatenate(side) for side in zip(*found))
+    if found:
+        yield tuple(np.concatenate(side) for side in zip(*found))
 
 
 def one_edit(longer: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
@@ -150,27 +159,28 @@ def compare_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         length, half = group.column("length")[0].as_py(), group.column("half")[0].as_py()
         word, n = group.column("word").combine_chunks(), group.column("n").to_numpy()
         size = pc.utf8_length(word).to_numpy(zero_copy_only=False)
-        codes = letters(word, length + 1)
-        counts = level_counts(codes)
         index = np.flatnonzero(own)
-        index = index[np.lexsort(counts[index].T[::-1])]
+        codes = letters(word.take(pa.array(index)), length)
+        counts = level_counts(codes)
+        order = np.lexsort(counts.T[::-1])
+        index, codes, counts = index[order], codes[order], counts[order]
         for extra in (0, 1):
-            visitor = np.flatnonzero(size == length + extra)
-            v, w = reachable(counts[visitor], counts[index], 1, 1 - extra)
-            v, w = visitor[v], index[w]
-            fits = ~own[v] | (v < w)  # two words of this subtree meet twice
-            v, w = v[fits], w[fits]
-            near = np.zeros(len(v), bool)
-            for at in range(0, len(v), 500_000):
-                a, b = codes[v[at: at + 500_000], :length + extra], codes[w[at: at + 500_000]]
-                near[at: at + 500_000] = one_edit(a, b, length)
-                if half:  # equal first halves count in part 1 alone, others in part 2
-                    alike = (a[:, :length // 2] == b[:, :length // 2]).all(axis=1)
-                    near[at: at + 500_000] &= alike == (half == 1)
-            v, w = v[near], w[near]
-            a, b = np.concatenate([v, w]), np.concatenate([w, v])
-            yield pa.RecordBatch.from_arrays(
-                [word.take(pa.array(a)), word.take(pa.array(b)), pa.array(n[b])], names=["word", "near", "near_n"])
+            every = np.flatnonzero(size == length + extra)
+            for at in range(0, len(every), VISITORS):
+                visitor = every[at: at + VISITORS]
+                visitor_codes = letters(word.take(pa.array(visitor)), length + extra)
+                for v, w in reachable(level_counts(visitor_codes), counts, 1, 1 - extra):
+                    fits = ~own[visitor[v]] | (visitor[v] < index[w])  # two words of this subtree meet twice
+                    v, w = v[fits], w[fits]
+                    a, b = visitor_codes[v], codes[w]
+                    near = one_edit(a, b, length)
+                    if half:  # equal first halves count in part 1 alone, others in part 2
+                        alike = (a[:, :length // 2] == b[:, :length // 2]).all(axis=1)
+                        near &= alike == (half == 1)
+                    v, w = visitor[v[near]], index[w[near]]
+                    a, b = np.concatenate([v, w]), np.concatenate([w, v])
+                    yield pa.RecordBatch.from_arrays(
+                        [word.take(pa.array(a)), word.take(pa.array(b)), pa.array(n[b])], names=["word", "near", "near_n"])
 
 
 def subtree_visits() -> list[tuple[int, ...]]:

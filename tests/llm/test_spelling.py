@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from cartwright.llm import spelling
 
 
@@ -68,3 +71,17 @@ def test_chains_of_forms_and_very_long_words(spark):
 
 def test_empty_table(spark):
     assert found(spark, []) == {}
+
+
+def test_memory_does_not_grow_with_the_pairs_compared():
+    # Made-up words of the same letters, so that every word must be compared with every other one.
+    rng = random.Random(4)
+    words = sorted({"".join(rng.sample("eettaaoiin", 10)) for _ in range(3000)})
+    rows = pa.RecordBatch.from_pylist([{"subtree": "x", "length": 10, "half": 0, "own": True, "word": w, "n": 2} for w in words])
+    tracemalloc.start()
+    try:
+        near = sum(batch.num_rows for batch in spelling.compare_subtrees(iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert near == 0 and peak < 80_000_000
