@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cartwright.session import run_dir
 
-IS_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 TO_LOWER = np.arange(256, dtype=np.uint8)
 TO_LOWER[65:91] += 32
 
@@ -61,12 +60,14 @@ def split_words(texts: pa.Array, lower: bool) -> tuple[np.ndarray, np.ndarray, p
     bounds = np.frombuffer(where, np.int64)[texts.offset: texts.offset + len(texts) + 1]
     raw = np.frombuffer(data or b"", np.uint8)[bounds[0]: bounds[-1]]
     bounds = bounds - bounds[0]
-    inside = ~IS_BLANK[raw]
+    inside = (raw != 32) & (raw - np.uint8(9) > 4)  # bytes below 9 wrap around
     fresh = np.ones(len(raw) + 1, bool)  # the byte before isn't in the same word
     np.logical_not(inside, out=fresh[1:])
     fresh[bounds] = True
     starts = np.flatnonzero(inside & fresh[:-1])
-    letters = (TO_LOWER[raw] if lower else raw)[inside]
+    letters = raw[inside]
+    if lower:
+        letters |= (letters - np.uint8(65) < 26).view(np.uint8) << 5
     cuts = np.append(np.cumsum(inside)[starts] - 1, len(letters)).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(cuts), pa.py_buffer(letters))
     encoded = words.dictionary_encode()

@@ -116,26 +116,25 @@ class LogBilinear:
 
     def predictions(self, context: np.ndarray) -> np.ndarray:
         vectors, weights = self.arrays[:2]
-        return sum(vectors[context[:, i]] * weights[i] for i in range(CONTEXT))
+        return sum(vectors.take(context[:, i], axis=0) * weights[i] for i in range(CONTEXT))
 
     def log_probabilities(self, context: np.ndarray, output: np.ndarray) -> np.ndarray:
         """The natural log-probability of each output after its context."""
         _, _, first, first_bias, grouped, grouped_bias = self.arrays
         result = np.empty(len(output))
-        for at in range(0, len(output), 16_384):
-            out, predicted = output[at: at + 16_384], self.predictions(context[at: at + 16_384])
-            chance = log_softmax_at(predicted @ first.T + first_bias, self.first_level(out))
+        for at in range(0, len(output), 131_072):
+            out, predicted = output[at: at + 131_072], self.predictions(context[at: at + 131_072])
+            chance = log_softmax_at(predicted, first, first_bias, self.first_level(out))
             inner = np.flatnonzero((out >= self.top) & (out < self.n_words))
-            group = (out[inner] - self.top) // self.group_size
-            order = np.argsort(group, kind="stable")
-            inner, group = inner[order], group[order]
+            group, place = np.divmod(out[inner] - self.top, self.group_size)
+            order = np.argsort(group.astype(np.int16 if self.group_size < 2**15 else np.int64), kind="stable")
+            inner, group, place = inner[order], group[order], place[order]
             starts = np.flatnonzero(np.diff(group, prepend=-1))
             for a, b in zip(starts, np.append(starts[1:], len(group))):
                 low = group[a] * self.group_size
                 members, rows = slice(low, low + self.group_size), inner[a:b]
-                chance[rows] += log_softmax_at(predicted[rows] @ grouped[members].T + grouped_bias[members],
-                                               out[rows] - self.top - low)
-            result[at: at + 16_384] = chance
+                chance[rows] += log_softmax_at(predicted[rows], grouped[members], grouped_bias[members], place[a:b])
+            result[at: at + 131_072] = chance
         return result
 
     def learn(self, context: np.ndarray, output: np.ndarray, noise: list[np.ndarray], squares: list[np.ndarray],
@@ -144,48 +143,87 @@ class LogBilinear:
 
         ``noise`` has the outputs' shares at both levels, ``squares`` the sums of squared slopes.
         """
-        predicted = self.predictions(context)
+        vectors, weights = self.arrays[:2]
+        before = [vectors.take(context[:, i], axis=0) for i in range(CONTEXT)]
+        predicted = sum(b * w for b, w in zip(before, weights))
         pull = np.zeros_like(predicted)
         inner = np.flatnonzero((output >= self.top) & (output < self.n_words))
-        for level, rows, target in ((0, slice(None), self.first_level(output)), (1, inner, output[inner] - self.top)):
+        for level, rows, target in ((0, None, self.first_level(output)), (1, inner, output.take(inner) - self.top)):
             if not len(target):
                 continue
             vectors, bias = self.arrays[2 + 2 * level: 4 + 2 * level]
             drawn = np.minimum(np.searchsorted(np.cumsum(noise[level]), rng.random(NOISE)), len(bias) - 1)
-            own = predicted[rows]
+            own = predicted if rows is None else predicted.take(rows, axis=0)
             offset = bias - np.log(NOISE * noise[level])
-            right = 1 - sigmoid(np.einsum("ij,ij->i", own, vectors[target]) + offset[target])
-            wrong = -sigmoid(own @ vectors[drawn].T + offset[drawn])
-            pull[rows] += right[:, None] * vectors[target] + wrong @ vectors[drawn]
-            ids = np.concatenate([target, drawn])
-            step(vectors, squares[2 + 2 * level], ids, np.concatenate([right[:, None] * own, wrong.T @ own]))
-            step(bias, squares[3 + 2 * level], ids, np.concatenate([right, wrong.sum(axis=0)]))
-        vectors, weights = self.arrays[:2]
-        slopes = np.stack([np.einsum("ij,ij->j", pull, vectors[context[:, i]]) for i in range(CONTEXT)])
+            aims, others = vectors.take(target, axis=0), vectors.take(drawn, axis=0)
+            right = 1 - sigmoid(np.einsum("ij,ij->i", own, aims) + offset.take(target))
+            wrong = own @ others.T
+            wrong += offset.take(drawn)
+            wrong = -sigmoid(wrong)
+            aims *= right[:, None]
+            aims += wrong @ others
+            if rows is None:
+                pull += aims
+            else:
+                pull[rows] += aims
+            slopes = np.empty((len(target) + NOISE, own.shape[1]), np.float32)
+            np.multiply(right[:, None], own, out=slopes[:len(target)])
+            np.matmul(wrong.T, own, out=slopes[len(target):])
+            step(np.concatenate([target, drawn]), (vectors, squares[2 + 2 * level], slopes),
+                 (bias, squares[3 + 2 * level], np.concatenate([right, wrong.sum(axis=0)])))
+        slopes = np.stack([np.einsum("ij,ij->j", pull, b) for b in before])
         ids, changes = context.T.ravel(), np.concatenate([pull * w for w in weights])
-        step(weights, squares[1], np.arange(CONTEXT), slopes)
-        step(vectors, squares[0], ids, changes)
+        step(np.arange(CONTEXT), (weights, squares[1], slopes))
+        step(ids, (self.arrays[0], squares[0], changes))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
+    x = np.tanh(0.5 * x)
+    x *= 0.5
+    x += 0.5
+    return x
 
-def log_softmax_at(scores: np.ndarray, column: np.ndarray) -> np.ndarray:
-    """The log of each row's softmax at one column."""
-    scores -= scores.max(axis=1, keepdims=True)
-    own = scores[np.arange(len(scores)), column].astype(np.float64)
-    return own - np.log(np.exp(scores, out=scores).sum(axis=1, dtype=np.float64))
 
+def log_softmax_at(predicted: np.ndarray, vectors: np.ndarray, bias: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The log of the softmax of each prediction's scores at one column.
 
-def step(values: np.ndarray, squares: np.ndarray, ids: np.ndarray, slopes: np.ndarray) -> None:
-    """Move the rows ``ids`` along their summed slopes, each value at a rate that falls with its past slopes."""
-    order = np.argsort(ids.astype(np.int32))
-    ids = ids[order]
-    starts = np.flatnonzero(np.diff(ids, prepend=-1))
-    rows, total = ids[starts], np.add.reduceat(slopes[order], starts, axis=0)
-    squares[rows] += total**2
-    values[rows] += RATE * total / np.sqrt(squares[rows] + 1e-8)
+    Scores are made for a few rows at a time, so that they stay in the processor's cache.
+    """
+    result, ones = np.empty(len(predicted)), np.ones(len(bias), np.float32)
+    for at in range(0, len(predicted), 1024):
+        scores = predicted[at: at + 1024] @ vectors.T
+        scores += bias
+        own = scores[np.arange(len(scores)), column[at: at + 1024]].astype(np.float64)
+        with np.errstate(over="ignore"):
+            total = np.exp(scores) @ ones
+        if not (total.min() > 1e-30 and total.max() < 1e30):  # too small or large for single precision
+            most = scores.max(axis=1)
+            total = np.exp(scores - most[:, None]) @ ones
+            own -= most
+        result[at: at + 1024] = own - np.log(total.astype(np.float64))
+    return result
+
+
+def step(ids: np.ndarray, *parameters: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+    """Move the rows ``ids`` of each (values, squares, slopes) along their summed slopes.
+
+    Each value moves at a rate that falls with its past slopes.
+    """
+    ids = ids.astype(np.int32)
+    order = np.argsort(ids)
+    ids = ids.take(order)
+    starts = np.append(0, np.flatnonzero(ids[1:] != ids[:-1]) + 1)
+    rows = ids.take(starts)
+    for values, squares, slopes in parameters:
+        total = np.add.reduceat(slopes.take(order, axis=0), starts, axis=0)
+        past = squares.take(rows, axis=0)
+        past += total * total
+        squares[rows] = past
+        past += 1e-8
+        total *= RATE
+        total /= np.sqrt(past, out=past)
+        total += values.take(rows, axis=0)
+        values[rows] = total
 
 
 def trained_part(model: LogBilinear, vocabulary: pa.Array, repeats: int):
@@ -202,7 +240,7 @@ def trained_part(model: LogBilinear, vocabulary: pa.Array, repeats: int):
                 tokens += len(output)
                 for start in range(0, len(order), BATCH):
                     rows = order[start: start + BATCH]
-                    own.learn(context[rows], output[rows], noise, squares, rng)
+                    own.learn(context.take(rows, axis=0), output.take(rows), noise, squares, rng)
         if tokens:
             flat = np.concatenate([a.ravel() for a in own.arrays]).astype(np.float64) * tokens
             for block, at in enumerate(range(0, len(flat), BLOCK)):
