cart_reminders: shuffle only what decides what is left in a cart

Symptom: cart_reminders shuffled about four times what it read: 268 MB for 0.07 GB of tables.
Evidence: Of these, 178 MB were whole events, channel and time of every click included, and 64 MB were member and goods pairs that were only clicked.
Fix: Drop the channel, and the time of events other than carts and buys, before redelivered copies are removed. Without a time, those events also drop out before pairs are grouped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 638 -> 475 s, shuffle 2.59 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.72 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 2766 -> 1844 s, shuffle 16.60 -> 12.31 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.32 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 710 -> 521 s, shuffle 2.46 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.70 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -72,8 +72,12 @@ def left_in_cart(events: DataFrame, goods: DataFrame) -> DataFrame:
 
     Columns: ``member_id``, ``cart_goods`` (comma-joined ids), ``goods_count`` and ``last_cart_at``.
     """
-    ev = with_event_time(with_action(first_arrivals(events))).where(
-        F.col("event_ts").isNotNull() & F.col("internal_id").isNotNull() & (F.col("member_id") != GUEST_MEMBER))
+    # Channels and the times of other actions never decide which copy of an event counts here, so they aren't shuffled.
+    # Without a time, other actions drop out as soon as the first arrivals are known.
+    for_cart = trimmed_lower(F.col("action")).isin("cart", "buy")
+    events = events.withColumns({"channel": F.lit(None).cast("string"), "event_time": F.when(for_cart, F.col("event_time"))})
+    ev = with_action(with_event_time(first_arrivals(events)).where(
+        F.col("event_ts").isNotNull() & F.col("internal_id").isNotNull() & (F.col("member_id") != GUEST_MEMBER)))
 
     def latest(action: str) -> Column:
         return F.max(F.when(F.col("action") == action, F.col("event_ts")))

@@ -1,4 +1,4 @@
-"""Hand-worked cases: text lines, calendars, elapsed time and text cleaning."""
+"""Hand-worked cases: text lines, calendars, elapsed time, text cleaning and carts."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.timefmt import epoch_millis, parse_event_time, whole_days
 from cartwright.operators import calendar as cal
+from cartwright.operators import events as ev
 from cartwright.operators import text as tx
 from cartwright.sources.behavior import invalid_line_report, parse_behavior_lines
 
@@ -149,3 +150,26 @@ def test_quarantine_holds_redelivered_rows_whole(spark):
     extra = redelivered_rows(log)
     assert extra.columns == log.columns
     assert sorted((r["event_id"], r["ingest_ts"].hour) for r in extra.collect()) == [(1, 10), (1, 12)]
+
+
+def test_carts_shuffle_only_what_decides_them(spark, tmp_path):
+    # Made-up events, among them copies that arrive at the same moment.
+    early, late = dt.datetime(2026, 10, 5, 12), dt.datetime(2026, 10, 5, 13)
+    rows = [
+        (1, "m", "a", " Cart", "2026-10-05 10:00:00", early, "app"), (1, "m", "a", "buy", "2026-10-05 11:00:00", late, "app"),
+        (2, "m", "b", "cart", "2026-10-05 10:00:00", early, "web"), (2, "m", "b", "cart", "2026-10-05 09:00:00", early, None),
+        (3, "m", "c", "cart", "2026-10-05 09:30:00", early, "app"), (3, "m", "c", "CLICK", "2026-10-05 09:30:00", early, "app"),
+        (4, "m", "d", "cart", "2026-10-05 10:00:00", early, "app"), (4, "m", "d", None, "2026-10-05 08:00:00", early, "app"),
+        (5, "m", "e", "cart", "2026-10-05 10:00:00", early, "app"), (6, "m", "e", "BUY ", "2026-10-05 10:00:00", early, "app"),
+        (7, "m", "f", "cart", "yesterday", early, "app"), (8, "m", "f", "click", "2026-10-05 10:00:00", early, "app"),
+        (9, None, "a", "cart", "2026-10-05 10:00:00", early, "app"), (10, "m", None, "cart", "2026-10-05 10:00:00", early, "app"),
+        (11, "0", "a", "cart", "2026-10-05 10:00:00", early, "app"), (12, "n", "gone", "cart", "2026-10-05 10:00:00", early, "app"),
+        (13, "n", "a", "cart", None, early, "app"), (14, "n", "b", "cart", "2026-10-05 10:00:00", early, "app")]
+    spark.createDataFrame(rows, "event_id long, member_id string, internal_id string, action string, event_time string, "
+                                "ingest_ts timestamp_ntz, channel string").write.parquet(f"{tmp_path}/events")
+    goods = spark.createDataFrame([(x, "off" if x == "gone" else "on_sale") for x in (*"abcdef", "gone")], "internal_id string, status string")
+    got = ev.left_in_cart(spark.read.parquet(f"{tmp_path}/events"), goods)
+    at = dt.datetime(2026, 10, 5, 10)
+    assert sorted(map(tuple, got.collect())) == [("m", "a,d,b", 3, at), ("n", "b", 1, at)]
+    scan = next(x for x in got._jdf.queryExecution().executedPlan().toString().split("\n") if "event_id:bigint" in x)
+    assert "channel" not in scan
