goods_bought_together: count fewer pairs in a task and sort shorter rows

Symptom: goods_bought_together spills while it counts pairs and picks the best ones. With a heap of 1 GB for 4 cores, 0.03 GB of behaviour spilled 368 MB to disk.
Evidence: Blocks of baskets are small, so they were merged into a few tasks, and each then made and counted two million pairs (103 MB spilled). Sorting both directions of every pair spilled 265 MB, with a floating-point column that the order doesn't need.
Fix: The number of tasks that make pairs now follows from the number of pairs in all baskets. The excess is worked out after the best goods are picked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 941 -> 861 s, shuffle 3.20 -> 3.18 GB, spill 0.71 -> 0.00 GB, read 0.50 -> 0.55 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1275 -> 1007 MB; at 6 GB of input CPU 4613 -> 4250 s, shuffle 33.13 -> 30.17 GB, spill 6.73 -> 0.00 GB, read 2.80 -> 3.08 GB, longest task 95 -> 87 s, peak JVM execution memory of a task 2600 -> 839 MB; with hot keys, at 1 GB of input CPU 700 -> 874 s, shuffle 2.42 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.51 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 1074 -> 1007 MB.

@@ -15,7 +15,9 @@ goods, so large baskets cost no more than their goods.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.events import GUEST_MEMBER
@@ -24,6 +26,7 @@ from cartwright.session import run_dir
 from cartwright.sources import stages
 
 BLOCK_GOODS = 100
+PAIRS_PER_TASK = 500_000  # a task counts so many in about 80 MB
 _BUYERS = 0xFFFFFFFF  # the part of a goods number that holds its buyers
 
 
@@ -53,13 +56,21 @@ def basket_blocks(bought: DataFrame, block_goods: int = BLOCK_GOODS, item: str =
             .agg(F.collect_list(item).alias("goods")))
 
 
+def pairs_in_baskets(bought: DataFrame) -> float:
+    """How many pairs of goods all baskets hold, a pair once for each basket."""
+    n = F.col("n")
+    return bought.groupBy("member_id").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(n * (n - 1) / 2)).first()[0] or 0
+
+
 def shared_buyers(bought: DataFrame, block_goods: int = BLOCK_GOODS) -> DataFrame:
     """``(x, y, shared_members)`` for every two goods numbers ``x < y`` with a common buyer."""
     blocks = basket_blocks(bought, block_goods, "goods")
+    # Blocks are small beside the pairs they make, so it is the pairs that decide how many tasks there are.
+    tasks, key = math.ceil(pairs_in_baskets(bought) / PAIRS_PER_TASK) or 1, ["member_id", "a", "b"]
     meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = blocks.select("member_id", F.col("block").alias("a"), meets.alias("b"), F.col("goods").alias("some"))
     right = blocks.select("member_id", meets.alias("a"), F.col("block").alias("b"), F.col("goods").alias("others"))
-    pairs = (left.where("a <= b").join(right.where("a <= b"), ["member_id", "a", "b"])
+    pairs = (left.where("a <= b").repartition(tasks, *key).join(right.where("a <= b").repartition(tasks, *key), key)
              .select("a", "b", "others", F.explode("some").alias("x"))
              .select("a", "b", "x", F.explode("others").alias("y"))
              .where((F.col("a") < F.col("b")) | (F.col("x") < F.col("y"))))
@@ -77,13 +88,22 @@ def shared_by_pairs(pairs: DataFrame, bought: DataFrame) -> DataFrame:
             .select(F.least("rarer", "goods").alias("x"), F.greatest("rarer", "goods").alias("y"), "shared_members"))
 
 
+def buying_members(bought: DataFrame) -> Column:
+    return bought.select("member_id").distinct().agg(F.count(F.lit(1))).scalar()
+
+
+def excess(members: Column) -> Column:
+    """The shared buyers beyond chance, from ``excess_rank``."""
+    return F.col("excess_rank").cast("double") / members.cast("double")
+
+
 def beyond_chance(shared: DataFrame, bought: DataFrame) -> DataFrame:
     """Pairs shared more often than by chance: adds ``excess`` and the whole number ``excess_rank`` that orders it."""
-    members = bought.select("member_id").distinct().agg(F.count(F.lit(1))).scalar()
+    members = buying_members(bought)
     by_chance = F.col("x").bitwiseAND(_BUYERS) * F.col("y").bitwiseAND(_BUYERS)
     return (shared.withColumn("excess_rank", F.col("shared_members") * members - by_chance)
             .where("excess_rank > 0")
-            .withColumn("excess", F.col("excess_rank").cast("double") / members.cast("double")))
+            .withColumn("excess", excess(members)))
 
 
 def bought_together(behavior: DataFrame, top_n: int = 12, block_goods: int = BLOCK_GOODS) -> DataFrame:
@@ -91,12 +111,13 @@ def bought_together(behavior: DataFrame, top_n: int = 12, block_goods: int = BLO
     bought, numbers = numbered_purchases(purchases(behavior))
     both = F.explode(F.array(F.struct(F.col("x").alias("goods"), F.col("y").alias("other")),
                              F.struct(F.col("y").alias("goods"), F.col("x").alias("other"))))
-    pairs = beyond_chance(shared_buyers(bought, block_goods), bought).select(both.alias("pair"), "shared_members", "excess_rank", "excess").select(
-        "pair.*", "shared_members", "excess_rank", "excess")
+    pairs = beyond_chance(shared_buyers(bought, block_goods), bought).select(both.alias("pair"), "shared_members", "excess_rank").select(
+        "pair.*", "shared_members", "excess_rank")
     order = Window.partitionBy("goods").orderBy(F.desc("excess_rank"), "other")
     best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
     others = numbers.select(F.col("goods").alias("other"), F.col("internal_id").alias("other_id"))
-    return best.join(numbers, "goods").join(others, "other").select("internal_id", "rank", "other_id", "shared_members", "excess")
+    return best.join(numbers, "goods").join(others, "other").select(
+        "internal_id", "rank", "other_id", "shared_members", excess(buying_members(bought)).alias("excess"))
 
 
 def reasons(listed: DataFrame, behavior: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 import tempfile
 from collections import defaultdict
 from fractions import Fraction
@@ -75,6 +76,19 @@ def test_a_basket_with_all_goods_is_spread_over_blocks(spark):
     assert sum(len(b["goods"]) for b in blocks) == 2000
 
 
+def test_tasks_grow_with_the_pairs_they_count_and_sort_short_rows(spark, monkeypatch):
+    rows = [(m, f"G{i}", 0, 0, 1, "d") for m, size in {"1": 9, "2": 5, "3": 1}.items() for i in range(size)]
+    frame = spark.createDataFrame(rows + rows[:4] + [(None, "G1", 0, 0, 1, "d"), ("2", None, 0, 0, 1, "d")], BEHAVIOR)
+    monkeypatch.setattr(affinity, "PAIRS_PER_TASK", 2)
+    got = affinity.bought_together(frame)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(member_id#\d+, a#\d+, b#\d+, 23\), REPARTITION_BY_NUM", plan)
+    assert "excess#" not in plan.split("WindowGroupLimit")[-1]
+    baskets = {m: {f"G{i}" for i in range(size)} for m, size in {"1": 9, "2": 5, "3": 1}.items()}
+    assert {(r["internal_id"], r["rank"]): (r["other_id"], r["shared_members"], r["excess"]) for r in got.collect()} == _together(baskets)
+    assert affinity.bought_together(frame.limit(0)).collect() == []
+
+
 def test_ranking_counts_hits_of_lists_and_best_sellers(spark):
     # Two groups of members buy their own goods; later each buys one of them that they had not bought.
     rng = random.Random(1)
