@@ -93,6 +93,28 @@ def test_replayed_batch_rewrites_its_own_output(spark, data_root):
     assert_same(jobs.current_counts(spark, kept), data_dir, jobs.RUNNING_BEHAVIOR_COUNTS_SQL)
 
 
+def test_counts_before_a_stop_come_from_the_same_reading(spark):
+    # Made-up events; event 2 arrives again after the stop.
+    schema = ("event_id long, member_id string, internal_id string, action string, event_time string, "
+              "ingest_ts timestamp_ntz, channel string")
+    stop = dt.datetime(2026, 9, 5)
+
+    def events(day, *rows):
+        return spark.createDataFrame([(i, m, g, action, None, dt.datetime(2026, 9, day), None) for i, m, g, action in rows], schema)
+
+    kept = tempfile.mkdtemp(prefix="stream-")
+    assert jobs.current_counts(spark, kept, stop).collect() == []
+    jobs.add_behavior_counts(_batch(spark, events(4, (1, "m", "a", "click"), (2, "m", "a", " Buy"), (2, "m", "a", " Buy"), (3, None, "a", "buy"))), 0, kept)
+    jobs.add_behavior_counts(_batch(spark, events(5, (4, "m", "a", "cart"), (5, "n", "a", "buy"), (6, "n", None, "buy"), (7, "n", "a", None))), 1, kept)
+    jobs.add_behavior_counts(_batch(spark, events(6, (2, "m", "a", "buy")), first_batch=0), 2, kept)
+    expected = [("m", "a", 1, 1, 1, dt.datetime(2026, 9, 5), 2), ("n", "a", 0, 0, 1, dt.datetime(2026, 9, 5), 0)]
+    for _ in range(2):
+        got = jobs.current_counts(spark, kept, stop)
+        assert sorted(map(tuple, got.collect())) == expected
+        assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+        jobs.fold_counts(spark, kept)
+
+
 def test_daily_buys_close_days_across_batches(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     schema = spark.read.parquet(f"{data_dir}/member_events.parquet").schema
